@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterwatch.functions.columns import array_of, name_at
 from clusterwatch.operators import kmeans
 from clusterwatch.operators.features import FeatureSpace, FeatureSpec
 from clusterwatch.operators.geometry import Centres
@@ -24,12 +25,17 @@ from clusterwatch.sources.small import collect_at_most, small_frame
 MAX_COORDINATES = 20_000_000
 
 
+def cached_points(rows: DataFrame, space: FeatureSpace) -> AbstractContextManager[PointSet]:
+    """The distinct points of the rows that ``space`` was fitted on, weighted by their copies."""
+    entries = distinct_entries(rows, space.point(), space.spec.columns)
+    return PointSet.cached(entries, space.n_rows, shuffled=True)
+
+
 @contextmanager
 def feature_points(rows: DataFrame, spec: FeatureSpec) -> Iterator[tuple[FeatureSpace, PointSet]]:
     """Fit the feature space on usable rows and keep their points cached until the context ends."""
     space = FeatureSpace.fit(rows, spec)
-    entries = distinct_entries(rows, space.point(), spec.columns)
-    with PointSet.cached(entries, space.n_rows, shuffled=True) as points:
+    with cached_points(rows, space) as points:
         yield space, points
 
 
@@ -118,6 +124,24 @@ class ClusterModel:
         joined = assigned.join(centroids, self.id_column, "left")
         return joined.select(assigned["*"], "centroid")
 
+    def explain(self, assigned: DataFrame) -> DataFrame:
+        """One row per assigned row and ``feature`` that makes a ``contribution`` to its distance."""
+        layout = self.space.layout
+        squares = F.zip_with(self.space.vector(), "centroid", lambda a, b: (a - b) * (a - b))
+        per_category = array_of(
+            f"aggregate(slice(_squares, {span.start + 1}, {len(heights)}), 0D, (a, b) -> a + b)"
+            for span, heights in zip(layout.spans, layout.heights)
+        )
+        per_feature = F.concat(F.slice("_squares", 1, layout.n_numerics), per_category)
+        return (
+            self.with_centroid(assigned)
+            .withColumn("_squares", squares)
+            .select("*", F.posexplode(per_feature).alias("_place", "contribution"))
+            .where(F.col("contribution") > 0)
+            .withColumn("feature", name_at(self.space.spec.columns, "_place"))
+            .drop("centroid", "_squares", "_place")
+        )
+
     def _assignable(self, rows: DataFrame) -> DataFrame:
         return rows if len(self.ids) else rows.where(F.lit(False))
 
@@ -132,6 +156,16 @@ class ClusterModel:
         return Scorer(self.space.point(), schema, nearest_centre)
 
 
+def fit_with_sizes(
+    rows: DataFrame, spec: FeatureSpec, k: int, seed: int = DEFAULT_SEED
+) -> tuple[ClusterModel, np.ndarray]:
+    """As :meth:`ClusterModel.fit`, together with the number of rows nearest to each centre."""
+    with feature_points(rows, spec) as (space, points):
+        [centres] = kmeans.fit(points, space.layout, [k], seed=seed)
+        sizes = kmeans.measure(points, {0: centres})[0].sizes
+    return ClusterModel.numbered(space, centres), sizes
+
+
 def assign_to_each(rows: DataFrame, space: FeatureSpace, models: Sequence[Centres]) -> DataFrame:
     """One row per row and ``model`` (its place in the list), with ``cluster`` and ``sq_dist``."""
 

@@ -138,6 +138,20 @@ def infer_columns(lines: DataFrame, names: Sequence[str]) -> list[InferredColumn
     return columns
 
 
+def inferred_records(
+    lines: DataFrame, names: Sequence[str], keep_as_text: Sequence[str] = ()
+) -> DataFrame:
+    """The lines with a field for each name, typed as :func:`infer_columns` finds them."""
+    types = {column.column_name: column.inferred_type for column in infer_columns(lines, names)}
+    fitting = lines.where(count_fields() == len(names)).select("line")
+    return with_fields(fitting, types | dict.fromkeys(keep_as_text, "STRING")).drop("line")
+
+
+def lines_of_other_width(lines: DataFrame, n_fields: int) -> DataFrame:
+    """The lines, other than blank ones, that do not have the given number of fields."""
+    return lines.where((F.trim("line") != "") & (count_fields() != n_fields))
+
+
 def _type_rank(field: Column) -> Column:
     """The place in ``TYPES`` of the narrowest type that holds a non-empty field."""
     whole_number = field.rlike(_whole(WHOLE_NUMBER))

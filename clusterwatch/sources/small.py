@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Nearly three centuries: more distinct days than this are not dates of real traffic.
+MAX_DAYS = 100_000
+
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is meant to be small. A larger one is refused, never cut short."""
