@@ -71,6 +71,8 @@ class Scorer:
                 scored = pa.record_batch([*columns, *scores], schema.names)
                 yield scored.filter(scores[-1] >= leaders[0])
 
-        kept = checkpointed(rows.withColumn("_point", self.point).mapInArrow(contenders, schema))
+        # Columns go in by position, because mapInArrow would misread a name with a dot in it.
+        places = [f"_{place}" for place in range(len(rows.columns) + 1)]
+        kept = checkpointed(rows.select("*", self.point).toDF(*places).mapInArrow(contenders, schema))
         [threshold] = nth_largest(kept, schema.names[-1], [n])
         return Flagged(kept.where(F.col(schema.names[-1]) >= F.lit(threshold)), threshold)
