@@ -67,9 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
             if other.default is other.empty:
                 command.add_argument(other.name, **how)
             else:
-                flag = "--" + other.name.replace("_", "-")
-                command.add_argument(flag, default=other.default, help="default: %(default)s", **how)
-        command.add_argument("--save", help="write the result to this new folder instead of showing it")
+                flag, hint = "--" + other.name.replace("_", "-"), "default: %(default)s"
+                command.add_argument(flag, default=other.default, help=hint, **how)
+        command.add_argument("--save", help="new folder for the result, which is otherwise shown")
     return parser
 
 

@@ -6,8 +6,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,20 +52,26 @@ class Tree:
     def leaves(self) -> list[int]:
         return [number for number, node in enumerate(self.nodes) if not node.children]
 
-    def descend(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf that some of the points reach, with their indexes."""
+    def descend(
+        self, points: np.ndarray, leaves: Iterable[int]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of the given leaves that some of the points reach, with their indexes."""
+        paths = [self.nodes[leaf].path for leaf in leaves]
+        on_the_way = {path[:length] for path in paths for length in range(len(path) + 1)}
         pending = [(0, np.arange(len(points)))]
         while pending:
             number, index = pending.pop()
             node = self.nodes[number]
-            if len(index) and node.children:
+            if not len(index) or node.path not in on_the_way:
+                continue
+            if node.children:
                 side = node.sides.nearest(points[index])
                 pending += [(child, index[side == bit]) for bit, child in enumerate(node.children)]
-            elif len(index):
+            else:
                 yield number, index
 
-    def split(self, block: Block) -> Iterator[tuple[int, Block]]:
-        return ((leaf, block[index]) for leaf, index in self.descend(block.points))
+    def split(self, leaves: Iterable[int], block: Block) -> Iterator[tuple[int, Block]]:
+        return ((leaf, block[index]) for leaf, index in self.descend(block.points, leaves))
 
 
 def bisect(
@@ -80,7 +87,7 @@ def bisect(
 
     def locate(points: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         leaves, sq_dist = np.empty(len(points), int), np.empty(len(points))
-        for leaf, index in tree.descend(points):
+        for leaf, index in tree.descend(points, tree.leaves()):
             leaves[index] = leaf
             sq_dist[index] = tree.nodes[leaf].mean.sq_dist(points[index], np.zeros_like(index))
         return pa.array(paths).take(leaves), sq_dist
@@ -101,7 +108,7 @@ def _grow(points: PointSet, space: FeatureSpace, n_leaves: int, seed: int) -> Tr
             return tree
         nodes = {leaf: tree.nodes[leaf] for leaf in chosen}
         spreads = {leaf: (node.mean, node.cost / node.n_rows) for leaf, node in nodes.items()}
-        samples = coresets(points, spreads, START_SAMPLE_SIZE, seed, tree.split)
+        samples = coresets(points, spreads, START_SAMPLE_SIZE, seed, partial(tree.split, chosen))
         starts = {
             leaf: kmeans.fit_block(sample, space.layout, 2, THOROUGH, (seed, leaf))
             for leaf, sample in samples.items()
@@ -113,13 +120,12 @@ def _settle(points: PointSet, tree: Tree, unsettled: dict[int, Centres]) -> None
     """Run 2-means in each of the given leaves, and give them their children."""
 
     def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-        for leaf, part in tree.split(block):
-            if sides := unsettled.get(leaf):
-                side, sq_dist = sides.assign(part.points)
-                n_points = np.bincount(side, minlength=len(sides))
-                costs = np.bincount(side, part.weights * sq_dist, len(sides))
-                totals = kmeans.block_totals(part, sides, side)
-                yield leaf, np.column_stack([n_points, costs, totals])
+        for leaf, part in tree.split(unsettled, block):
+            sides = unsettled[leaf]
+            side, sq_dist = sides.assign(part.points)
+            n_points = np.bincount(side, minlength=len(sides))
+            costs = np.bincount(side, part.weights * sq_dist, len(sides))
+            yield leaf, np.column_stack([n_points, costs, kmeans.block_totals(part, sides, side)])
 
     for remaining in reversed(range(THOROUGH.max_iterations)):
         for leaf, summed in points.sum(summarise).items():

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clusterwatch.functions.columns import array_of, double_literal, quoted
+from clusterwatch.functions.columns import array_of, quoted
 from clusterwatch.operators.points import Block, PointSet, row_entries
+from clusterwatch.operators.scoring import Scorer
 
 ROWS_FOR_ORIGIN = 101
 
@@ -59,21 +59,17 @@ class Covariance:
         The residual is the squared length that the components do not account for.
         """
         directions = np.linalg.eigh(self.correlations).eigenvectors.T[::-1][:n_components]
-        standardised = {
-            f"_z{place}": f"({quoted(name)} - {double_literal(mean)}) * {double_literal(scale)}"
-            for place, (name, mean, scale) in enumerate(zip(self.columns, self.means, self.scales))
-        }
-        components = {}
-        for number, direction in enumerate(directions, start=1):
-            # A direction's sign is arbitrary. Making its largest loading positive is repeatable.
-            loadings = direction * np.sign(direction[np.abs(direction).argmax()])
-            terms = [f"{z} * {double_literal(w)}" for z, w in zip(standardised, loadings)]
-            components[f"pc{number}"] = F.expr(" + ".join(terms))
-        length = " + ".join(f"{z} * {z}" for z in standardised)
-        explained = " + ".join(f"{pc} * {pc}" for pc in components)
-        return (
-            rows.selectExpr("*", *(f"{term} AS {z}" for z, term in standardised.items()))
-            .withColumns({**components, "residual": F.expr(length)})
-            .withColumn("residual", F.expr(f"greatest(residual - ({explained}), 0D)"))
-            .drop(*standardised)
-        )
+        # A direction's sign is arbitrary. Making its largest loading positive is repeatable.
+        directions = [loadings * np.sign(max(loadings, key=abs)) for loadings in directions]
+        means, scales = self.means, self.scales
+
+        def coordinates(points: np.ndarray) -> list[np.ndarray]:
+            standardised = (points - means) * scales
+            # Row-wise sums, unlike a matrix product, give equal rows equal bits in any batch.
+            components = [(standardised * loadings).sum(axis=1) for loadings in directions]
+            residual = np.square(standardised).sum(axis=1) - sum(map(np.square, components))
+            return [*components, np.maximum(residual, 0.0)]
+
+        names = [f"pc{number + 1}" for number in range(len(directions))] + ["residual"]
+        schema = ", ".join(f"{name} DOUBLE" for name in names)
+        return Scorer(array_of(map(quoted, self.columns)), schema, coordinates).apply(rows)

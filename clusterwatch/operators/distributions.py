@@ -75,6 +75,7 @@ def auc_by_class(rows: DataFrame, score: str, positive_class: str) -> DataFrame:
     )
     outranked = F.col("negatives_so_far") - F.col("negatives") / 2
     n_positive, n_negative = F.sum("n"), F.max("negatives_total")
+    pairs_won = F.sum(F.col("n") * F.col("outranked"))
     return (
         running_totals(by_score, [score], ["negatives"])
         .select(outranked.alias("outranked"), "negatives_total", F.inline("classes"))
@@ -82,6 +83,6 @@ def auc_by_class(rows: DataFrame, score: str, positive_class: str) -> DataFrame:
         .agg(
             n_positive.alias("n_positive"),
             n_negative.alias("n_negative"),
-            F.try_divide(F.sum(F.col("n") * F.col("outranked")) / n_positive, n_negative).alias("auc"),
+            F.try_divide(pairs_won / n_positive, n_negative).alias("auc"),
         )
     )

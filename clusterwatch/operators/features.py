@@ -168,7 +168,8 @@ class FeatureSpace:
 
     def _code_sql(self, category: str) -> str:
         values = ", ".join(map(string_literal, self.value_counts[category]))
-        return f"int(array_position(cast(array({values}) AS array<string>), {quoted(category)})) - 1"
+        vocabulary = f"cast(array({values}) AS array<string>)"
+        return f"int(array_position({vocabulary}, {quoted(category)})) - 1"
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))

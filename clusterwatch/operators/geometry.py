@@ -23,6 +23,18 @@ def as_matrix(arrays: pa.ListArray) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
+def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """Flat values as an Arrow column of arrays with the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix, and for each of its rows the number of its distinct row."""
+    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
+    _, first, copies = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return matrix[first], copies
+
+
 @dataclass(frozen=True, eq=False)
 class Layout:
     """How points map to vectors.
@@ -77,6 +89,11 @@ class Centres:
     layout: Layout
     vectors: np.ndarray
 
+    @classmethod
+    def at(cls, layout: Layout, points: np.ndarray) -> Centres:
+        """A centre on each of the points."""
+        return cls(layout, layout.vectors(points))
+
     def __len__(self) -> int:
         return len(self.vectors)
 

@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterwatch.functions.columns import array_of, name_at
+from clusterwatch.functions.columns import array_of, name_at, quoted
 from clusterwatch.operators import kmeans
 from clusterwatch.operators.features import FeatureSpace, FeatureSpec
-from clusterwatch.operators.geometry import Centres
+from clusterwatch.operators.geometry import Centres, Layout, as_lists
 from clusterwatch.operators.kmeans import DEFAULT_SEED, THOROUGH, StoppingRule
 from clusterwatch.operators.points import PointSet, distinct_entries
 from clusterwatch.operators.sampling import coreset
@@ -125,7 +125,7 @@ class ClusterModel:
         return joined.select(assigned["*"], "centroid")
 
     def explain(self, assigned: DataFrame) -> DataFrame:
-        """One row per assigned row and ``feature`` that makes a ``contribution`` to its distance."""
+        """One row per assigned row and ``feature`` with a ``contribution`` to its distance."""
         layout = self.space.layout
         squares = F.zip_with(self.space.vector(), "centroid", lambda a, b: (a - b) * (a - b))
         per_category = array_of(
@@ -166,15 +166,30 @@ def fit_with_sizes(
     return ClusterModel.numbered(space, centres), sizes
 
 
+def cluster_vectors(
+    rows: DataFrame, column: str, dimensions: int, k: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Cluster an array column as it is, and add ``cluster`` and ``sq_dist``.
+
+    Rows whose array has another length, or a missing or non-finite value, are left out.
+    """
+    vector = F.col(quoted(column)).cast("array<double>")
+    finite = F.forall(vector, lambda value: F.abs(value) < np.inf)
+    usable = rows.where((F.size(vector) == dimensions) & finite)
+    entries = distinct_entries(usable, vector, [column])
+    with PointSet.cached(entries, rows.count(), shuffled=True) as points:
+        [centres] = kmeans.fit(points, Layout(dimensions), [k], seed=seed)
+    return Scorer(vector, "cluster INT, sq_dist DOUBLE", centres.assign).apply(usable)
+
+
 def assign_to_each(rows: DataFrame, space: FeatureSpace, models: Sequence[Centres]) -> DataFrame:
     """One row per row and ``model`` (its place in the list), with ``cluster`` and ``sq_dist``."""
 
     def nearest_centres(points: np.ndarray) -> list[pa.Array]:
         index, sq_dist = zip(*(centres.assign(points) for centres in models))
         flat = [np.column_stack(index).astype(np.int32).ravel(), np.column_stack(sq_dist).ravel()]
-        offsets = np.arange(len(points) + 1, dtype=np.int32) * len(models)
         pairs = pa.StructArray.from_arrays(flat, ["cluster", "sq_dist"])
-        return [pa.ListArray.from_arrays(offsets, pairs)]
+        return [as_lists(np.full(len(points), len(models)), pairs)]
 
     schema = "_nearest ARRAY<STRUCT<cluster: INT, sq_dist: DOUBLE>>"
     assignable = rows.where(F.lit(bool(models) and all(models)))

@@ -10,16 +10,19 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterwatch.functions.columns import array_of, quoted
-from clusterwatch.operators.geometry import Layout, as_matrix
+from clusterwatch.operators.geometry import Layout, as_lists, as_matrix
+from clusterwatch.operators.ranking import first_rows_per_group
+from clusterwatch.operators.tasks import max_partial_results, shuffle_partitions
 
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -27,7 +30,9 @@ POINTS_PER_BLOCK = 4096
 
 # The partial results of more tasks than this are merged by a shuffle before they are collected.
 MAX_UNMERGED_TASKS = 32
+SALTS = 256
 
+# A slot is a row number in a sum, and a score in a ranking.
 PARTIAL_SCHEMA = "key INT, slot DOUBLE, values ARRAY<DOUBLE>"
 
 
@@ -112,16 +117,16 @@ def distinct_entries(
 
 @dataclass(frozen=True)
 class PointSet:
-    """A DataFrame of points, and the way to read its Arrow batches as blocks."""
+    """A DataFrame of points in up to ``n_partitions``, and the way to read it as blocks."""
 
     frame: DataFrame
     read: Callable[[pa.RecordBatch], Iterable[Block]]
-    few_tasks: bool
+    n_partitions: float = math.inf
 
     @classmethod
     def once(cls, entries: DataFrame) -> PointSet:
         """The entries as they are, for a single pass."""
-        return cls(entries, _read_entries, few_tasks=False)
+        return cls(entries, _read_entries)
 
     @classmethod
     @contextmanager
@@ -137,65 +142,75 @@ class PointSet:
             min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK + 1),
             math.ceil(n_rows / MAX_ROWS_PER_TASK),
         )
-        if shuffled and n_tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        if shuffled and n_tasks <= shuffle_partitions(spark):
             entries = entries.coalesce(n_tasks)
         else:
             entries = entries.repartition(n_tasks, F.element_at("entry", -1))
         blocks = entries.mapInArrow(_pack, "height BIGINT, width BIGINT, data BINARY").persist()
         try:
-            yield cls(blocks, _read_packed, few_tasks=n_tasks <= MAX_UNMERGED_TASKS)
+            yield cls(blocks, _read_packed, n_tasks)
         finally:
             blocks.unpersist()
 
     def sum(self, summarise: Summarise) -> dict[int, np.ndarray]:
         """Add up, per key, the matrices that ``summarise`` makes of the blocks."""
-        read = self.read
 
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def task(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
             totals = {}
-            for batch in batches:
-                for block in read(batch):
-                    for key, matrix in summarise(block):
-                        totals[key] = totals.get(key, 0.0) + matrix
+            for key, matrix in chain.from_iterable(map(summarise, blocks)):
+                totals[key] = totals.get(key, 0.0) + matrix
             for key, matrix in totals.items():
                 yield _partial(key, np.arange(len(matrix)), matrix)
 
-        partials = self.frame.mapInArrow(task, PARTIAL_SCHEMA)
-        if not self.few_tasks:
+        def merge(partials: DataFrame) -> DataFrame:
             total = vector_to_array(Summarizer.sum(array_to_vector("values")))
-            partials = partials.groupBy("key", "slot").agg(total.alias("values"))
+            return partials.groupBy("key", "slot").agg(total.alias("values"))
+
         return {
             key: np.add.reduceat(values, np.unique(slots, return_index=True)[1])
-            for key, slots, values in _collect(partials)
+            for key, slots, values in _collect(self._run(task, merge))
         }
 
     def top(self, rank: Rank, n: int) -> dict[int, tuple[Block, np.ndarray]]:
         """Per key, the ``n`` points that ``rank`` scores highest and their scores, best first."""
-        read = self.read
 
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def task(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
             best = {}
-            for batch in batches:
-                for block in read(batch):
-                    for key, part, scores in rank(block):
-                        part, scores = _highest(part, scores, n)
-                        if key in best:
-                            kept, kept_scores = best[key]
-                            part, scores = part.joined(kept), np.append(scores, kept_scores)
-                        best[key] = _highest(part, scores, n)
+            for key, part, scores in chain.from_iterable(map(rank, blocks)):
+                part, scores = _highest(part, scores, n)
+                if key in best:
+                    kept, kept_scores = best[key]
+                    part, scores = part.joined(kept), np.append(scores, kept_scores)
+                best[key] = _highest(part, scores, n)
             for key, (part, scores) in best.items():
                 yield _partial(key, scores, part.matrix)
 
-        partials = self.frame.mapInArrow(task, PARTIAL_SCHEMA)
-        if not self.few_tasks:
+        def merge(partials: DataFrame) -> DataFrame:
             # The salt spreads a key's leaders over many tasks before one task takes the last step.
-            for groups in (["key", F.pmod(F.hash("values"), F.lit(256))], ["key"]):
-                place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("slot")))
-                partials = partials.withColumn("place", place).where(f"place <= {n}").drop("place")
+            for groups in (["key", F.pmod(F.hash("values"), F.lit(SALTS))], ["key"]):
+                leaders = first_rows_per_group(partials, groups, [F.desc("slot")], n)
+                partials = leaders.drop("position")
+            return partials
+
         return {
-            key: _highest(Block(values), scores, n) for key, scores, values in _collect(partials)
+            key: _highest(Block(values), scores, n)
+            for key, scores, values in _collect(self._run(task, merge))
         }
 
+    def _run(
+        self,
+        task: Callable[[Iterable[Block]], Iterator[pa.RecordBatch]],
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """The partial results of a pass, merged by Spark unless there are only a few."""
+        read = self.read
+        n_tasks = min(self.n_partitions, max_partial_results(self.frame.sparkSession))
+        frame = self.frame.coalesce(n_tasks) if n_tasks < self.n_partitions else self.frame
+        partials = frame.mapInArrow(
+            lambda batches: task(chain.from_iterable(map(read, batches))), PARTIAL_SCHEMA
+        )
+        return merge(partials) if n_tasks > MAX_UNMERGED_TASKS else partials
+
 
 def _highest(block: Block, scores: np.ndarray, n: int) -> tuple[Block, np.ndarray]:
     order = np.argsort(-scores)[:n]
@@ -222,12 +237,11 @@ def _read_entries(batch: pa.RecordBatch) -> Iterator[Block]:
 
 
 def _partial(key: int, slots: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.record_batch(
         {
             "key": np.full(len(matrix), key, np.int32),
             "slot": slots.astype(float),
-            "values": pa.ListArray.from_arrays(offsets, matrix.ravel()),
+            "values": as_lists(np.full(len(matrix), matrix.shape[1]), matrix.ravel()),
         }
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,19 +37,21 @@ def unusable_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def diagnose_unusable(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The unusable rows with ``n_bad``, the ``first_bad`` feature and its ``problem``."""
     types = dict(rows.dtypes)
+    values = array_of(
+        f"length({quoted(name)})" if types[name] == "string" else quoted(name) for name in features
+    )
 
-    def problem(name: str) -> str:
-        value = quoted(name)
-        cases = f"WHEN {value} IS NULL THEN 'null'"
-        if types[name] in FLOATING_TYPES:
-            cases += f" WHEN isnan({value}) THEN 'nan'"
-            cases += f" WHEN abs({value}) = double('inf') THEN 'infinite'"
-        return f"CASE {cases} END"
+    def problem(value: Column) -> Column:
+        return (
+            F.when(value.isNull(), "null")
+            .when(F.isnan(value), "nan")
+            .when(F.abs(value) == math.inf, "infinite")
+        )
 
     found = F.array_compact("_problems")
     return (
         unusable_rows(rows, features)
-        .withColumn("_problems", array_of(map(problem, features), "string"))
+        .withColumn("_problems", F.transform(values, problem))
         .withColumns(
             {
                 "n_bad": F.size(found),

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clusterwatch.sources.small import collect_at_most, small_frame
+from clusterwatch.operators.lookup import join_lookup
+from clusterwatch.operators.tasks import max_partial_results
 from clusterwatch.workspace import checkpointed
 
-MAX_SUBTOTALS = 1_000_000
-
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows in the given order, with their ``position`` from 1."""
@@ -52,30 +49,31 @@ def running_totals(
     """Add ``<count>_so_far`` (rows that tie included) and ``<count>_total`` for each count.
 
     The rows are cut into ranges of the order. Each range is summed in a task of its own and then
-    shifted by the subtotals of the ranges before it. ``groups`` must be few and never null.
+    shifted by the subtotals of the ranges before it, so one group may hold any share of the rows.
     """
-    keys = [*groups, "_range"]
     # Range boundaries come from a sample, so they are frozen before anything depends on them.
     ranges = checkpointed(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    )
-    subtotals = ranges.groupBy(*keys).agg(F.array(*map(F.sum, counts)))
-    totals, starts = defaultdict(lambda: np.zeros(len(counts), np.int64)), {}
-    for *group, part, subtotal in sorted(collect_at_most(subtotals, MAX_SUBTOTALS, "subtotals")):
-        starts[*group, part] = totals[*group].copy()
-        totals[*group] += subtotal
-    offsets = small_frame(
-        rows.sparkSession,
-        [(*key, start, totals[key[:-1]]) for key, start in starts.items()],
-        f"{ranges.select(*keys).schema.toDDL()}, _start ARRAY<BIGINT>, _total ARRAY<BIGINT>",
+        rows.repartitionByRange(*groups, *order).withColumn(
+            "_piece", F.struct(*groups, F.spark_partition_id().alias("_range"))
+        )
     )
+    in_group = Window.partitionBy(*(F.col("_piece")[name] for name in groups))
+    in_piece = Window.partitionBy("_piece")
+
+    offsets, added = {"_pieces": F.count("*").over(in_group)}, {}
+    for count in counts:
+        for name, pieces, peers in [
+            (f"{count}_so_far", in_group.orderBy("_piece"), in_piece.orderBy(*order)),
+            (f"{count}_total", in_group, in_piece),
+        ]:
+            offsets[name] = F.sum(count).over(pieces) - F.col(count)
+            added[name] = F.sum(count).over(peers) + F.coalesce(name, F.lit(0))
 
-    in_range, added = Window.partitionBy(*keys).orderBy(*order), {}
-    for place, count in enumerate(counts):
-        added[f"{count}_so_far"] = F.col("_start")[place] + F.sum(count).over(in_range)
-        added[f"{count}_total"] = F.col("_total")[place]
-    joined = ranges.join(F.broadcast(offsets), keys)
-    return joined.withColumns(added).select(*rows.columns, *added)
+    # Only a group that crosses a boundary needs offsets, so there are at most two per range.
+    subtotals = ranges.groupBy("_piece").agg(*(F.sum(count).alias(count) for count in counts))
+    crossing = subtotals.withColumns(offsets).where("_pieces > 1").select("_piece", *added)
+    shifted = join_lookup(ranges, crossing, ["_piece"], "left").withColumns(added)
+    return shifted.select(*rows.columns, *added)
 
 
 def numbered(
@@ -87,6 +85,4 @@ def numbered(
 
 
 def _leaders(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    # One task merges the leaders of all others, so their number follows the cluster, not the data.
-    n_tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(n_tasks).orderBy(*order).limit(n)
+    return rows.coalesce(max_partial_results(rows.sparkSession)).orderBy(*order).limit(n)

@@ -17,21 +17,32 @@ from clusterwatch.operators.geometry import Centres, Layout
 from clusterwatch.operators.points import Block, PointSet, Split, whole
 
 DRAWS = 3
-MIN_DRAW_SIZE = 32
+CANDIDATES_PER_CENTRE = 6
+MIN_CANDIDATES = 96
 
 
-def candidate_pools(
-    points: PointSet | Block, layout: Layout, k: int, seed: int, split: Split
+def spread_samples(
+    points: PointSet | Block, layout: Layout, size: int, seed: int, split: Split
 ) -> dict[int, Block]:
-    """Per group, a few times k well spread points, each weighted by the rows nearest to it.
+    """Per group, about ``size`` distinct points that cover both dense regions and outliers.
 
     Each draw favours the points far from those drawn before (k-means||: Bahmani et al., 2012).
     """
-    pools: dict[int, Block] = {}
+    samples: dict[int, Block] = {}
     for draw in range(DRAWS):
-        drawn = _draw(points, _as_centres(pools, layout), k, (seed, draw), split)
+        earlier = _as_centres(samples, layout)
+        drawn = _draw(points, earlier, max(size // DRAWS, 1), (seed, draw), split)
         for group, block in drawn.items():
-            pools[group] = pools[group].joined(block) if group in pools else block
+            samples[group] = samples[group].joined(block) if group in samples else block
+    return samples
+
+
+def candidate_pools(
+    points: PointSet | Block, layout: Layout, k: int, seed: int, split: Split
+) -> dict[int, Block]:
+    """Per group, candidates for k centres, each weighted by the rows nearest to it."""
+    size = max(CANDIDATES_PER_CENTRE * k, MIN_CANDIDATES)
+    pools = spread_samples(points, layout, size, seed, split)
     candidates = _as_centres(pools, layout)
 
     def count(block: Block) -> Iterator[tuple[int, np.ndarray]]:
@@ -63,8 +74,7 @@ def coresets(
 
     def rank(block: Block) -> Iterator[tuple[int, Block, np.ndarray]]:
         for group, part in split(block):
-            if group in groups:
-                yield group, part, importance(group, part) / part.uniform(seed, group)
+            yield group, part, importance(group, part) / part.uniform(seed, group)
 
     samples = {}
     for group, (drawn, priorities) in points.top(rank, size + 1).items():
@@ -89,7 +99,7 @@ def spread_out(block: Block, layout: Layout, k: int, seed: int | Sequence[int])
     (Arthur and Vassilvitskii, 2007).
     """
     if not len(block):
-        return Centres(layout, np.empty((0, layout.width)))
+        return Centres.at(layout, block.points)
     random = np.random.default_rng(seed)
     points, copies = np.unique(block.points, axis=0, return_inverse=True)
     weights, vectors = np.bincount(copies, block.weights), layout.vectors(points)
@@ -110,11 +120,11 @@ def spread_out(block: Block, layout: Layout, k: int, seed: int | Sequence[int])
 
 
 def _as_centres(pools: Mapping[int, Block], layout: Layout) -> dict[int, Centres]:
-    return {group: Centres(layout, layout.vectors(pool.points)) for group, pool in pools.items()}
+    return {group: Centres.at(layout, pool.points) for group, pool in pools.items()}
 
 
 def _draw(
-    points: PointSet, earlier: Mapping[int, Centres], k: int, seed: Sequence[int], split: Split
+    points: PointSet, earlier: Mapping[int, Centres], n: int, seed: Sequence[int], split: Split
 ) -> dict[int, Block]:
     def rank(block: Block) -> Iterator[tuple[int, Block, np.ndarray]]:
         for group, part in split(block):
@@ -124,5 +134,4 @@ def _draw(
             new = importance > 0
             yield group, part[new], (importance / part.uniform(*seed))[new]
 
-    drawn = points.top(rank, max(2 * k, MIN_DRAW_SIZE))
-    return {group: block for group, (block, _) in drawn.items()}
+    return {group: block for group, (block, _) in points.top(rank, n).items()}

@@ -41,15 +41,7 @@ class Scorer:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows with the score columns added."""
-        score, struct = self.score, StructType.fromDDL(self.schema)
-
-        @F.arrow_udf(struct)
-        def score_points(points: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(score(as_matrix(points)), struct.names)
-
-        # The flag keeps the optimizer from copying the call into filters on its result.
-        scores = score_points.asNondeterministic()(self.point)
-        return rows.withColumn("_scores", scores).select("*", "_scores.*").drop("_scores")
+        return _unpack(rows.withColumn("_scores", self._scores()))
 
     def highest(self, rows: DataFrame, n: int) -> Flagged:
         """The rows whose last score column reaches its ``n``-th largest value, ties included.
@@ -59,20 +51,28 @@ class Scorer:
         """
         if n < 1:
             raise ValueError("the number of rows to flag must be at least 1")
-        score = self.score
-        schema = StructType(rows.schema.fields + StructType.fromDDL(self.schema).fields)
+        contenders = rows.withColumn("_scores", self._scores(n)).where("_scores IS NOT NULL")
+        kept = checkpointed(_unpack(contenders))
+        [threshold] = nth_largest(kept, kept.columns[-1], [n])
+        return Flagged(kept.where(F.col(kept.columns[-1]) >= F.lit(threshold)), threshold)
+
+    def _scores(self, n_highest: int | None = None) -> Column:
+        """A struct of the scores, or null for a row that cannot be among the ``n_highest``."""
+        score, struct = self.score, StructType.fromDDL(self.schema)
 
-        def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            leaders = np.empty(0)
-            for batch in batches:
-                *columns, points = batch.columns
+        @F.arrow_udf(struct)
+        def score_points(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            leaders, beaten = np.empty(0), None
+            for points in batches:
                 scores = score(as_matrix(points))
-                leaders = np.sort(np.append(leaders, scores[-1]))[-n:]
-                scored = pa.record_batch([*columns, *scores], schema.names)
-                yield scored.filter(scores[-1] >= leaders[0])
-
-        # Columns go in by position, because mapInArrow would misread a name with a dot in it.
-        places = [f"_{place}" for place in range(len(rows.columns) + 1)]
-        kept = checkpointed(rows.select("*", self.point).toDF(*places).mapInArrow(contenders, schema))
-        [threshold] = nth_largest(kept, schema.names[-1], [n])
-        return Flagged(kept.where(F.col(schema.names[-1]) >= F.lit(threshold)), threshold)
+                if n_highest:
+                    leaders = np.sort(np.append(leaders, scores[-1]))[-n_highest:]
+                    beaten = pa.array(scores[-1] < leaders[0])
+                yield pa.StructArray.from_arrays(scores, struct.names, mask=beaten)
+
+        # The flag keeps the optimizer from copying the call into filters on its result.
+        return score_points.asNondeterministic()(self.point)
+
+
+def _unpack(scored: DataFrame) -> DataFrame:
+    return scored.select("*", "_scores.*").drop("_scores")

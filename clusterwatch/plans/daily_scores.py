@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterwatch.operators.detector import Detector
-from clusterwatch.plans.traffic import once_per_connection, profile_detector
+from clusterwatch.plans.traffic import once_per_connection, pinned_profile_detector
 from clusterwatch.sources.outputs import KeyedTable
 from clusterwatch.sources.small import MAX_DAYS, collect_at_most
 from clusterwatch.sources.tables import read_table
@@ -29,13 +29,14 @@ def daily_score_upsert(
     output: str | None = None,
     received_dates: Iterable[date] | None = None,
 ) -> DataFrame:
-    """Merge the scores of the given days, or of all days, into the table at ``output``.
+    """Merge the scores of the given days, or of all days, into ``scores`` under ``output``.
 
     Returns the whole table. To resume after a stop, run the same days again.
     """
-    table = score_table(output or new_folder(spark, "daily-scores"))
+    output = output or new_folder(spark, "daily-scores")
+    table = score_table(f"{output}/scores")
     live = read_table(spark, data_dir, "live_connections")
-    score_days(live, profile_detector(spark, data_dir), table, received_dates)
+    score_days(live, pinned_profile_detector(spark, data_dir, output), table, received_dates)
     return table.read(spark)
 
 

@@ -52,8 +52,8 @@ def cluster_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def share(side: str) -> Column:
-        all_profiles = Window.partitionBy()
-        return F.try_divide(f"{side}_n", F.sum(f"{side}_n").over(all_profiles)).alias(f"{side}_share")
+        over_all_profiles = F.sum(f"{side}_n").over(Window.partitionBy())
+        return F.try_divide(f"{side}_n", over_all_profiles).alias(f"{side}_share")
 
     live = once_per_connection(model.assign(live_deliveries(spark, data_dir)))
     return (

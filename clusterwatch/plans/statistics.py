@@ -14,6 +14,8 @@ from clusterwatch.plans.traffic import RAW, archive
 from clusterwatch.sources.schema import FEATURES, NUMERICS
 from clusterwatch.sources.small import small_frame
 
+QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+
 # A rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 4000
 
@@ -66,8 +68,9 @@ def principal_component_projection(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and both 1% tails of every numeric per label, which huge values do not swamp."""
+    shares = ", ".join(map(str, QUANTILES.values()))
     sketches = ", ".join(
-        f"percentile_approx(double({quoted(name)}), array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY})"
+        f"percentile_approx(double({quoted(name)}), array({shares}), {QUANTILE_ACCURACY})"
         for name in NUMERICS
     )
     return (
@@ -79,7 +82,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             "label",
             name_at(NUMERICS, "position").alias("feature"),
             "n",
-            *(F.col("values")[place].alias(name) for place, name in enumerate(["p01", "p50", "p99"])),
+            *(F.col("values")[place].alias(name) for place, name in enumerate(QUANTILES)),
         )
     )
 
@@ -97,8 +100,9 @@ def approx_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
         F.hll_union_agg("sketch").alias("sketch"),
     )
+    n_points = F.least(F.hll_sketch_estimate("sketch"), "n").alias("n_points")
     return (
         per_label.withColumn("level", F.lit("label"))
         .unionByName(overall, allowMissingColumns=True)
-        .select("level", "label", "n", F.least(F.hll_sketch_estimate("sketch"), "n").alias("n_points"))
+        .select("level", "label", "n", n_points)
     )

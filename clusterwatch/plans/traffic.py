@@ -8,6 +8,8 @@ and finite.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clusterwatch.operators.detector import Detector
@@ -54,6 +56,24 @@ def profile_detector(spark: SparkSession, data_dir: str) -> Detector:
     return Detector.calibrate(profile_model(spark, data_dir), archive(spark, data_dir))
 
 
+def pinned_profile_detector(spark: SparkSession, data_dir: str, output: str) -> Detector:
+    """The profile detector as it was on the first run into ``output``, where it is kept.
+
+    A job that resumes then scores like its earlier runs, and does not read the archive again.
+    """
+    build = partial(profile_detector, spark, data_dir)
+    return Detector.load_or_build(spark, f"{output}/detector", build)
+
+
+def pinned_profile_model(spark: SparkSession, data_dir: str, output: str) -> ClusterModel:
+    """As :func:`pinned_profile_detector`, for jobs that need no threshold."""
+
+    def build() -> Detector:
+        return Detector(profile_model(spark, data_dir), threshold=None)
+
+    return Detector.load_or_build(spark, f"{output}/profiles", build).model
+
+
 def archive_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable archive connections with their nearest ``profile_id`` and ``sq_dist``."""
     return profile_model(spark, data_dir).assign(archive(spark, data_dir))

@@ -44,8 +44,8 @@ def with_family(table: str) -> str:
 
 def _encoded(table: str) -> str:
     heights = ", ".join(
-        f"coalesce((SELECT height FROM vocabulary WHERE feature = '{name}' AND value = t.{name}), 0)"
-        f" AS {name}_height"
+        f"coalesce((SELECT height FROM vocabulary WHERE feature = '{name}' "
+        f"AND value = t.{name}), 0) AS {name}_height"
         for name in CATEGORIES
     )
     return f"SELECT *, {heights} FROM {table} t"

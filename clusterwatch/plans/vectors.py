@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clusterwatch.functions.columns import array_of, double_literal, quoted
 from clusterwatch.operators.features import FeatureSpace, FeatureSpec
 from clusterwatch.operators.ranking import numbered
+from clusterwatch.operators.tasks import compiled_separately
 from clusterwatch.plans.traffic import MIXED, SCALED, archive, live_features
 from clusterwatch.sources.schema import CATEGORIES
 from clusterwatch.workspace import new_folder
@@ -54,7 +55,7 @@ def mixed_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's vectors, numerics and then indicators, before and after scaling."""
     rows = archive(spark, data_dir)
     space = FeatureSpace.fit(rows, MIXED)
-    return rows.select(
+    return compiled_separately(rows).select(
         "conn_id",
         space.unscaled().vector().alias("features"),
         space.vector().alias("scaled_features"),

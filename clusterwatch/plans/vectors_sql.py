@@ -11,7 +11,8 @@ def _indicators(category: str, height: str) -> str:
 
 
 def _index(category: str) -> str:
-    return f"(SELECT value_index FROM vocabulary WHERE feature = '{category}' AND value = {category})"
+    return f"""(
+        SELECT value_index FROM vocabulary WHERE feature = '{category}' AND value = {category})"""
 
 
 _VECTOR = " || ".join([NUMERIC_VALUES, *(_indicators(name, "1") for name in CATEGORIES)])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clusterwatch.functions.columns import name_at, quoted, string_array
 from clusterwatch.sources.small import collect_at_most
+from clusterwatch.sources.tables import file_stream
 
 WHOLE_NUMBER = r"[+-]?+[0-9]++"
 DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
@@ -41,11 +42,11 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
     A capture is a plain file, or a folder of parts called ``file_name=<name>``.
     """
-    reader = spark.readStream.options(recursiveFileLookup="true", **options)
-    # The path is a URI, so a folder name is escaped once as a partition value and once more here.
-    escaped = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]*+)/[^/]*+$", 1)
-    name = F.when(escaped != "", _unescape(escaped)).otherwise(F.col("_metadata.file_name"))
-    return reader.text(folder).select(_unescape(name).alias("file_name"), F.col("value").alias("line"))
+    lines = file_stream(spark, **options).text(folder, recursiveFileLookup=True)
+    # Any name is escaped as part of a URI, and a folder's name once more as a partition value.
+    parts_of = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]*+)/[^/]*+$", 1)
+    name = F.coalesce(F.nullif(_unescape(parts_of), F.lit("")), "_metadata.file_name")
+    return lines.select(_unescape(name).alias("file_name"), F.col("value").alias("line"))
 
 
 def check_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -78,12 +79,15 @@ def check_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     ).drop("_verdict")
 
 
-def with_fields(lines: DataFrame, types: Mapping[str, str], line: Column | str = "line") -> DataFrame:
-    """Add a typed column per field of lines that fit ``types``. An empty field is null."""
-    fields = [
-        f"cast(nullif(_fields[{position}], '') AS {kind}) AS {quoted(name)}"
-        for position, (name, kind) in enumerate(types.items())
-    ]
+def with_fields(
+    lines: DataFrame, types: Mapping[str, str], line: Column | str = "line"
+) -> DataFrame:
+    """Add the fields of lines that fit ``types``. Empty fields and null lines give null."""
+    fields = []
+    for position, (name, kind) in enumerate(types.items()):
+        text = f"get(_fields, {position})"
+        value = f"nullif({text}, '')" if kind == "STRING" else f"try_cast({text} AS {kind})"
+        fields.append(f"{value} AS {quoted(name)}")
     # A generator splits each line once, whatever filters are later put on the fields.
     split = lines.withColumn("_fields", F.explode(F.array(F.split(line, ","))))
     return split.selectExpr("*", *fields).drop("_fields")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from clusterwatch.sources.schema import CATEGORIES, FEATURES, RECORD_TYPES, ddl
 
@@ -29,4 +30,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     """A table as a stream of its present and future files. ``options`` go to the file source."""
     # The file source takes a plain path for a folder; a pattern matches a single file as well.
     pattern = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return file_stream(spark, **options).schema(SCHEMAS[name]).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A reader of arriving files. Unlike Spark's default, it takes files with old dates too."""
+    return spark.readStream.option("maxFileAge", "36500d").options(**options)

@@ -10,7 +10,7 @@ from clusterwatch.operators.quality import unusable_rows
 from clusterwatch.plans.traffic import MIXED, archive
 from clusterwatch.sources.outputs import read_if_present
 from clusterwatch.sources.schema import ddl
-from clusterwatch.streaming.feed import first_deliveries, launch, live_feed
+from clusterwatch.streaming.feed import append_to, first_deliveries, live_feed
 from clusterwatch.workspace import new_folder
 
 ALERT_TYPES = {
@@ -54,11 +54,7 @@ def start(
         "unusable": unusable_rows(feed, model.space.spec.columns),
     }
     return [
-        launch(
-            rows.writeStream.format("parquet").option("path", f"{output}/{name}"),
-            f"{output}/checkpoint/{name}",
-            interval,
-        )
+        append_to(rows, f"{output}/{name}", f"{output}/checkpoint/{name}", interval)
         for name, rows in tables.items()
     ]
 

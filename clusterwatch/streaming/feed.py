@@ -1,12 +1,17 @@
-"""The live feed as a stream, and how a streaming job is started."""
+"""The live feed as a stream, and the sinks that streaming jobs write to.
+
+With an ``interval`` such as ``"1 minute"`` a stream runs until it is stopped. Without one it works
+off what has arrived and ends. Either way it goes on from its ``checkpoint`` the next time.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clusterwatch.sources.outputs import KeyedTable
 from clusterwatch.sources.tables import stream_table
 
 # State goes to disk instead of the heap, and a batch uploads only its own changes.
@@ -18,9 +23,12 @@ STATE_STORE_DEFAULTS = {
 }
 
 
-def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live connections as they are delivered: in any order, late, and some more than once."""
-    return stream_table(spark, data_dir, "live_connections")
+def live_feed(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
+    """The live connections as they are delivered: in any order, late, and some more than once.
+
+    ``options`` go to the file source, for instance ``maxBytesPerTrigger``.
+    """
+    return stream_table(spark, data_dir, "live_connections", **options)
 
 
 def first_deliveries(feed: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -40,24 +48,32 @@ def first_deliveries(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     )
 
 
-def launch(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a batch every ``interval``, or without one work off what has arrived and stop."""
-    settings = SparkSession.active().conf
-    unset = [key for key in STATE_STORE_DEFAULTS if settings.get(key, None) is None]
+def append_to(
+    rows: DataFrame, path: str, checkpoint: str, interval: str | None, *partition_by: str
+) -> StreamingQuery:
+    """Append each row exactly once to a Parquet folder."""
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    return _start(rows.sparkSession, writer, checkpoint, interval)
+
+
+def for_each_batch(
+    rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Hand each batch's new rows or changed groups to a sink that can take a batch twice."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(sink)
+    return _start(rows.sparkSession, writer, checkpoint, interval)
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     try:
         for key in unset:
-            settings.set(key, STATE_STORE_DEFAULTS[key])
+            spark.conf.set(key, STATE_STORE_DEFAULTS[key])
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     finally:
         # The query has taken its own copy of the settings.
         for key in unset:
-            settings.unset(key)
-
-
-def keep_current(
-    aggregate: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Write the groups that each batch changes to a keyed table."""
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.append)
-    return launch(writer, checkpoint, interval)
+            spark.conf.unset(key)

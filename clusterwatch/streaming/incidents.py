@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clusterwatch.operators.detector import Detector
-from clusterwatch.plans.traffic import profile_detector
+from clusterwatch.plans.traffic import pinned_profile_detector
 from clusterwatch.sources.outputs import KeyedTable
-from clusterwatch.streaming.feed import first_deliveries, keep_current, live_feed
+from clusterwatch.streaming.feed import first_deliveries, for_each_batch, live_feed
 from clusterwatch.workspace import new_folder
 
 MAX_GAP = "10 minutes"
@@ -26,7 +26,8 @@ def stream_host_incidents(
 ) -> DataFrame:
     """Catch up with the feed and return the incidents found with the stored profiles."""
     output = output or new_folder(spark, "incidents")
-    start(live_feed(spark, data_dir), profile_detector(spark, data_dir), output).awaitTermination()
+    detector = pinned_profile_detector(spark, data_dir, output)
+    start(live_feed(spark, data_dir), detector, output).awaitTermination()
     return incidents(spark, output)
 
 
@@ -48,7 +49,7 @@ def start(
         .withColumn("slot", F.col("window.start"))
         .drop("window")
     )
-    return keep_current(slots, _slot_table(output), f"{output}/checkpoint", interval)
+    return for_each_batch(slots, _slot_table(output).append, f"{output}/checkpoint", interval)
 
 
 def incidents(spark: SparkSession, output: str) -> DataFrame:

@@ -6,7 +6,8 @@ STREAM_HOST_INCIDENTS = f"""{SCORED_TRAFFIC}
 SELECT host_id, min(started_at) AS first_at, max(started_at) AS last_at, count(*) AS n,
        max(sq_dist) AS max_sq_dist
 FROM (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY host_id ORDER BY started_at) AS incident
+    SELECT *,
+           count(*) FILTER (after_gap) OVER (PARTITION BY host_id ORDER BY started_at) AS incident
     FROM (
         SELECT host_id, started_at, sq_dist,
                started_at - INTERVAL 10 MINUTE

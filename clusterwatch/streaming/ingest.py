@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clusterwatch.sources.captures import check_lines, stream_lines, with_fields
 from clusterwatch.sources.outputs import read_if_present
 from clusterwatch.sources.schema import RECORD_TYPES, ddl
-from clusterwatch.streaming.feed import launch
+from clusterwatch.streaming.feed import append_to
 
 LOADED, QUARANTINED = "loaded", "quarantined"
 REJECTION_TYPES = {"line": "STRING", "n_fields": "INT", "reason": "STRING", "bad_column": "STRING"}
@@ -29,14 +29,13 @@ def start(lines: DataFrame, output: str, interval: str | None = None) -> Streami
     """Load a stream of ``file_name`` and ``line``. Blank lines are skipped."""
     is_loaded = F.col("reason").isNull()
     checked = check_lines(lines, RECORD_TYPES)
-    outcomes = with_fields(checked, RECORD_TYPES, F.when(is_loaded, F.col("line"))).withColumns(
-        {
-            "line": F.when(~is_loaded, F.col("line")),
-            "outcome": F.when(is_loaded, LOADED).otherwise(QUARANTINED),
-        }
+    outcomes = with_fields(checked, RECORD_TYPES, F.when(is_loaded, F.col("line"))).select(
+        F.when(is_loaded, LOADED).otherwise(QUARANTINED).alias("outcome"),
+        "file_name",
+        *(F.when(~is_loaded, F.col(name)).alias(name) for name in REJECTION_TYPES),
+        *RECORD_TYPES,
     )
-    writer = outcomes.writeStream.format("parquet").partitionBy("outcome")
-    return launch(writer.option("path", f"{output}/lines"), f"{output}/checkpoint", interval)
+    return append_to(outcomes, f"{output}/lines", f"{output}/checkpoint", interval, "outcome")
 
 
 def loaded_records(spark: SparkSession, output: str) -> DataFrame:

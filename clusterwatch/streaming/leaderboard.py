@@ -14,11 +14,11 @@ from clusterwatch.operators.detector import DEFAULT_TOP_N
 from clusterwatch.operators.model import ClusterModel
 from clusterwatch.operators.quality import usable_rows
 from clusterwatch.operators.ranking import first_rows
-from clusterwatch.plans.traffic import once_per_connection, profile_model
+from clusterwatch.plans.traffic import once_per_connection, pinned_profile_model
 from clusterwatch.sources.outputs import read_if_present
 from clusterwatch.sources.schema import FEATURES, ddl
 from clusterwatch.sources.small import small_frame
-from clusterwatch.streaming.feed import launch, live_feed
+from clusterwatch.streaming.feed import for_each_batch, live_feed
 from clusterwatch.workspace import new_folder
 
 ENTRANT_TYPES = {"conn_id": "BIGINT", "profile_id": "BIGINT", "sq_dist": "DOUBLE"}
@@ -29,7 +29,8 @@ def stream_top_distances(
 ) -> DataFrame:
     """Catch up with the feed and return its 100 farthest connections."""
     output = output or new_folder(spark, "leaderboard")
-    start(live_feed(spark, data_dir), profile_model(spark, data_dir), output).awaitTermination()
+    model = pinned_profile_model(spark, data_dir, output)
+    start(live_feed(spark, data_dir), model, output).awaitTermination()
     return leaders(spark, output)
 
 
@@ -51,7 +52,7 @@ def start(
             one_file.write.parquet(f"{output}/entrants", mode="append")
 
     scored = model.assign(usable_rows(feed, FEATURES)).select(*ENTRANT_TYPES)
-    return launch(scored.writeStream.foreachBatch(admit), f"{output}/checkpoint", interval)
+    return for_each_batch(scored, admit, f"{output}/checkpoint", interval)
 
 
 def leaders(spark: SparkSession, output: str, n: int = DEFAULT_TOP_N) -> DataFrame:

@@ -14,12 +14,12 @@ from clusterwatch.functions.columns import array_of, quoted
 from clusterwatch.operators.labels import with_attack_family
 from clusterwatch.operators.model import ClusterModel
 from clusterwatch.operators.quality import usable_rows
-from clusterwatch.plans.traffic import profile_model
+from clusterwatch.plans.traffic import pinned_profile_model
 from clusterwatch.sources.outputs import KeyedTable
 from clusterwatch.sources.schema import FEATURES, NUMERICS
 from clusterwatch.sources.small import small_frame
 from clusterwatch.sources.tables import read_table
-from clusterwatch.streaming.feed import first_deliveries, keep_current, live_feed
+from clusterwatch.streaming.feed import first_deliveries, for_each_batch, live_feed
 from clusterwatch.workspace import new_folder
 
 
@@ -48,7 +48,8 @@ def start_hourly_counts(
         .agg(F.count("*").alias("n"))
         .select(F.col("window.start").alias("hour_start"), "family", "n")
     )
-    return keep_current(counts, hourly_counts_table(output), f"{output}/checkpoint", interval)
+    table = hourly_counts_table(output)
+    return for_each_batch(counts, table.append, f"{output}/checkpoint", interval)
 
 
 def hourly_counts_table(output: str) -> KeyedTable:
@@ -61,7 +62,7 @@ def stream_cluster_windows(
 ) -> DataFrame:
     """Catch up with the feed and return each profile's traffic in sliding two-hour windows."""
     output = output or new_folder(spark, "cluster-windows")
-    model = profile_model(spark, data_dir)
+    model = pinned_profile_model(spark, data_dir, output)
     start_cluster_windows(live_feed(spark, data_dir), model, output).awaitTermination()
     return cluster_windows_table(output).read(spark)
 
@@ -86,7 +87,8 @@ def start_cluster_windows(
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
-    return keep_current(windows, cluster_windows_table(output), f"{output}/checkpoint", interval)
+    table = cluster_windows_table(output)
+    return for_each_batch(windows, table.append, f"{output}/checkpoint", interval)
 
 
 def cluster_windows_table(output: str) -> KeyedTable:
@@ -111,9 +113,10 @@ def start_scaling_statistics(
 ) -> StreamingQuery:
     """Keep running moments of the usable connections' numerics."""
     values = array_of(map(quoted, NUMERICS)).alias("values")
+    usable = usable_rows(feed, FEATURES).select("conn_id", "started_at", values)
     varies = F.min("value") < F.max("value")
     moments = (
-        first_deliveries(usable_rows(feed, FEATURES).select("conn_id", "started_at", values), horizon)
+        first_deliveries(usable, horizon)
         .select(F.posexplode("values").alias("place", "value"))
         .groupBy("place")
         .agg(
@@ -122,7 +125,7 @@ def start_scaling_statistics(
             F.when(varies, F.stddev_samp("value")).otherwise(0.0).alias("std"),
         )
     )
-    return keep_current(moments, _moments_table(output), f"{output}/checkpoint", interval)
+    return for_each_batch(moments, _moments_table(output).append, f"{output}/checkpoint", interval)
 
 
 def scaling_statistics(spark: SparkSession, output: str) -> DataFrame:

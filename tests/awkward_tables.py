@@ -1,4 +1,4 @@
-"""Small traffic tables with every kind of odd row. All of their content is made up for the tests."""
+"""Small traffic tables with every kind of odd row. Their content is made up for the tests."""
 
 import math
 import random
@@ -94,7 +94,9 @@ def build():
         {"profile_id": profile_id, "detail_level": 2 + place % 3, **row}
         for place, (profile_id, row) in enumerate(zip(ids, centres))
     ]
-    profile_fields = [(name, pa.float64() if name in NUMERICS else pa.string()) for name in FEATURES]
+    profile_fields = [
+        (name, pa.float64() if name in NUMERICS else pa.string()) for name in FEATURES
+    ]
     profile_schema = pa.schema(
         [("profile_id", pa.int64()), ("detail_level", pa.int32()), *profile_fields]
     )

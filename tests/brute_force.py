@@ -66,7 +66,8 @@ def nth_largest(values, n):
 def lloyd(vectors, centres, n_trimmed=0):
     for _ in range(40):
         index, distances = nearest(vectors, centres)
-        kept = distances < (nth_largest(distances, n_trimmed) * (1 - 1e-12) if n_trimmed else np.inf)
+        cutoff = nth_largest(distances, n_trimmed) * (1 - 1e-12) if n_trimmed else np.inf
+        kept = distances < cutoff
         before, centres = centres, means(vectors[kept], index[kept], centres)
         if np.linalg.norm(centres - before, axis=1).max() <= 1e-5:
             break
@@ -100,7 +101,8 @@ def adjusted_rand_index(first, second):
         )
     neither, only_second, only_first, both = pairs
     return (2 * (both * neither - only_first * only_second)) / (
-        (both + only_first) * (only_first + neither) + (both + only_second) * (only_second + neither)
+        (both + only_first) * (only_first + neither)
+        + (both + only_second) * (only_second + neither)
     )
 
 

@@ -55,7 +55,8 @@ def assert_same_rows(rows, expected):
 def assert_good_centres(vectors, centroids, k):
     """There are k distinct centres, near their rows' means. Returns the rows' assignment."""
     centres = brute_force.matrix(centroids)
-    assert len(np.unique(centres, axis=0)) == len(centres) == min(k, len(np.unique(vectors, axis=0)))
+    assert len(centres) == min(k, len(np.unique(vectors, axis=0)))
+    assert len(centres) == len(np.unique(centres, axis=0))
     index, distances = brute_force.nearest(vectors, centres)
     assert brute_force.scatter(vectors, index) >= 0.95 * distances.sum() - 1e-9
     return index, distances

@@ -1,6 +1,7 @@
 """Capture files and the jobs that start from them. All lines, corrupted ones too, are made up."""
 
 import logging
+import os
 import random
 from collections import Counter
 
@@ -47,15 +48,16 @@ def test_verdicts(spark):
         "1,a,NaN": "rate",
         "1,a,1 ": "rate",
     }
-    lines = lines_of(spark, *verdicts, "1,a", "1,a,2,", "\t", None, "", "  ")
+    miscounted = ["1,a", "1,a,2,", "\t"]
+    lines = lines_of(spark, *verdicts, *miscounted, None, "", "  ")
     checked = check_lines(lines, {"whole": "INT", "text": "STRING", "rate": "DOUBLE"}).collect()
     expected = [(text, 3, bad and "bad_number", bad) for text, bad in verdicts.items()]
-    expected += [(text, text.count(",") + 1, "field_count", None) for text in ("1,a", "1,a,2,", "\t")]
+    expected += [(text, text.count(",") + 1, "field_count", None) for text in miscounted]
     assert [tuple(row) for row in checked] == expected
 
 
 def test_one_odd_value_widens_a_column(spark):
-    lines = lines_of(spark, "1,1,1,1,1,", "2,3000000000,1e3,9223372036854775808,1 ,", ",,,,,", "x,y")
+    lines = lines_of(spark, "1,1,1,1,1,", f"2,3000000000,1e3,{2**63},1 ,", ",,,,,", "x,y")
     columns = infer_columns(lines, "abcdef")
     kinds = ["INT", "BIGINT", "DOUBLE", "DOUBLE", "STRING", "STRING"]
     assert columns == list(zip(range(1, 7), "abcdef", kinds, [1, 1, 1, 1, 1, 3]))
@@ -79,6 +81,7 @@ def test_each_line_is_loaded_once_across_reruns_and_a_crash(spark, tmp_path):
     forget_last_commit(output)
     for part in ("0", "1"):
         (inbox / "file_name=in %25 parts" / part).write_text(line(src_bytes=None, dst_bytes=4))
+    os.utime(inbox / "file_name=in %25 parts" / "1", (10**9, 10**9))
 
     for _ in range(2):
         totals = sorted(ingest.ingest_captures(spark, str(inbox), output).collect())
@@ -111,7 +114,8 @@ def test_study(spark, captured, tmp_path):
     assert [row.k for row in costs] == [5, 30]
     vectors = brute_force.encode(rows, rows, categories=())
     for row in costs:
-        assert row.mean_cost == close_to(assert_good_centres(vectors, row.centroids, row.k)[1].mean())
+        _, distances = assert_good_centres(vectors, row.centroids, row.k)
+        assert row.mean_cost == close_to(distances.mean())
     assert spark.read.parquet(f"{tmp_path}/unusable").count() == 800 - len(rows)
 
 
@@ -120,7 +124,8 @@ def test_detection_from_files(spark, captured, tmp_path):
     flagged = ordered(captures.detect_in_captures(spark, folder, str(tmp_path)), "sq_dist")
     assert_flagged_consistently(flagged, brute_force.encode(flagged, rows), len(rows))
     detector = Detector.load(spark, f"{tmp_path}/detector")
-    _, distances = assert_good_centres(brute_force.encode(rows, rows), detector.model.centroids, 180)
+    vectors = brute_force.encode(rows, rows)
+    _, distances = assert_good_centres(vectors, detector.model.centroids, 180)
     assert detector.threshold == close_to(brute_force.nth_largest(distances, 100))
     written = spark.read.parquet(f"{tmp_path}/anomalies")
     assert (tuple(written.columns), written.count()) == (RECORD_COLUMNS, len(flagged))

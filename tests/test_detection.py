@@ -43,7 +43,8 @@ def test_detector_and_its_outputs(spark, data_dir, traffic, tmp_path, caplog):
 
 
 def test_detector_on_a_table_without_a_key(spark, data_dir, traffic, tmp_path):
-    flagged = ordered(detection.detect_lineitem_anomalies(spark, data_dir, str(tmp_path)), "sq_dist")
+    order_lines = detection.detect_lineitem_anomalies(spark, data_dir, str(tmp_path))
+    flagged = ordered(order_lines, "sq_dist")
     columns = detection.ORDER_LINE.numerics, detection.ORDER_LINE.categories
     rows = brute_force.usable(traffic.table("lineitem"), *columns)
     centroids = Detector.load(spark, f"{tmp_path}/detector").model.centroids
@@ -58,7 +59,7 @@ def test_saved_detector_scores_live_traffic(spark, data_dir, traffic, tmp_path):
     scores = ordered(scored, "conn_id")
     centroids = Detector.load(spark, f"{tmp_path}/detector").model.centroids
     _, fitted = assert_good_centres(traffic.mixed, centroids, 180)
-    index, distances = brute_force.nearest(traffic.live_vectors, centroids)
+    _, distances = brute_force.nearest(traffic.live_vectors, centroids)
 
     assert scores.conn_id.equals(traffic.live.conn_id)
     assert_close(scores.sq_dist, distances)
@@ -122,5 +123,5 @@ def test_full_reach_finds_the_true_neighbours(
     monkeypatch.setattr(neighbours, "MAX_ROWS_PER_TILE", rows_per_tile)
     stored, asking = archive(spark, data_dir), live_features(spark, data_dir, MIXED)
     space = FeatureSpace.fit(stored, MIXED)
-    found = neighbours.nearest_neighbours(asking, stored, space, "conn_id", 5, reach=1.0)
+    found = neighbours.nearest_neighbours(asking, stored, space, "conn_id", 5, neighbours.EXACT)
     assert_close(ordered(found, "conn_id", "position").sq_dist, five_nearest.ravel())

@@ -67,7 +67,8 @@ def test_an_identifier_is_refused_as_a_category(rows, monkeypatch):
 
 
 def test_features_by_exclusion(spark):
-    rows = small_frame(spark, [(1, "a", 2.0, date(2025, 1, 1))], "id INT, a STRING, b DOUBLE, d DATE")
+    schema = "id INT, a STRING, b DOUBLE, d DATE"
+    rows = small_frame(spark, [(1, "a", 2.0, date(2025, 1, 1))], schema)
     assert FeatureSpec.excluding(rows, ["id", "d"]) == FeatureSpec(("b",), ("a",))
     with pytest.raises(ValueError, match="neither numbers nor strings: d"):
         FeatureSpec.excluding(rows, ["id"])

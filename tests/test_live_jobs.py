@@ -102,7 +102,8 @@ def test_a_horizon_gives_up_only_the_rows_behind_it(spark, feed):
 
 def test_cluster_windows(spark, data_dir, feed, deliveries, detector):
     def catch_up():
-        monitors.start_cluster_windows(feed.stream(), detector.model, feed.output).awaitTermination()
+        query = monitors.start_cluster_windows(feed.stream(), detector.model, feed.output)
+        query.awaitTermination()
 
     feed.replay(deliveries, catch_up)
     expected = run_sql(monitors_sql.STREAM_CLUSTER_WINDOWS, data_dir)

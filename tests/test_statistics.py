@@ -1,6 +1,7 @@
 """Sketches stay within their stated errors, and the projection matches a direct decomposition."""
 
 import numpy as np
+import pytest
 
 from clusterwatch.plans import statistics
 from clusterwatch.plans.calibration import approx_distance_quantiles
@@ -15,14 +16,15 @@ def assert_rank_within(values, estimate, quantile, error):
     assert np.abs(ranks - quantile * len(values)).min() <= error * len(values) + 1
 
 
-def rows_with_label(archive, label):
-    return archive[archive.label.isna() if label is None else archive.label == label]
+@pytest.fixture(scope="module")
+def by_label(traffic):
+    labels = traffic.archive.label.to_numpy()
+    return {label: traffic.archive[labels == label] for label in set(labels)}
 
 
-def test_feature_quantiles(spark, data_dir, traffic):
+def test_feature_quantiles(spark, data_dir, traffic, by_label):
     report = statistics.approx_feature_quantiles(spark, data_dir).collect()
     assert len(report) == len(NUMERICS) * traffic.archive.label.nunique(dropna=False)
-    by_label = {label: rows_with_label(traffic.archive, label) for label in set(traffic.archive.label)}
     for row in report:
         values = by_label[row.label][row.feature]
         assert row.n == len(values)
@@ -39,11 +41,11 @@ def test_distance_quantiles(spark, data_dir, traffic):
         assert_rank_within(distances, row.threshold, quantile, 0.0001)
 
 
-def test_distinct_points(spark, data_dir, traffic):
+def test_distinct_points(spark, data_dir, traffic, by_label):
     report = statistics.approx_distinct_points(spark, data_dir).collect()
     assert len(report) == 1 + traffic.archive.label.nunique(dropna=False)
     for row in report:
-        rows = traffic.archive if row.level == "all" else rows_with_label(traffic.archive, row.label)
+        rows = traffic.archive if row.level == "all" else by_label[row.label]
         exact = len(rows.drop_duplicates(list(FEATURES)))
         assert row.n == len(rows)
         assert 1 <= row.n_points <= row.n

@@ -45,15 +45,17 @@ def test_nth_largest_counts_ties_and_ends_at_the_smallest(spark):
 
 
 def test_a_hot_group_is_cut_short_before_the_shuffle(spark, capsys):
-    first_rows_per_group(spark.range(100).withColumn("hot", F.col("id") > 9), ["hot"], ["id"], 2).explain()
+    rows = spark.range(100).withColumn("hot", F.col("id") > 9)
+    first_rows_per_group(rows, ["hot"], ["id"], 2).explain()
     _, below_exchange = capsys.readouterr().out.split("Exchange")
     assert "WindowGroupLimit" in below_exchange
 
 
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
 @pytest.mark.parametrize("how", ["left", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, capsys, limit, how):
-    rows = small_frame(spark, enumerate(["hot"] * 50 + ["cold", "none", None]), "id INT, key STRING")
+def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, monkeypatch, capsys, limit, how):
+    keys = ["hot"] * 50 + ["cold", "none", None]
+    rows = small_frame(spark, enumerate(keys), "id INT, key STRING")
     table = small_frame(spark, [("hot", 1), ("cold", 2), (None, 3)], "key STRING, value INT")
     monkeypatch.setattr(lookup, limit, 2)
     joined = lookup.join_lookup(rows, table, ["key"], how)
@@ -72,15 +74,18 @@ def test_entropy(spark, counts, expected):
 
 
 def test_only_one_final_dot_leaves_a_label(spark):
-    labels = small_frame(spark, [(text,) for text in ("a.", "a..", "a. ", "a.\n", ".", None)], "x STRING")
+    labels = small_frame(spark, zip(["a.", "a..", "a. ", "a.\n", ".", None]), "x STRING")
     names = [row[0] for row in labels.select(attack_name("x")).collect()]
     assert names == ["a", "a.", "a. ", "a.\n", "", None]
 
 
 def test_an_upsert_stores_only_new_and_changed_rows(spark, tmp_path):
-    table = KeyedTable(f"{tmp_path}/table", "id INT, day INT, value DOUBLE", ("id", "day"), ("day",))
+    schema = "id INT, day INT, value DOUBLE"
+    table = KeyedTable(f"{tmp_path}/table", schema, ("id", "day"), ("day",))
     assert table.read(spark).count() == 0
-    for rows in ([(1, 1, 1.0), (2, 1, None), (3, 2, 3.0)], [(1, 1, None), (2, 1, None), (4, 1, 4.0)]):
+    first = [(1, 1, 1.0), (2, 1, None), (3, 2, 3.0)]
+    second = [(1, 1, None), (2, 1, None), (4, 1, 4.0)]
+    for rows in (first, second):
         days = F.col("day").isin([day for _, day, _ in rows])
         table.upsert(small_frame(spark, rows, table.schema), within=days)
     assert sorted(table.read(spark).collect()) == [(1, 1, None), (2, 1, None), (3, 2, 3), (4, 1, 4)]
