@@ -33,11 +33,6 @@ def array_of(terms: Iterable[str], element_type: str = "double") -> Column:
     return F.expr(f"array({elements})").cast(f"array<{element_type}>")
 
 
-def string_array(values: Iterable[str]) -> Column:
-    """A constant array of strings."""
-    return array_of(map(string_literal, values), "string")
-
-
 def name_at(names: Sequence[str], position: Column | str) -> Column:
     """The name at a position counted from 0, or null outside the list."""
-    return F.get(string_array(names), position)
+    return F.get(array_of(map(string_literal, names), "string"), position)

@@ -42,9 +42,17 @@ def read_inferred(spark: SparkSession, captures: str) -> DataFrame:
     return inferred_records(read_lines(spark, captures), RECORD_COLUMNS, keep_as_text=["label"])
 
 
-def column_types(spark: SparkSession, captures: str) -> DataFrame:
-    """Each column's name, the narrowest type that holds all its values, and its empty fields."""
-    columns = infer_columns(read_lines(spark, captures), RECORD_COLUMNS)
+def column_types(
+    spark: SparkSession,
+    captures: str,
+    names: Sequence[str] = RECORD_COLUMNS,
+    n_columns: int | None = None,
+) -> DataFrame:
+    """Each column's name, the narrowest type that holds all its values, and its empty fields.
+
+    There must be a name for each of the ``n_columns``, by default the width of most lines.
+    """
+    columns = infer_columns(read_lines(spark, captures), names, n_columns)
     schema = "position INT, column_name STRING, inferred_type STRING, n_empty BIGINT"
     return small_frame(spark, columns, schema)
 
@@ -87,8 +95,8 @@ def clustering_study(
     """A first study of new files, as one report in three sections.
 
     ``labels`` lists the commonest labels, ``clusters`` the labels in two clusters of unscaled
-    numerics, and ``costs`` the mean cost for each k on scaled numerics. Malformed lines and
-    unusable records are left under ``output``.
+    numerics, and ``costs`` the mean cost for each k on scaled numerics. Malformed lines, unusable
+    records and the two centroids are left under ``output``.
     """
     records = load_captures(spark, captures, output)
     unusable_rows(records, FEATURES).write.parquet(f"{output}/unusable")
@@ -96,6 +104,7 @@ def clustering_study(
     _log_preview(rows)
 
     two_clusters = ClusterModel.fit(rows, RAW, 2, QUICK)
+    two_clusters.centroid_table(spark).write.parquet(f"{output}/two_centroids")
     for cluster, centroid in enumerate(two_clusters.centroids):
         log.info("centroid %d: %s", cluster, dict(zip(RAW.numerics, centroid.tolist())))
 
@@ -115,6 +124,5 @@ def clustering_study(
 
 
 def _log_preview(records: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        for record in records.head(PREVIEW_ROWS):
-            log.info("preview: %s", record)
+    for record in records.head(PREVIEW_ROWS):
+        log.info("preview: %s", record)

@@ -44,11 +44,15 @@ def once_per_connection(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["conn_id"])
 
 
+def stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable profiles."""
+    return usable_rows(read_table(spark, data_dir, "traffic_profiles"), FEATURES)
+
+
 def profile_model(spark: SparkSession, data_dir: str) -> ClusterModel:
     """The profiles as centres, in the mixed feature space of the archive."""
     space = FeatureSpace.fit(archive(spark, data_dir), MIXED)
-    profiles = read_table(spark, data_dir, "traffic_profiles")
-    return ClusterModel.from_table(space, profiles, "profile_id")
+    return ClusterModel.from_table(space, stored_profiles(spark, data_dir), "profile_id")
 
 
 def profile_detector(spark: SparkSession, data_dir: str) -> Detector:

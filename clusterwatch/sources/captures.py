@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterwatch.functions.columns import name_at, quoted, string_array
+from clusterwatch.functions.columns import array_of, name_at, quoted
 from clusterwatch.sources.small import collect_at_most
 from clusterwatch.sources.tables import file_stream
 
@@ -58,17 +58,19 @@ def check_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     n_fields = count_fields()
     fits = F.zip_with(
         F.split("line", ","),
-        string_array(types.values()),
-        lambda field, kind: (field == "") | (_type_rank(field) < F.array_position(_types(), kind)),
+        array_of((str(TYPES.index(kind)) for kind in types.values()), "int"),
+        lambda field, declared_rank: (field == "") | (_type_rank(field) <= declared_rank),
     )
-    first_misfit = name_at(list(types), F.array_position(fits, False) - 1)
+    surely_fits = F.col("line").rlike(_whole(",".join(SURE_FITS[kind] for kind in types.values())))
+    # The verdict is null, empty for a wrong count, or the name of the first field that misfits.
+    # One pattern clears nearly every line, and only the rest are looked at field by field.
     verdict = (
-        F.when(F.col("line").rlike(_whole(",".join(SURE_FITS[t] for t in types.values()))), None)
+        F.when(surely_fits, None)
         .when(n_fields != len(types), "")
-        .otherwise(first_misfit)
+        .otherwise(name_at(list(types), F.array_position(fits, False) - 1))
     )
     # A generator evaluates the verdict once, whatever filters and columns are built on it.
-    judged = lines.where(F.trim("line") != "").withColumn("_verdict", F.explode(F.array(verdict)))
+    judged = _not_blank(lines).withColumn("_verdict", F.explode(F.array(verdict)))
     miscounted = F.col("_verdict") == ""
     return judged.withColumns(
         {
@@ -111,49 +113,63 @@ class InferredColumn(NamedTuple):
     n_empty: int
 
 
-def infer_columns(lines: DataFrame, names: Sequence[str]) -> list[InferredColumn]:
+def commonest_width(lines: DataFrame) -> int | None:
+    """The number of fields that most lines have, or None if all are blank."""
+    widths = _not_blank(lines).groupBy(count_fields().alias("width")).count()
+    commonest = widths.orderBy(F.desc("count"), "width").first()
+    return commonest and commonest.width
+
+
+def infer_columns(
+    lines: DataFrame, names: Sequence[str], n_columns: int | None = None
+) -> list[InferredColumn]:
     """Name the columns by position and find the narrowest type that holds all their values.
 
-    Lines of another width play no part. If there are lines but none has a field for each name,
-    the names do not belong to these files and are refused.
+    The files have ``n_columns``, or if that is not known as many as most of their lines. Lines of
+    another width play no part, and a list of names of another length is refused.
     """
-    fields = F.split("line", ",")
+    n_columns = n_columns or commonest_width(lines) or len(names)
+    if len(names) != n_columns:
+        raise ValueError(f"{len(names)} column names were given for {n_columns} columns")
     tallies = (
-        lines.where(F.trim("line") != "")
-        .select(F.posexplode_outer(F.when(count_fields() == len(names), fields)))
+        lines.where(count_fields() == n_columns)
+        .select(F.posexplode(F.split("line", ",")).alias("place", "field"))
         # Values repeat a great deal, so they are counted first and only then classified.
-        .groupBy("pos", "col")
+        .groupBy("place", "field")
         .count()
-        .groupBy("pos")
+        .groupBy("place")
         .agg(
-            F.max(F.when(F.col("col") != "", _type_rank(F.col("col")))).alias("rank"),
-            F.sum(F.when(F.col("col") == "", F.col("count")).otherwise(0)).alias("n_empty"),
+            F.max(F.when(F.col("field") != "", _type_rank(F.col("field")))),
+            F.sum(F.when(F.col("field") == "", F.col("count")).otherwise(0)),
         )
     )
-    found = {row.pos: row for row in collect_at_most(tallies, len(names) + 1, "columns")}
-    if list(found) == [None]:
-        raise ValueError(f"{len(names)} column names were given, but no line has as many fields")
-
-    columns = []
-    for position, name in enumerate(names):
-        _, rank, n_empty = found.get(position, (position, None, 0))
-        kind = "STRING" if rank is None else TYPES[rank]
-        columns.append(InferredColumn(position + 1, name, kind, n_empty))
-    return columns
+    found = {
+        place: ("STRING" if rank is None else TYPES[rank], n_empty)
+        for place, rank, n_empty in collect_at_most(tallies, n_columns, "columns")
+    }
+    return [
+        InferredColumn(place + 1, name, *found.get(place, ("STRING", 0)))
+        for place, name in enumerate(names)
+    ]
 
 
 def inferred_records(
     lines: DataFrame, names: Sequence[str], keep_as_text: Sequence[str] = ()
 ) -> DataFrame:
     """The lines with a field for each name, typed as :func:`infer_columns` finds them."""
-    types = {column.column_name: column.inferred_type for column in infer_columns(lines, names)}
+    columns = infer_columns(lines, names, len(names))
+    types = {column.column_name: column.inferred_type for column in columns}
     fitting = lines.where(count_fields() == len(names)).select("line")
     return with_fields(fitting, types | dict.fromkeys(keep_as_text, "STRING")).drop("line")
 
 
 def lines_of_other_width(lines: DataFrame, n_fields: int) -> DataFrame:
     """The lines, other than blank ones, that do not have the given number of fields."""
-    return lines.where((F.trim("line") != "") & (count_fields() != n_fields))
+    return _not_blank(lines).where(count_fields() != n_fields)
+
+
+def _not_blank(lines: DataFrame) -> DataFrame:
+    return lines.where(F.trim("line") != "")
 
 
 def _type_rank(field: Column) -> Column:
@@ -167,10 +183,6 @@ def _type_rank(field: Column) -> Column:
     )
 
 
-def _types() -> Column:
-    return string_array(TYPES)
-
-
 def _whole(pattern: str) -> str:
     return rf"\A{pattern}\z"
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clusterwatch.sources.tables import stream_table
+from clusterwatch.workspace import is_single_machine
 
 # State goes to disk instead of the heap, and a batch uploads only its own changes.
 STATE_STORE_DEFAULTS = {
@@ -67,11 +68,15 @@ def for_each_batch(
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if is_single_machine(spark):
+        # Every shuffle partition is a state store, and Spark does not merge those as it runs.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     try:
         for key in unset:
-            spark.conf.set(key, STATE_STORE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     finally:
         # The query has taken its own copy of the settings.

@@ -67,7 +67,7 @@ def test_one_odd_value_widens_a_column(spark):
 
 def test_a_wrong_number_of_names_is_refused(spark):
     with pytest.raises(ValueError, match="2 column names"):
-        infer_columns(lines_of(spark, "1,2,3", "4,5,6"), ["a", "b"])
+        infer_columns(lines_of(spark, "1,2,3", "4,5,6", "7,8"), ["a", "b"])
 
 
 def test_each_line_is_loaded_once_across_reruns_and_a_crash(spark, tmp_path):
