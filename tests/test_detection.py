@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from clusterwatch.operators import neighbours
+from clusterwatch.operators import cells, neighbours
 from clusterwatch.operators.detector import Detector
 from clusterwatch.operators.features import FeatureSpace
 from clusterwatch.plans import detection
@@ -114,13 +114,15 @@ def test_similar_connections(spark, data_dir, traffic, five_nearest):
 
 
 @pytest.mark.parametrize(
-    ("rows_per_cell", "rows_per_tile"), [(4, 20_000), (200, 60)], ids=["tiny cells", "tiled cells"]
+    ("rows_per_top_pivot", "limit"), [(4, 20_000), (2000, 60)], ids=["tiny cells", "crowded cells"]
 )
 def test_full_reach_finds_the_true_neighbours(
-    spark, data_dir, five_nearest, monkeypatch, rows_per_cell, rows_per_tile
+    spark, data_dir, five_nearest, monkeypatch, rows_per_top_pivot, limit
 ):
-    monkeypatch.setattr(neighbours, "MIN_ROWS_PER_CELL", rows_per_cell)
-    monkeypatch.setattr(neighbours, "MAX_ROWS_PER_TILE", rows_per_tile)
+    monkeypatch.setattr(neighbours, "MIN_ROWS_PER_TOP_PIVOT", rows_per_top_pivot)
+    monkeypatch.setattr(cells, "MAX_ROWS_PER_CELL", limit)
+    monkeypatch.setattr(cells, "MAX_VISITS_PER_TILE", limit)
+    monkeypatch.setattr(cells, "PIVOTS_PER_CROWDED_CELL", 12)
     stored, asking = archive(spark, data_dir), live_features(spark, data_dir, MIXED)
     space = FeatureSpace.fit(stored, MIXED)
     found = neighbours.nearest_neighbours(asking, stored, space, "conn_id", 5, neighbours.EXACT)
