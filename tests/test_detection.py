@@ -122,7 +122,7 @@ def test_full_reach_finds_the_true_neighbours(
     monkeypatch.setattr(neighbours, "MIN_ROWS_PER_TOP_PIVOT", rows_per_top_pivot)
     monkeypatch.setattr(cells, "MAX_ROWS_PER_CELL", limit)
     monkeypatch.setattr(cells, "MAX_VISITS_PER_TILE", limit)
-    monkeypatch.setattr(cells, "PIVOTS_PER_CROWDED_CELL", 12)
+    monkeypatch.setattr(cells, "MAX_CHILDREN", 12)
     stored, asking = archive(spark, data_dir), live_features(spark, data_dir, MIXED)
     space = FeatureSpace.fit(stored, MIXED)
     found = neighbours.nearest_neighbours(asking, stored, space, "conn_id", 5, neighbours.EXACT)
