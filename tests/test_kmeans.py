@@ -4,16 +4,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from clusterwatch.operators import kmeans
 from clusterwatch.operators import points as points_module
 from clusterwatch.operators.detector import Detector
 from clusterwatch.operators.evaluation import adjusted_rand_index
 from clusterwatch.operators.features import FeatureSpec
 from clusterwatch.operators.mixture import least_likely
 from clusterwatch.operators.model import ClusterModel, feature_points
+from clusterwatch.operators.points import whole
 from clusterwatch.operators.sampling import coreset
 from clusterwatch.plans.traffic import MIXED, archive
 from clusterwatch.sources.small import small_frame
@@ -47,6 +50,19 @@ def test_a_seed_gives_the_same_model_on_many_tasks_as_on_one(blobs, monkeypatch)
     assert_close(ClusterModel.fit(blobs.repartition(5), PLANE, 6).centroids, on_one.centroids)
 
 
+def test_failed_tasks_and_a_lost_cache_change_nothing(blobs):
+    def failing_at_first(block):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+        return whole(block)
+
+    with feature_points(blobs, PLANE) as (space, points):
+        expected = kmeans.fit_groups(points, space.layout, 5, kmeans.QUICK, 1, whole)
+        points.frame.unpersist(blocking=True)
+        retried = kmeans.fit_groups(points, space.layout, 5, kmeans.QUICK, 1, failing_at_first)
+    assert_close(retried[0].vectors, expected[0].vectors)
+
+
 def test_fewer_points_than_clusters_each_get_an_exact_centre(spark):
     rows = small_frame(spark, [(0, 0.1, 0.7)] * 3 + [(1, 0.3, 1e9)] * 7 + [(2, 0.3, 0.7)], SCHEMA)
     model = ClusterModel.fit(rows, FeatureSpec(("x", "y")), 10)
