@@ -16,7 +16,7 @@ from clusterwatch.operators import kmeans
 from clusterwatch.operators.features import FeatureSpace, FeatureSpec
 from clusterwatch.operators.geometry import Centres, Layout, as_lists
 from clusterwatch.operators.kmeans import DEFAULT_SEED, THOROUGH, StoppingRule
-from clusterwatch.operators.points import PointSet, distinct_entries
+from clusterwatch.operators.points import PointSet, distinct_entries, row_entries
 from clusterwatch.operators.sampling import coreset
 from clusterwatch.operators.scoring import Flagged, Scorer
 from clusterwatch.sources.small import collect_at_most, small_frame
@@ -73,11 +73,20 @@ class ClusterModel:
 
     @classmethod
     def fit_on_sample(
-        cls, rows: DataFrame, spec: FeatureSpec, k: int, size: int, seed: int = DEFAULT_SEED
+        cls,
+        rows: DataFrame,
+        id_column: str,
+        spec: FeatureSpec,
+        k: int,
+        size: int,
+        seed: int = DEFAULT_SEED,
     ) -> ClusterModel:
-        """Fit the encoding and scaling on all rows, and k-means on a weighted sample of them."""
+        """Fit the encoding and scaling on all rows, and k-means on a weighted sample of them.
+
+        That takes two scans and shuffles no rows. The draw goes by the unique ``id_column``.
+        """
         space = FeatureSpace.fit(rows, spec)
-        points = PointSet.once(distinct_entries(rows, space.point(), spec.columns))
+        points = PointSet.once(row_entries(rows, space.point(), id_column))
         sample = coreset(points, space, size, seed)
         return cls.numbered(space, kmeans.fit_block(sample, space.layout, k, THOROUGH, seed))
 

@@ -38,7 +38,7 @@ PARTIAL_SCHEMA = "key INT, slot DOUBLE, values ARRAY<DOUBLE>"
 
 @dataclass(frozen=True, eq=False)
 class Block:
-    """Points in memory. Each matrix row is a point, its weight and a hash of its features."""
+    """Points in memory. Each matrix row is a point, its weight and a hash that tells it apart."""
 
     matrix: np.ndarray
 
@@ -100,9 +100,10 @@ def whole(block: Block) -> Iterable[tuple[int, Block]]:
     return [(0, block)]
 
 
-def row_entries(rows: DataFrame, point: Column) -> DataFrame:
-    """An ``entry`` per row, as a :class:`Block` holds it. It has no hash to draw samples by."""
-    return rows.select(F.concat(point, array_of(["1", "0"])).alias("entry"))
+def row_entries(rows: DataFrame, point: Column, id_column: str | None = None) -> DataFrame:
+    """An ``entry`` per row, as a :class:`Block` holds it. Drawing samples takes a unique id."""
+    row_hash = f"xxhash64({quoted(id_column)})" if id_column else "0"
+    return rows.select(F.concat(point, array_of(["1", row_hash])).alias("entry"))
 
 
 def distinct_entries(

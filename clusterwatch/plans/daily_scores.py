@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clusterwatch.operators.detector import Detector
 from clusterwatch.plans.traffic import once_per_connection, pinned_profile_detector
 from clusterwatch.sources.outputs import KeyedTable
-from clusterwatch.sources.small import MAX_DAYS, collect_at_most
+from clusterwatch.sources.small import MAX_DAYS, collect_at_most, small_frame
 from clusterwatch.sources.tables import read_table
 from clusterwatch.workspace import new_folder
 
@@ -31,41 +31,46 @@ def daily_score_upsert(
 ) -> DataFrame:
     """Merge the scores of the given days, or of all days, into ``scores`` under ``output``.
 
-    Returns the whole table. To resume after a stop, run the same days again.
+    Returns the whole table. To resume after a stop, run the job again.
     """
     output = output or new_folder(spark, "daily-scores")
-    table = score_table(f"{output}/scores")
     live = read_table(spark, data_dir, "live_connections")
-    score_days(live, pinned_profile_detector(spark, data_dir, output), table, received_dates)
-    return table.read(spark)
+    score_days(live, pinned_profile_detector(spark, data_dir, output), output, received_dates)
+    return score_table(output).read(spark)
 
 
-def score_table(path: str) -> KeyedTable:
+def score_table(output: str) -> KeyedTable:
     """One score per connection, in a partition per start date."""
-    return KeyedTable(path, SCORE_SCHEMA, ("conn_id", "started_date"), ("started_date",))
+    keys = ("conn_id", "started_date")
+    return KeyedTable(f"{output}/scores", SCORE_SCHEMA, keys, partition_by=("started_date",))
 
 
 def score_days(
-    live: DataFrame,
-    detector: Detector,
-    table: KeyedTable,
-    received_dates: Iterable[date] | None = None,
+    live: DataFrame, detector: Detector, output: str, received_dates: Iterable[date] | None = None
 ) -> None:
     """Score the rows received on each day and upsert them, one commit per day.
 
-    A late row joins the partition of its start date. Days may come in any order, and a day that
-    is already in the table changes nothing.
+    A late row joins the partition of its start date, and days may come in any order. A finished
+    day is noted with its number of deliveries and is skipped until that changes. A day that was
+    cut off is merged again, which adds only the scores that are missing.
     """
+    spark = live.sparkSession
     if received_dates is not None:
         live = live.where(_received_on(received_dates))
     live = live.withColumn("started_date", F.to_date("started_at"))
-    days = live.groupBy(F.to_date("received_at")).agg(F.min("started_date"), F.max("started_date"))
-    for day, first_start, last_start in sorted(collect_at_most(days, MAX_DAYS, "received dates")):
+    days = live.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count("*").alias("n_deliveries"), F.min("started_date"), F.max("started_date")
+    )
+    finished = KeyedTable(f"{output}/finished_days", "day DATE, n_deliveries BIGINT", ("day",))
+    pending = days.join(finished.read(spark), ["day", "n_deliveries"], "left_anti")
+
+    for day, n_deliveries, *start_dates in sorted(collect_at_most(pending, MAX_DAYS, "days")):
         scores = detector.score(live.where(_received_on([day]))).select(
             "conn_id", "started_date", "profile_id", "sq_dist", "is_anomaly"
         )
-        touched = F.col("started_date").between(first_start, last_start)
-        table.upsert(once_per_connection(scores), within=touched)
+        touched = F.col("started_date").between(*start_dates)
+        score_table(output).upsert(once_per_connection(scores), within=touched)
+        finished.append(small_frame(spark, [(day, n_deliveries)], finished.schema), n_deliveries)
         log.info("merged the connections received on %s", day)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +12,11 @@ from clusterwatch.sources.small import small_frame
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet folder, or no rows if nothing has been written to it yet."""
-    try:
+    # Asking the file system, because a failed read would put a stack trace into the log.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return small_frame(spark, [], schema)
+    return small_frame(spark, [], schema)
 
 
 def has_files(spark: SparkSession, path: str) -> bool:

@@ -191,15 +191,20 @@ def test_centres_follow_the_feed_day_by_day(spark, data_dir, traffic, feed, deli
 
 
 def test_days_can_be_scored_in_any_order_and_again(spark, data_dir, traffic, detector, tmp_path):
-    live = read_table(spark, data_dir, "live_connections")
-    table = daily_scores.score_table(f"{tmp_path}/scores")
+    live, output = read_table(spark, data_dir, "live_connections"), str(tmp_path)
+    table = daily_scores.score_table(output)
     days = traffic.live.received_at.dt.date
-    daily_scores.score_days(live, detector, table, [days.max()])
+    daily_scores.score_days(live, detector, output, [days.max()])
     assert table.read(spark).count() == (days == days.max()).sum()
 
-    # A stop in the middle of a commit leaves only some of its files.
-    next(tmp_path.glob("scores/*/*.parquet")).unlink()
-    for _ in range(2):
-        daily_scores.score_days(live, detector, table)
-        assert spark.read.parquet(table.path).count() == len(traffic.live)
+    # A stop in the middle of a commit leaves only some of its files, and the day unfinished.
+    for path in [next(tmp_path.glob("scores/*/*.parquet")), *tmp_path.glob("finished_days/part-*")]:
+        path.unlink()
+    daily_scores.score_days(live.where("src_bytes > 0"), detector, output, [days.min()])
+    daily_scores.score_days(live, detector, output)
+    assert spark.read.parquet(table.path).count() == len(traffic.live)
+
+    files = set(tmp_path.rglob("*"))
+    daily_scores.score_days(live, detector, output)
+    assert set(tmp_path.rglob("*")) == files
     assert_same_rows(table.read(spark), run_sql(daily_scores_sql.DAILY_SCORE_UPSERT, data_dir))
