@@ -2,6 +2,7 @@
 
 A pass runs a function on blocks of points inside the tasks. Each task emits one model-sized
 partial result, so a hot cluster or a flood of equal rows costs no more than any other input.
+Results are kept apart by a key, which lets several models or groups share one pass.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from clusterwatch.operators.geometry import Layout, as_lists, as_matrix
 from clusterwatch.operators.ranking import first_rows_per_group
 from clusterwatch.operators.tasks import max_partial_results, shuffle_partitions
 
-MIN_ROWS_PER_TASK = 10_000
+# With fewer rows than this, starting a task takes longer than its work.
+MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
 POINTS_PER_BLOCK = 4096
 
