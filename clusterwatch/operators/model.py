@@ -25,17 +25,24 @@ from clusterwatch.sources.small import collect_at_most, small_frame
 MAX_COORDINATES = 20_000_000
 
 
-def cached_points(rows: DataFrame, space: FeatureSpace) -> AbstractContextManager[PointSet]:
+def cached_points(
+    rows: DataFrame, space: FeatureSpace, n_models: int = 1
+) -> AbstractContextManager[PointSet]:
     """The distinct points of the rows that ``space`` was fitted on, weighted by their copies."""
     entries = distinct_entries(rows, space.point(), space.spec.columns)
-    return PointSet.cached(entries, space.n_rows, shuffled=True)
+    return PointSet.cached(entries, space.n_rows, n_models, shuffled=True)
 
 
 @contextmanager
-def feature_points(rows: DataFrame, spec: FeatureSpec) -> Iterator[tuple[FeatureSpace, PointSet]]:
-    """Fit the feature space on usable rows and keep their points cached until the context ends."""
+def feature_points(
+    rows: DataFrame, spec: FeatureSpec, n_models: int = 1
+) -> Iterator[tuple[FeatureSpace, PointSet]]:
+    """Fit the feature space on usable rows and keep their points cached until the context ends.
+
+    The more models will share a pass, the more tasks a small table is spread over.
+    """
     space = FeatureSpace.fit(rows, spec)
-    with cached_points(rows, space) as points:
+    with cached_points(rows, space, n_models) as points:
         yield space, points
 
 

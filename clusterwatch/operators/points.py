@@ -25,7 +25,7 @@ from clusterwatch.operators.geometry import Layout, as_lists, as_matrix
 from clusterwatch.operators.ranking import first_rows_per_group
 from clusterwatch.operators.tasks import max_partial_results, shuffle_partitions
 
-# With fewer rows than this, starting a task takes longer than its work.
+# With fewer rows than this, starting a task takes longer than its work on one model.
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 2_000_000
 POINTS_PER_BLOCK = 4096
@@ -133,7 +133,9 @@ class PointSet:
 
     @classmethod
     @contextmanager
-    def cached(cls, entries: DataFrame, n_rows: int, *, shuffled: bool) -> Iterator[PointSet]:
+    def cached(
+        cls, entries: DataFrame, n_rows: int, n_models: int = 1, *, shuffled: bool
+    ) -> Iterator[PointSet]:
         """Cache up to ``n_rows`` entries for many passes, until the context ends.
 
         Entries are packed into compressed blocks once, so a pass has no rows to convert.
@@ -142,7 +144,7 @@ class PointSet:
         """
         spark = entries.sparkSession
         n_tasks = max(
-            min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK + 1),
+            min(spark.sparkContext.defaultParallelism, n_rows * n_models // MIN_ROWS_PER_TASK + 1),
             math.ceil(n_rows / MAX_ROWS_PER_TASK),
         )
         if shuffled and n_tasks <= shuffle_partitions(spark):
