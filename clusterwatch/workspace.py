@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Quick compression, and pages that stay small even when single values run to megabytes.
+TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -39,3 +49,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them from the shared folder from here on."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder and read them from there from here on.
+
+    Unlike a checkpoint, the table is read by column and Spark knows its size. Nothing can need
+    the shuffle files behind it again, so Spark is told to release them at once.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    with setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
+        rows.write.options(**TABLE_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
