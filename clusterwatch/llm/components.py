@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clusterwatch.llm.corpus import per_key
+from clusterwatch.llm.corpus import lookup_side, per_key
 from clusterwatch.workspace import stored
 
 
@@ -68,8 +68,8 @@ def components_in_groups(
     connects any large family of similar nodes at linear cost. Only the nodes that then lie outside
     the group's heaviest component meet all the others, so no link is missed.
     """
-    totals = per_key(members, "group", F.count("*").alias("n"), F.sum("weight").alias("total"))
-    shared = stored(members.join(totals.where("n > 1").drop("n"), "group"), "groups")
+    totals = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
+    shared = stored(members.join(lookup_side(totals.where("n > 1").drop("n")), "group"), "groups")
     is_heavy = F.col("total") > first_tile_weight
 
     n_tiles = F.when(is_heavy, F.ceil(2 * F.col("total") / first_tile_weight)).otherwise(1)

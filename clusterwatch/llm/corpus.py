@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clusterwatch.functions.columns import quoted
 from clusterwatch.workspace import stored
 
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_NUMBERS = 2_000_000
 
 
 def documents(docs: DataFrame) -> DataFrame:
@@ -49,13 +49,20 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A short list of ids goes to the texts. For a long one, both sides are shuffled."""
-    ids = stored(ids.select("doc_id").distinct(), "ids")
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = lookup_side(ids.select("doc_id").distinct())
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
+def lookup_side(numbers: DataFrame) -> DataFrame:
+    """A table of numbers to join to a larger one: broadcast if its count allows, else shuffled.
+
+    Because it is stored, adaptive execution can split the hot keys of such a shuffle.
+    """
+    numbers = stored(numbers, "lookup")
+    is_small = numbers.count() * len(numbers.columns) <= MAX_BROADCAST_NUMBERS
+    return F.broadcast(numbers) if is_small else numbers
+
+
 def edited(docs: DataFrame, edits: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """All of ``docs`` with ``results``, which may draw on the document's row in ``edits``.
 
