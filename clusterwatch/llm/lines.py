@@ -2,8 +2,8 @@
 
 1. A line is normalised to its runs of letters, in lower case. So lines that differ only in case,
    numbers, punctuation or spacing are equal, and one of them stands for all.
-2. Each distinct line gets a SimHash, and lines meet where they share a pigeonhole key
-   (``simhash``). Crowded keys are cut into tiles without losing a link (``components``).
+2. Each distinct line gets a SimHash, and lines meet where they share a pigeonhole block
+   (``simhash``). Crowded blocks are cut into tiles without losing a link (``components``).
 3. Lines whose fingerprints are close are fetched and linked if their edit distance is small.
 4. Of each connected group only the first occurrence stays.
 
@@ -15,18 +15,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clusterwatch.llm import simhash
 from clusterwatch.llm.components import components_in_groups
-from clusterwatch.llm.corpus import documents, edited, with_ids
-from clusterwatch.llm.simhash import pigeonhole_keys, pigeonhole_masks, simhashes
+from clusterwatch.llm.corpus import documents, edited, lookup_side, with_ids
 from clusterwatch.workspace import stored
 
-FIRST_TILE_LINES, SECOND_TILE_LINES = 8, 128
+FIRST_TILE_LINES, SECOND_TILE_LINES = 4, 64
 # The quick test of two lines allows so many edits in each piece of so many characters.
 QUICK_EDITS, QUICK_PIECE = 24, 2000
+# What tells a normalised line from all others.
+IDENTITY = ["digest", *simhash.HALVES]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, max_bits: int = 3
+    docs: DataFrame, min_similarity: float = 0.8, max_bits: int = 24
 ) -> DataFrame:
     """All documents, without their ``repeated_lines``, whose number is ``removed_lines``.
 
@@ -48,28 +50,26 @@ def remove_repeated_lines(
 def repeated_lines(texts: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
     """The ``doc_id`` and ``line`` number, from 0, of all lines but the first of each group.
 
-    Two normalised lines are linked if their fingerprints differ in at most ``max_bits`` and their
-    edit distance is at most ``1 - min_similarity`` times the longer one's length. The first line
-    is the one with the smallest ``doc_id``, which must be unique, and then number. Lines end at a
-    line feed, and those without a letter are never repeats.
+    Two normalised lines are linked if their fingerprints share a block and differ in at most
+    ``max_bits``, and their edit distance is at most ``1 - min_similarity`` times the longer
+    one's length. The first line is the one with the smallest ``doc_id``, which must be unique, and
+    then number. Lines end at a line feed, and those without a letter are never repeats.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = lines.select("doc_id", "line", _words("content").alias("words"))
     lines = lines.withColumn("digest", F.xxhash64("words"))
-    prints = stored(simhashes(lines, ["doc_id", "line", "digest"], "words"), "line-prints")
+    prints = stored(simhash.simhashes(lines, ["doc_id", "line", "digest"], "words"), "line-prints")
 
     place = F.struct("doc_id", "line")
-    distinct = prints.groupBy("digest", "simhash").agg(F.min(place), F.count("*"))
-    distinct = stored(distinct.toDF("digest", "simhash", "node", "n"), "distinct-lines")
-    copies = prints.join(distinct.where("n > 1"), ["digest", "simhash"])
+    distinct = prints.groupBy(IDENTITY).agg(F.min(place).alias("node"), F.count("*").alias("n"))
+    distinct = stored(distinct, "distinct-lines")
+    copies = prints.join(lookup_side(distinct.where("n > 1")), IDENTITY)
 
     def find_links(tiled: DataFrame) -> DataFrame:
         return _similar_pairs(_close_pairs(tiled, max_bits), texts, min_similarity)
 
-    keys = pigeonhole_keys("simhash", pigeonhole_masks(max_bits, distinct.count()))
-    members = distinct.select(
-        F.explode(keys).alias("group"), "node", "simhash", F.lit(1).alias("weight")
-    )
+    block = F.explode(simhash.blocks()).alias("group")
+    members = distinct.select(block, "node", *simhash.HALVES, F.lit(1).alias("weight"))
     variants = components_in_groups(members, find_links, FIRST_TILE_LINES, SECOND_TILE_LINES)
     later_copies = copies.where(place != F.col("node")).select("doc_id", "line")
     return later_copies.union(variants.select("node.*"))
@@ -85,7 +85,7 @@ def _close_pairs(tiled: DataFrame, max_bits: int) -> DataFrame:
     return (
         one.join(other, ["group", "tile"])
         .where("one.component > other.component")
-        .where(F.expr("bit_count(one.simhash ^ other.simhash)") <= max_bits)
+        .where(simhash.distance("one", "other") <= max_bits)
         .select("one.node", F.col("other.node").alias("other"))
         .distinct()
         .transform(stored, "close-lines")

@@ -1,60 +1,77 @@
-"""64-bit SimHash fingerprints and their pigeonhole keys, in built-in SQL functions.
+"""SimHash fingerprints of 126 bits and their pigeonhole blocks, in built-in SQL functions.
 
-See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007.
+A fingerprint is cut into four blocks, so two that differ in up to three bits always agree on one,
+and two that differ in a few more often do. A block is wide enough that unrelated texts seldom
+share it. See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 64
-# One long holds the vote counts of two bits, which halves the sums that each word is added to.
-LANE = 32
-BOTH_LANES = 1 << LANE | 1
+HALVES = ("low", "high")
+HALF_BITS = 63
+# One long counts the votes for seven bits side by side, which saves six additions in seven.
+LANE_BITS = 9
+LANES = sum(1 << bit for bit in range(0, HALF_BITS, LANE_BITS))
+# So many votes leave a lane's top bit free.
+BATCH_WORDS = 255
 
 
 def simhashes(rows: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
-    """The ``keys``, which must be unique, and ``simhash`` of each row with at least one word.
+    """The ``keys``, which must be unique, and fingerprint ``HALVES`` of each row with words.
 
-    A bit is set if it is set in the hashes of most distinct words; a tie goes by the word with the
-    smallest hash. If every occurrence voted, all long texts would look like their commonest words.
+    A bit is set if it is set in the hashes of more than half of the distinct words. If every
+    occurrence had a vote, all long texts would look like their commonest words.
     """
-    hashed = rows.select(*keys, F.explode(F.array_distinct(words)).alias("word"))
-    hashed = hashed.select(*keys, F.xxhash64("word").alias("hash"))
-    votes = [F.expr(f"sum(hash >> {bit} & {BOTH_LANES}L) AS votes_{bit}") for bit in range(LANE)]
-    counted = hashed.groupBy(*keys).agg(F.count("*").alias("n"), F.min("hash").alias("tie"), *votes)
-
-    # With this added to both counts, a count reaches bit 30 just when it is a majority.
-    lead = f"((1 << 30) - 1 - (n >> 1)) * {BOTH_LANES}L"
-    halves = (
-        f"((votes_{bit} + lead + (tie >> {bit} & casting) >> 30 & {BOTH_LANES}L) << {bit})"
-        for bit in range(LANE)
+    listed = rows.select(*keys, F.posexplode(F.array_distinct(words)).alias("place", "word"))
+    hashed = listed.withColumns({half: F.xxhash64(F.lit(half), "word") for half in HALVES})
+    batches = hashed.groupBy(*keys, F.expr(f"place div {BATCH_WORDS}")).agg(
+        F.expr("max(place) + 1 AS n"), *map(_votes, HALVES)
     )
-    return counted.selectExpr(
-        "*", f"{lead} AS lead", f"(1 - n % 2) * {BOTH_LANES}L AS casting"
-    ).selectExpr(*keys, f"{' | '.join(halves)} AS simhash")
 
+    short = batches.where(F.col("n") < BATCH_WORDS)
+    long = batches.where(F.col("n") >= BATCH_WORDS).groupBy(*keys)
+    long = long.agg(F.max("n").alias("n"), *(F.collect_list(half).alias(half) for half in HALVES))
+    long = long.select(*keys, *map(_majority_over_batches, HALVES))
+    return short.select(*keys, *map(_majority, HALVES)).union(long)
 
-def pigeonhole_masks(max_distance: int, n_fingerprints: int) -> list[int]:
-    """Bit masks such that two fingerprints within ``max_distance`` bits agree under one of them.
 
-    The bits are dealt into blocks, of which the differences can touch at most ``max_distance``.
-    A mask is a choice of the other blocks. More blocks give more and wider masks, and they are made
-    wide enough that about one unrelated fingerprint shares a key. That changes the work only.
-    """
-    needed = min(n_fingerprints.bit_length(), 40)
-    n_blocks = max_distance + 1
-    while BITS * (n_blocks - max_distance) // n_blocks < needed:
-        n_blocks += 1
-    blocks = [sum(1 << bit for bit in range(first, BITS, n_blocks)) for first in range(n_blocks)]
-    return [sum(intact) for intact in combinations(blocks, n_blocks - max_distance)]
-
-
-def pigeonhole_keys(simhash: str, masks: Sequence[int]) -> Column:
-    """An array with a fingerprint's key under each mask."""
-    signed = (mask - (mask >> BITS - 1 << BITS) for mask in masks)
-    return F.array(*(F.xxhash64(F.lit(mask), F.col(simhash).bitwiseAND(mask)) for mask in signed))
+def _votes(half: str) -> Column:
+    sums = (F.expr(f"sum({half} >> {shift} & {LANES}L)") for shift in range(LANE_BITS))
+    return F.array(*sums).alias(half)
+
+
+def _majority(half: str) -> Column:
+    """With a head start, a lane's count reaches its top bit just when it is a majority."""
+    head_start = f"({BATCH_WORDS} - (n >> 1)) * {LANES}L"
+    bits = (
+        f"(({half}[{shift}] + {head_start} >> {LANE_BITS - 1} & {LANES}L) << {shift})"
+        for shift in range(LANE_BITS)
+    )
+    return F.expr(" | ".join(bits)).alias(half)
+
+
+def _majority_over_batches(half: str) -> Column:
+    lane = f"batch[bit % {LANE_BITS}] >> (bit - bit % {LANE_BITS}) & {BATCH_WORDS}"
+    votes = f"aggregate({half}, 0L, (total, batch) -> total + ({lane}))"
+    with_bit = f"(bits, bit) -> bits | bigint(2 * {votes} > n) << bit"
+    return F.expr(f"aggregate(sequence(0, {HALF_BITS - 1}), 0L, {with_bit})").alias(half)
+
+
+def blocks() -> Column:
+    """An array of the blocks of a row's fingerprint, each tagged with its number."""
+    parts = [
+        part
+        for half in HALVES
+        for part in (F.col(half).bitwiseAND(2**32 - 1), F.shiftright(half, 32))
+    ]
+    return F.array(*(part * len(parts) + number for number, part in enumerate(parts)))
+
+
+def distance(one: str, other: str) -> Column:
+    """The number of bits in which the fingerprints on two named sides of a join differ."""
+    return sum(F.expr(f"bit_count({one}.{half} ^ {other}.{half})") for half in HALVES)

@@ -6,20 +6,27 @@ from itertools import combinations
 import duckdb
 import regex
 import xxhash
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clusterwatch.llm.lines import remove_repeated_lines
-from clusterwatch.llm.simhash import pigeonhole_masks, simhashes
+from clusterwatch.llm.simhash import blocks, simhashes
+from clusterwatch.sources.small import small_frame
 from tests.llm import corpora
 
 
 def simhash(words):
-    hashes = sorted({xxhash.xxh64_intdigest(word.encode(), 42) for word in words})
-    if len(hashes) % 2 == 0:
-        hashes.append(min(hashes, key=lambda unsigned: unsigned ^ 1 << 63))
-    votes = (sum(one >> bit & 1 for one in hashes) for bit in range(64))
-    return sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes))
+    def half(name):
+        seed = xxhash.xxh64_intdigest(name, 42)
+        hashes = [xxhash.xxh64_intdigest(word.encode(), seed) for word in set(words)]
+        votes = (sum(one >> bit & 1 for one in hashes) for bit in range(63))
+        return sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes))
+
+    return half(b"low"), half(b"high")
+
+
+def is_close(one, other):
+    differences = [block for a, b in zip(one, other) for block in divmod(a ^ b, 2**32)]
+    return 0 in differences and sum(map(int.bit_count, differences)) <= 24
 
 
 def is_similar(one, other):
@@ -41,7 +48,7 @@ def first_of_each_group(texts):
     links = [
         (firsts[a], firsts[b])
         for a, b in combinations(firsts, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= 3 and is_similar(a, b)
+        if is_close(prints[a], prints[b]) and is_similar(a, b)
     ]
     stays = {*corpora.smallest_reachable(firsts.values(), links).values()}
     stays |= {place for place, line in lines.items() if not line}
@@ -52,18 +59,17 @@ def first_of_each_group(texts):
 
 
 def test_fingerprints_are_bitwise_majorities(spark):
-    rng = random.Random(1)
-    lists = [corpora.words(rng, n) * 2 for n in (1, 2, 3, 4, 50, 70_000)]
+    lists = [[*map(str, range(n))] * 2 for n in (1, 2, 3, 4, 50, 254, 255, 256, 510, 70_000)]
     rows = corpora.frame(spark, enumerate([*lists, []]), "id long, words array<string>")
     found = sorted(simhashes(rows, ["id"], "words").collect())
-    assert [row.simhash % 2**64 for row in found] == [simhash(words) for words in lists]
+    assert [row[1:] for row in found] == [simhash(words) for words in lists]
 
 
-@given(st.sets(st.integers(0, 63), max_size=3), st.sampled_from([0, 10**6, 10**9, 10**12]))
-def test_close_fingerprints_share_a_key_at_any_size(flipped, n):
-    masks = pigeonhole_masks(3, n)
-    assert any(not any(mask >> bit & 1 for bit in flipped) for mask in masks)
-    assert all(2 ** (mask.bit_count() + 2) > n for mask in masks)
+def test_each_bit_lies_in_one_of_four_blocks(spark):
+    prints = [divmod(bits, 2**63) for bits in (0, *(1 << bit for bit in range(126)))]
+    rows = small_frame(spark, prints, "high long, low long").select(blocks())
+    [zero], *flipped = rows.collect()
+    assert len(set(zero)) == 4 and all(len({*own} & {*zero}) == 3 for [own] in flipped)
 
 
 def test_one_line_stays_of_each_connected_group(spark):
