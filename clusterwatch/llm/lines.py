@@ -21,8 +21,7 @@ from clusterwatch.llm.corpus import documents, edited, lookup_side, with_ids
 from clusterwatch.workspace import stored
 
 FIRST_TILE_LINES, SECOND_TILE_LINES = 4, 64
-# The quick test of two lines allows so many edits in each piece of so many characters.
-QUICK_EDITS, QUICK_PIECE = 24, 2000
+PIECE_WORDS = 2000
 # What tells a normalised line from all others.
 IDENTITY = ["digest", *simhash.HALVES]
 
@@ -51,8 +50,8 @@ def repeated_lines(texts: DataFrame, min_similarity: float, max_bits: int) -> Da
     """The ``doc_id`` and ``line`` number, from 0, of all lines but the first of each group.
 
     Two normalised lines are linked if their fingerprints share a block and differ in at most
-    ``max_bits``, and their edit distance is at most ``1 - min_similarity`` times the longer
-    one's length. The first line is the one with the smallest ``doc_id``, which must be unique, and
+    ``max_bits``, and their edit distance in words is at most ``1 - min_similarity`` times the longer
+    one's words. The first line is the one with the smallest ``doc_id``, which must be unique, and
     then number. Lines end at a line feed, and those without a letter are never repeats.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
@@ -79,6 +78,13 @@ def _words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
+def _one_letter_each(words: Column) -> Column:
+    """Words as a string that ``levenshtein`` can take, each hashed to one of a million letters."""
+    points = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(1 << 20)) + (1 << 16))
+    digits = F.transform(points, lambda point: F.lpad(F.hex(point), 8, "0"))
+    return F.decode(F.unhex(F.concat_ws("", digits)), "UTF-32")
+
+
 def _close_pairs(tiled: DataFrame, max_bits: int) -> DataFrame:
     """The ``node`` and ``other`` of lines in one tile that are close and not yet connected."""
     one, other = tiled.alias("one"), tiled.alias("other")
@@ -100,7 +106,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) ->
         .join(wanted, "doc_id")
         .select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
         .select("doc_id", "lines", F.explode("wanted").alias("line"))
-        .select(F.struct("doc_id", "line"), F.concat_ws(" ", _words(F.get("lines", "line"))))
+        .select(F.struct("doc_id", "line"), _one_letter_each(_words(F.get("lines", "line"))))
         .toDF("node", "content")
         .transform(stored, "compared-lines")
     )
@@ -117,17 +123,12 @@ def _within_edits(one: str, other: str, min_similarity: float) -> Column:
     """
     longer = f"greatest(length({one}), length({other}))"
     allowed = f"int({longer} - ceil({min_similarity}BD * {longer}))"
-
-    def by_pieces(edits: int) -> str:
-        pieces = ", ".join(f"substr({side}, at, {QUICK_PIECE})" for side in (one, other))
-        distance = f"pmod(levenshtein({pieces}, {edits}), {QUICK_PIECE} + 1)"
-        return f"aggregate(sequence(1, {longer}, {QUICK_PIECE}), 0, (d, at) -> d + {distance})"
-
+    pieces = ", ".join(f"substr({side}, at, {PIECE_WORDS})" for side in (one, other))
+    starts = f"sequence(1, {longer}, {PIECE_WORDS})"
+    by_pieces = f"aggregate({starts}, 0, (total, at) -> total + levenshtein({pieces}))"
     return F.expr(
         f"""CASE
-            WHEN abs(length({one}) - length({other})) > {allowed} THEN false
-            WHEN {by_pieces(QUICK_EDITS)} <= {allowed} THEN true
-            WHEN {longer} > {QUICK_PIECE} AND {by_pieces(QUICK_PIECE // 4)} <= {allowed} THEN true
+            WHEN {longer} > {PIECE_WORDS} AND {by_pieces} <= {allowed} THEN true
             ELSE levenshtein({one}, {other}, {allowed}) >= 0
         END"""
     )

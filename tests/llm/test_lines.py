@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-import duckdb
+import numpy as np
 import regex
 import xxhash
 from pyspark.sql import functions as F
@@ -30,11 +30,12 @@ def is_close(one, other):
 
 
 def is_similar(one, other):
-    # DuckDB counts bytes, so every character is given one.
-    letters = {ord(letter): 1 + i for i, letter in enumerate({*one, *other})}
-    pair = [one.translate(letters), other.translate(letters)]
-    [(distance,)] = duckdb.execute("SELECT levenshtein(?, ?)", pair).fetchall()
-    return 5 * distance <= max(len(one), len(other))
+    one, other = one.split(), np.array(other.split())
+    steps = distances = np.arange(len(other) + 1)
+    for word in one:
+        replaced = np.minimum(distances[:-1] + (other != word), distances[1:] + 1)
+        distances = np.minimum.accumulate(np.append(distances[0] + 1, replaced) - steps) + steps
+    return 5 * distances[-1] <= max(len(one), len(other))
 
 
 def first_of_each_group(texts):
@@ -74,7 +75,7 @@ def test_each_bit_lies_in_one_of_four_blocks(spark):
 
 def test_one_line_stays_of_each_connected_group(spark):
     rng = random.Random(2)
-    hot, long = corpora.prose(rng, 60), corpora.prose(rng, 700)
+    hot, long = corpora.prose(rng, 60), corpora.prose(rng, 2100)
     lines = [corpora.with_replacements(rng, hot, 1) for _ in range(150)] + [hot] * 100
     lines += [corpora.with_replacements(rng, long, n) for n in (0, 1, 1, 12, 12)]
     lines += [f"{long[:500]} {long}", *(corpora.prose(rng, 8) for _ in range(100))]
