@@ -53,14 +53,16 @@ def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
-def lookup_side(numbers: DataFrame) -> DataFrame:
+def lookup_side(numbers: DataFrame, per_row: Column | None = None) -> DataFrame:
     """A table of numbers to join to a larger one: broadcast if its count allows, else shuffled.
 
-    Because it is stored, adaptive execution can split the hot keys of such a shuffle.
+    A row holds ``per_row`` numbers, by default one in each column. Because the table is stored,
+    adaptive execution can split the hot keys of a shuffle.
     """
     numbers = stored(numbers, "lookup")
-    is_small = numbers.count() * len(numbers.columns) <= MAX_BROADCAST_NUMBERS
-    return F.broadcast(numbers) if is_small else numbers
+    per_row = F.lit(len(numbers.columns)) if per_row is None else per_row
+    [count] = numbers.agg(F.sum(per_row)).first()
+    return F.broadcast(numbers) if (count or 0) <= MAX_BROADCAST_NUMBERS else numbers
 
 
 def edited(docs: DataFrame, edits: DataFrame, results: Mapping[str, Column]) -> DataFrame:

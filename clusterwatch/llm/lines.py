@@ -38,7 +38,7 @@ def remove_repeated_lines(
     docs = documents(docs)
     repeats = repeated_lines(docs.select("doc_id", "text"), min_similarity, max_bits)
     numbers = F.sort_array(F.collect_list("line")).alias("lines")
-    edits = stored(repeats.groupBy("doc_id").agg(numbers), "repeated-lines")
+    edits = lookup_side(repeats.groupBy("doc_id").agg(numbers), 1 + F.size("lines"))
     results = {
         "text": F.coalesce(_without_lines(docs["text"], edits["lines"]), docs["text"]),
         "removed_lines": F.coalesce(F.array_size(edits["lines"]), F.lit(0)),
