@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterwatch.llm import arrays
-from clusterwatch.llm.corpus import whole_text
+from clusterwatch.llm.corpus import shared, whole_text
 from clusterwatch.llm.vocabulary import Vocabulary
 
 # Scanning for the minimum is quadratic in a word's length, so longer words get a heap.
@@ -35,10 +35,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     UTF-8 count as U+FFFD. Rows are independent, so null and repeated ids pass through. Other
     columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    get_vocabulary = shared(docs.sparkSession, vocabulary)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(get_vocabulary())
         for batch in arrays.text_batches(batches):
             ids = arrays.as_lists(*encoder.encode(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
@@ -53,13 +53,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list counts as empty, and null or unknown ids spell nothing. Where the ids end or begin
     in the middle of a character, the text has U+FFFD. Rows are treated as by ``encode``.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces)
+    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.pieces)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = pc.list_value_length(batch["ids"]).to_numpy()
             for rows in arrays.slices(batch, lengths, DECODE_BATCH_IDS):
-                yield rows.append_column("text", _spelled(rows["ids"], shared.value))
+                yield rows.append_column("text", _spelled(rows["ids"], pieces.value))
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
     rows = encoded.select(F.col("doc_id").cast("long"), ids)

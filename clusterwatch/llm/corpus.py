@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterwatch.functions.columns import quoted
@@ -12,6 +13,8 @@ from clusterwatch.workspace import stored
 
 MAX_BROADCAST_NUMBERS = 2_000_000
 
+Model = TypeVar("Model")
+
 
 def documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, with all columns.
@@ -65,6 +68,15 @@ def lookup_side(numbers: DataFrame, per_row: Column | None = None) -> DataFrame:
     return F.broadcast(numbers) if (count or 0) <= MAX_BROADCAST_NUMBERS else numbers
 
 
+def shared(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a dataclass of bounded size. Tasks get it by calling the result.
+
+    Only the fields go into the broadcast, so that executors need no copy of this package.
+    """
+    kind, fields = type(model), spark.sparkContext.broadcast(vars(model))
+    return lambda: kind(**fields.value)
+
+
 def edited(docs: DataFrame, edits: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """All of ``docs`` with ``results``, which may draw on the document's row in ``edits``.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clusterwatch.llm import arrays
 from clusterwatch.llm.bpe import Encoder
-from clusterwatch.llm.corpus import texts_of
+from clusterwatch.llm.corpus import shared, texts_of
 from clusterwatch.llm.vocabulary import Vocabulary
 
 POOL_BYTES = 8 << 20
@@ -76,11 +76,11 @@ def pack_documents(
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + DOCUMENT_BYTES)).first()[0]
     n_pools = math.ceil((n_bytes or 1) / pool_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    get_vocabulary = shared(docs.sparkSession, vocabulary)
     narrow_id = np.min_scalar_type(max(len(vocabulary.pieces), end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(get_vocabulary())
         for batch in arrays.text_batches(batches):
             ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids.astype(narrow_id), offsets[1:], end_id)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterwatch.llm import arrays
-from clusterwatch.llm.corpus import texts_of
+from clusterwatch.llm.corpus import shared, texts_of
 from clusterwatch.llm.token_blocks import BLOCK_BYTES, Block, TokenBlocks
 from clusterwatch.workspace import stored
 
@@ -117,8 +117,8 @@ class SuffixTreeModel:
         blocks = TokenBlocks.of(texts, block_bytes)
         tree = _grow(blocks, max_length, min_share)
 
-        shared = docs.sparkSession.sparkContext.broadcast(tree)
-        totals = blocks.exchange(lambda block: shared.value.events(block, shared.value.walk(block)))
+        get_tree = shared(docs.sparkSession, tree)
+        totals = blocks.exchange(lambda block: get_tree().events(block, get_tree().walk(block)))
         trial = cls(tree, blocks, totals)
 
         by_node, by_parent = np.hsplit(trial._summed_gains(), 2)
@@ -151,13 +151,13 @@ class SuffixTreeModel:
 
     def _per_block(self, function, schema: str) -> DataFrame:
         """Apply ``function`` to the tree, a block, its steps and each step's corpus counts."""
-        shared = self.totals.sparkSession.sparkContext.broadcast(self.tree)
+        get_tree = shared(self.totals.sparkSession, self.tree)
 
         def apply(block: Block, totals_of) -> pa.Table:
-            steps = shared.value.walk(block)
-            totals = totals_of(shared.value.events(block, steps)[0])
+            steps = get_tree().walk(block)
+            totals = totals_of(get_tree().events(block, steps)[0])
             counts = np.split(totals, np.cumsum([len(step.at) for step in steps[:-1]], dtype=int))
-            return function(shared.value, block, steps, counts)
+            return function(get_tree(), block, steps, counts)
 
         return self.blocks.with_totals(self.totals, apply, schema)
 
@@ -181,13 +181,13 @@ def _grow(blocks: TokenBlocks, max_length: int, min_share: float) -> Tree:
 
 
 def _count_contexts(blocks: TokenBlocks, tree: Tree, length: int) -> DataFrame:
-    shared = blocks.table.sparkSession.sparkContext.broadcast(tree)
+    get_tree = shared(blocks.table.sparkSession, tree)
 
     def count(block: Block) -> Iterator[pa.RecordBatch]:
-        steps = shared.value.walk(block)
+        steps = get_tree().walk(block)
         if len(steps) == length:
             counted = block.trains[steps[-1].at]
-            _, keys = shared.value.longer_contexts(block, Step(*(a[counted] for a in steps[-1])))
+            _, keys = get_tree().longer_contexts(block, Step(*(a[counted] for a in steps[-1])))
             yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])
 
     return blocks.map(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
