@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def text_batches(
@@ -22,6 +22,14 @@ def text_batches(
     """The same rows, in batches of about ``limit`` bytes of ``text``. No text is cut."""
     for batch in batches:
         yield from slices(batch, pc.binary_length(batch["text"]).to_numpy(), limit)
+        del batch
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, or an idle Python worker keeps it from its executor."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
