@@ -59,14 +59,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         rows = zip(texts.to_pylist(), runs.to_pylist())
         return pa.array([own and _cut_out(text, own, min_words) for text, own in rows], cut_type)
 
-    cut = cut_out(F.when(edits["runs"].isNotNull(), docs["text"].cast("binary")), edits["runs"])
-    passages = F.coalesce(cut["passages"], F.array())
-    results = {
-        "text": F.coalesce(cut["text"].cast("string"), docs["text"]),
-        "removed_words": F.aggregate(passages["n_words"], F.lit(0), lambda total, n: total + n),
-        "removed_passages": passages,
-    }
-    return edited(docs, edits, results)
+    # The flag keeps the optimizer from copying the call into filters on its result.
+    affected = F.when(edits["runs"].isNotNull(), docs["text"].cast("binary"))
+    cut = cut_out.asNondeterministic()(affected, edits["runs"])
+    passages = F.coalesce("removed_passages.passages", F.array())
+    return edited(docs, edits, {"removed_passages": cut}).withColumns(
+        {
+            "text": F.coalesce(F.col("removed_passages.text").cast("string"), "text"),
+            "removed_words": F.aggregate(passages["n_words"], F.lit(0), lambda sum_, n: sum_ + n),
+            "removed_passages": passages,
+        }
+    )
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
