@@ -18,12 +18,12 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterwatch.llm.corpus import texts_of, whole_text
 from clusterwatch.llm.dictionaries import Dictionaries, folded
-from clusterwatch.operators.ranking import first_rows_per_group
+from clusterwatch.sources.small import small_frame
 from clusterwatch.workspace import stored
 
 MAX_EXAMPLES = 20_000
@@ -57,7 +57,8 @@ class ToxicityModel:
         known = stored(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
         n_labels, n_toxic = known.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
 
-        examples = _sample(texts_of(docs), known, max_examples, max_example_bytes)
+        class_size = F.when(F.col("toxic") == 1, n_toxic).otherwise(n_labels - n_toxic)
+        examples = _sample(texts_of(docs), known, class_size, max_examples, max_example_bytes)
         texts = [folded(text) for text in examples["text"].to_pylist()]
         is_toxic = examples["toxic"].to_numpy() == 1
 
@@ -102,21 +103,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(whole_text()) < threshold)
 
 
-def _sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def _sample(
+    texts: DataFrame, labels: DataFrame, class_size: Column, max_rows: int, max_bytes: int
+) -> pa.Table:
     """The ``text`` and ``toxic`` of the examples. Ids are drawn first, so no other text moves."""
-    drawn = first_rows_per_group(labels, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], max_rows)
-    n_bytes = F.octet_length("text").alias("n_bytes")
-    sizes = (
-        texts.join(F.broadcast(drawn), "doc_id")
-        .groupBy("toxic", F.xxhash64("text"), n_bytes)
-        .agg(F.min("position").alias("position"), F.min_by("doc_id", "position").alias("doc_id"))
-        .where(F.col("n_bytes") <= max_bytes)
-    )
-    so_far = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy("position"))
-    taken = sizes.select("doc_id", "toxic", so_far.alias("so_far")).where(f"so_far <= {max_bytes}")
-    examples = texts.join(F.broadcast(stored(taken, "examples")), "doc_id")
-    table = examples.select("toxic", "doc_id", F.col("text").cast("binary")).toArrow()
-    return table.sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
+    # A random number below the size of its class stands in for a label's place in a shuffle.
+    placed = labels.withColumn("place", F.pmod(F.xxhash64("doc_id"), class_size))
+    drawn = placed.where(F.col("place") < max_rows).orderBy("place", "doc_id").limit(2 * max_rows)
+    measures = {"digest": F.xxhash64("text"), "n_bytes": F.octet_length("text").cast("long")}
+    measured = texts.join(F.broadcast(drawn), "doc_id").withColumns(measures).drop("text")
+
+    sizes = measured.where(F.col("n_bytes") <= max_bytes).toArrow().to_pandas()
+    sizes = sizes.sort_values(["place", "doc_id"]).drop_duplicates(["toxic", "digest"])
+    by_class = sizes.groupby("toxic")
+    taken = sizes[(by_class.n_bytes.cumsum() <= max_bytes) & (by_class.cumcount() < max_rows)]
+
+    ids = small_frame(texts.sparkSession, zip(taken.doc_id, taken.toxic), "doc_id long, toxic int")
+    examples = texts.join(F.broadcast(ids), "doc_id").withColumn("text", F.expr("binary(text)"))
+    return examples.toArrow().sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
 
 
 def _features(dictionaries: Dictionaries, texts: Sequence[bytes]) -> np.ndarray:
