@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterwatch.sources.small import small_frame
+from clusterwatch.sources.small import MAX_DAYS, collect_at_most, small_frame
+from clusterwatch.workspace import stored
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet folder, or no rows if nothing has been written to it yet."""
     # Asking the file system, because a failed read would put a stack trace into the log.
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder):
+    if _exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return small_frame(spark, [], schema)
 
@@ -24,6 +26,30 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return bool(read_if_present(spark, path, "anything STRING").inputFiles())
 
 
+def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """The folder at ``path``, which gets ``rows`` unless an earlier run has finished it."""
+    spark = rows.sparkSession
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        if has_files(spark, path):
+            raise FileExistsError(f"{path} holds files, but not those of a finished write")
+        # Under an attempt id of its own, a commit ignores the tasks of a write that was cut off.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30)}
+        rows.write.save(path, file_format, "append", **attempt)
+    return spark.read.load(path, file_format, rows.schema)
+
+
+def stored_by_date(rows: DataFrame, column: str) -> tuple[DataFrame, list[date]]:
+    """The rows, computed once and stored so that a date reads only its own; and those dates."""
+    rows = stored(rows, f"by-{column}", column)
+    dates = collect_at_most(rows.select(column).distinct(), MAX_DAYS, "dates")
+    return rows, sorted(day for [day] in dates)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet folder with one current row per key, for one writer at a time.

@@ -51,7 +51,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as a table in the shared folder and read them from there from here on.
 
     Unlike a checkpoint, the table is read by column and Spark knows its size. Nothing can need
@@ -60,16 +60,18 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     with setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
-        rows.write.options(**TABLE_OPTIONS).parquet(path)
+        rows.write.options(**TABLE_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.unset(name)
+        if before is not None:
+            spark.conf.set(name, before)
