@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import zlib
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from clusterwatch.functions.columns import array_of, double_literal, quoted, string_literal
+from clusterwatch.limits import MAX_DIMENSIONS, limit
 from clusterwatch.operators.geometry import Layout
 from clusterwatch.sources.small import collect_at_most, small_frame
 
-# A column with more values than this is an identifier and not a category.
-MAX_DIMENSIONS = 50_000
+# A category's values are hashed into lists of about this length, and a row searches one of them.
+VALUES_PER_BUCKET = 64
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,8 @@ class FeatureSpace:
     @classmethod
     def fit(cls, rows: DataFrame, spec: FeatureSpec) -> FeatureSpace:
         """Learn the space from rows whose features are all present and finite."""
-        tallies = collect_at_most(_tally(rows, spec), MAX_DIMENSIONS, "feature dimensions")
+        what = f"feature dimensions; see {MAX_DIMENSIONS}"
+        tallies = collect_at_most(_tally(rows, spec), limit(MAX_DIMENSIONS), what)
         n_rows = sum(tally.n for tally in tallies if tally.pos == len(spec.columns))
         summaries = dict.fromkeys(spec.numerics, NumericSummary())
         value_counts = {name: {} for name in spec.categories}
@@ -160,6 +163,12 @@ class FeatureSpace:
         """A row's compact form: its numerics and its category codes."""
         return array_of([*self._numerics_sql(), *map(self._code_sql, self.spec.categories)])
 
+    def incomplete_point(self) -> Column:
+        """As :meth:`point`, with NaN for each feature that is null or not finite."""
+        return F.transform(
+            self.point(), lambda value: F.when(F.abs(value) < math.inf, value).otherwise(math.nan)
+        )
+
     def _numerics_sql(self) -> list[str]:
         return [
             f"{quoted(name)} * {double_literal(scale)}"
@@ -167,9 +176,14 @@ class FeatureSpace:
         ]
 
     def _code_sql(self, category: str) -> str:
-        values = ", ".join(map(string_literal, self.value_counts[category]))
-        vocabulary = f"cast(array({values}) AS array<string>)"
-        return f"int(array_position({vocabulary}, {quoted(category)})) - 1"
+        values, column = self.value_counts[category], quoted(category)
+        buckets = [[] for _ in range(len(values) // VALUES_PER_BUCKET or 1)]
+        for code, value in enumerate(values):
+            buckets[zlib.crc32(value.encode()) % len(buckets)] += [string_literal(value), str(code)]
+        maps = [f"cast(map({', '.join(entries)}) AS map<string, int>)" for entries in buckets]
+        hashed = f"array({', '.join(maps)})[int(crc32(binary({column})) % {len(maps)})]"
+        codes = hashed if len(maps) > 1 else maps[0]
+        return f"if({column} IS NULL, NULL, coalesce(try_element_at({codes}, {column}), -1))"
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))

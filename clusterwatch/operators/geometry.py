@@ -102,6 +102,21 @@ class Centres:
         index = self.nearest(points)
         return index, self.sq_dist(points, index)
 
+    def assign_incomplete(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`assign`, without the dimensions of a point's features that are NaN."""
+        d = self.layout.n_numerics
+        index, sq_dist = np.empty(len(points), np.intp), np.empty(len(points))
+        for chunk in self.chunks(len(points)):
+            totals = np.zeros((len(points[chunk]), len(self)))
+            for place, values in enumerate(points[chunk].T):
+                known = ~np.isnan(values)
+                if place < d:
+                    totals[known] += np.square(values[known, None] - self.vectors[:, place])
+                else:
+                    totals[known] += self._category_terms[place - d][values[known].astype(np.intp)]
+            index[chunk], sq_dist[chunk] = totals.argmin(axis=1), totals.min(axis=1)
+        return index, sq_dist
+
     def sq_dist(self, points: np.ndarray, index: np.ndarray) -> np.ndarray:
         """Squared distance from each point to the centre given for it.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterwatch.functions.columns import array_of, name_at, quoted
+from clusterwatch.limits import MAX_COORDINATES, limit
 from clusterwatch.operators import kmeans
 from clusterwatch.operators.features import FeatureSpace, FeatureSpec
 from clusterwatch.operators.geometry import Centres, Layout, as_lists
@@ -21,9 +22,6 @@ from clusterwatch.operators.sampling import coreset
 from clusterwatch.operators.scoring import Flagged, Scorer
 from clusterwatch.sources.small import collect_at_most, small_frame
 
-# Centres go to every task, so centres times dimensions is bounded: 160 MB of doubles.
-MAX_COORDINATES = 20_000_000
-
 
 def cached_points(
     rows: DataFrame, space: FeatureSpace, n_models: int = 1
@@ -56,8 +54,8 @@ class ClusterModel:
     id_column: str = "cluster"
 
     def __post_init__(self) -> None:
-        if self.centroids.size > MAX_COORDINATES:
-            raise ValueError(f"more than {MAX_COORDINATES:,} centre coordinates")
+        if self.centroids.size > (most := limit(MAX_COORDINATES)):
+            raise ValueError(f"more than {most:,} centre coordinates; see {MAX_COORDINATES}")
 
     @classmethod
     def numbered(cls, space: FeatureSpace, centres: Centres) -> ClusterModel:
@@ -101,7 +99,8 @@ class ClusterModel:
     def from_table(cls, space: FeatureSpace, table: DataFrame, id_column: str) -> ClusterModel:
         """Centres given as rows of unscaled features, encoded and scaled like any other row."""
         encoded = table.select(id_column, space.point())
-        stored = sorted(collect_at_most(encoded, MAX_COORDINATES // space.layout.width, "centres"))
+        most = limit(MAX_COORDINATES) // space.layout.width
+        stored = sorted(collect_at_most(encoded, most, f"centres; see {MAX_COORDINATES}"))
         points = np.array([point for _, point in stored]).reshape(-1, len(space.spec.columns))
         ids = np.array([centre_id for centre_id, _ in stored], np.int64)
         return cls(space, space.layout.vectors(points), ids, id_column)
@@ -122,6 +121,10 @@ class ClusterModel:
         """Add the id of each usable row's nearest centre and ``sq_dist``, its squared distance."""
         return self._scorer().apply(self._assignable(rows))
 
+    def assign_incomplete(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`assign` for any rows, in the dimensions of the features that each one has."""
+        return self._scorer(complete=False).apply(self._assignable(rows))
+
     def farthest(self, rows: DataFrame, n: int) -> Flagged:
         """The assigned rows that reach the ``n``-th largest distance, ties included."""
         return self._scorer().highest(self._assignable(rows), n)
@@ -161,15 +164,15 @@ class ClusterModel:
     def _assignable(self, rows: DataFrame) -> DataFrame:
         return rows if len(self.ids) else rows.where(F.lit(False))
 
-    def _scorer(self) -> Scorer:
-        centres, ids = self.centres, self.ids
+    def _scorer(self, complete: bool = True) -> Scorer:
+        assign, ids = self.centres.assign if complete else self.centres.assign_incomplete, self.ids
 
         def nearest_centre(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            index, sq_dist = centres.assign(points)
+            index, sq_dist = assign(points)
             return ids[index], sq_dist
 
-        schema = f"{self.id_column} {self.id_type}, sq_dist DOUBLE"
-        return Scorer(self.space.point(), schema, nearest_centre)
+        point = self.space.point() if complete else self.space.incomplete_point()
+        return Scorer(point, f"{self.id_column} {self.id_type}, sq_dist DOUBLE", nearest_centre)
 
 
 def fit_with_sizes(

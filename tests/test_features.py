@@ -8,10 +8,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
-from clusterwatch.operators import features
+from clusterwatch.limits import MAX_DIMENSIONS
 from clusterwatch.operators.features import FeatureSpace, FeatureSpec
 from clusterwatch.plans.traffic import MIXED, archive
 from clusterwatch.sources.small import small_frame
+from clusterwatch.workspace import setting
 from tests.comparing import assert_close
 
 SCHEMA = "x INT, same DOUBLE, kind STRING, only STRING"
@@ -60,10 +61,18 @@ def test_a_small_spread_around_a_huge_mean_is_measured_accurately(spark):
     assert FeatureSpace.fit(rows, FeatureSpec(("x",))).summaries["x"].std == pytest.approx(1)
 
 
-def test_an_identifier_is_refused_as_a_category(rows, monkeypatch):
-    monkeypatch.setattr(features, "MAX_DIMENSIONS", 4)
-    with pytest.raises(ValueError, match="feature dimensions"):
+def test_an_identifier_is_refused_as_a_category(spark, rows):
+    with setting(spark, MAX_DIMENSIONS, "4"), pytest.raises(ValueError, match=MAX_DIMENSIONS):
         FeatureSpace.fit(rows, SPEC)
+    assert spark.conf.get(MAX_DIMENSIONS, None) is None
+
+
+def test_many_values_are_looked_up_by_hash(spark):
+    names = sorted(f"sérvice {number}" for number in range(1000))
+    rows = small_frame(spark, zip([*names, "unseen", None]), "kind STRING")
+    space = FeatureSpace.fit(rows.where("kind != 'unseen'"), FeatureSpec((), ("kind",)))
+    codes = dict(rows.select("kind", space.code("kind")).collect())
+    assert codes == {name: code for code, name in enumerate(names)} | {"unseen": -1, None: None}
 
 
 def test_features_by_exclusion(spark):
