@@ -24,6 +24,7 @@ from clusterwatch.functions.columns import array_of, quoted
 from clusterwatch.operators.geometry import Layout, as_lists, as_matrix
 from clusterwatch.operators.ranking import first_rows_per_group
 from clusterwatch.operators.tasks import max_partial_results, shuffle_partitions
+from clusterwatch.workspace import setting
 
 # With fewer rows than this, starting a task takes longer than its work on one model.
 MIN_ROWS_PER_TASK = 40_000
@@ -140,18 +141,21 @@ class PointSet:
 
         Entries are packed into compressed blocks once, so a pass has no rows to convert.
         The cache keeps its lineage: blocks lost with an executor are computed again. Entries that
-        come ``shuffled`` from a grouping are evenly spread already.
+        come ``shuffled`` from a grouping are not shuffled again: that shuffle is made wide enough.
         """
         spark = entries.sparkSession
         n_tasks = max(
             min(spark.sparkContext.defaultParallelism, n_rows * n_models // MIN_ROWS_PER_TASK + 1),
             math.ceil(n_rows / MAX_ROWS_PER_TASK),
         )
-        if shuffled and n_tasks <= shuffle_partitions(spark):
+        if shuffled:
             entries = entries.coalesce(n_tasks)
         else:
             entries = entries.repartition(n_tasks, F.element_at("entry", -1))
-        blocks = entries.mapInArrow(_pack, "height BIGINT, width BIGINT, data BINARY").persist()
+        blocks = entries.mapInArrow(_pack, "height BIGINT, width BIGINT, data BINARY")
+        width = max(n_tasks, shuffle_partitions(spark))
+        with setting(spark, "spark.sql.shuffle.partitions", str(width)):
+            blocks.persist()
         try:
             yield cls(blocks, _read_packed, n_tasks)
         finally:

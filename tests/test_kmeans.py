@@ -50,6 +50,14 @@ def test_a_seed_gives_the_same_model_on_many_tasks_as_on_one(blobs, monkeypatch)
     assert_close(ClusterModel.fit(blobs.repartition(5), PLANE, 6).centroids, on_one.centroids)
 
 
+def test_a_large_fit_shuffles_once_and_as_widely_as_it_needs(blobs, monkeypatch, capsys):
+    monkeypatch.setattr(points_module, "MAX_ROWS_PER_TASK", 200)
+    with feature_points(blobs.union(blobs.where("x < -1")), PLANE) as (_, points):
+        points.frame.select("data").explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert points.frame.select(F.spark_partition_id()).distinct().count() == 9
+
+
 def test_failed_tasks_and_a_lost_cache_change_nothing(blobs):
     def failing_at_first(block):
         if TaskContext.get().attemptNumber() == 0:
@@ -87,6 +95,7 @@ def test_the_cost_is_no_worse_than_that_of_mllib(spark, stored_tables):
 def test_a_coreset_stands_for_all_rows_and_the_cache_is_released(blobs):
     with feature_points(blobs, PLANE) as (space, points):
         sample = coreset(points, space, 300, seed=3)
+        assert points.frame.storageLevel.useMemory
     assert not points.frame.is_cached
     assert len(sample) == 300
     assert sample.weights.sum() == pytest.approx(1800, rel=0.15)
