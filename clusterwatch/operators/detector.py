@@ -17,7 +17,7 @@ from clusterwatch.operators.model import ClusterModel, feature_points
 from clusterwatch.operators.outliers import farthest_points, weighted_nth_largest
 from clusterwatch.operators.points import PointSet, row_entries
 from clusterwatch.operators.quality import unusable_rows, usable_rows
-from clusterwatch.sources.outputs import has_files
+from clusterwatch.sources.outputs import has_files, write_once
 from clusterwatch.sources.small import small_frame
 
 DEFAULT_K = 180
@@ -109,17 +109,20 @@ def find_anomalies(
 ) -> DataFrame:
     """Fit a detector on any table and flag that table's own most unusual rows.
 
-    Writes three folders under ``output``, which must not hold them yet: ``unusable`` (rows with a
-    missing or non-finite feature), ``detector`` (encoding, centroids and threshold) and
-    ``anomalies`` (the flagged rows, with exactly the input's columns). Returns the flagged rows
-    with ``sq_dist``, ``threshold`` and ``centroid``.
+    Writes three folders under ``output``: ``unusable`` (rows with a missing or non-finite feature),
+    ``detector`` (encoding, centroids and threshold) and ``anomalies`` (the flagged rows, with
+    exactly the input's columns). A folder that is finished is kept, so a second run into the same
+    ``output`` resumes the first. Returns the flagged rows with ``sq_dist``, ``threshold`` and
+    ``centroid``.
     """
-    unusable_rows(rows, spec.columns).write.parquet(f"{output}/unusable")
+    write_once(unusable_rows(rows, spec.columns), f"{output}/unusable")
     usable = usable_rows(rows, spec.columns)
-    model = ClusterModel.fit(usable, spec, k, seed=seed)
-    flagged = model.farthest(usable, top_n)
-    Detector(model, flagged.threshold).save(rows.sparkSession, f"{output}/detector")
-    flagged.rows.drop("cluster", "sq_dist").write.parquet(f"{output}/anomalies")
-    example = flagged.rows.orderBy(F.desc("sq_dist")).first()
-    log.info("threshold %s; most unusual row: %s", flagged.threshold, example)
-    return model.with_centroid(flagged.with_threshold()).drop("cluster")
+    detector = Detector.load_or_build(
+        rows.sparkSession, f"{output}/detector", lambda: Detector.fit(usable, spec, k, top_n, seed)
+    )
+    model, threshold = detector.model, F.lit(detector.threshold).cast("double")
+    reaching = model.assign(usable).where(F.col("sq_dist") >= threshold).drop("cluster", "sq_dist")
+    flagged = model.assign(write_once(reaching, f"{output}/anomalies"))
+    example = flagged.orderBy(F.desc("sq_dist")).first()
+    log.info("threshold %s; most unusual row: %s", detector.threshold, example)
+    return model.with_centroid(flagged.withColumn("threshold", threshold)).drop("cluster")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from clusterwatch.operators.model import feature_points
 from clusterwatch.operators.points import Block, PointSet
 from clusterwatch.operators.sampling import coreset
 from clusterwatch.operators.scoring import Flagged, Scorer
+from clusterwatch.sources.small import small_frame
 
 START_SAMPLE_SIZE = 2048
 START_CLUSTERS_PER_COMPONENT = 6
@@ -66,17 +68,27 @@ class Mixture:
 
 
 def least_likely(
-    rows: DataFrame, numerics: tuple[str, ...], n_components: int, n: int, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    numerics: tuple[str, ...],
+    n_components: int,
+    n: int,
+    seed: int = DEFAULT_SEED,
+    save_to: str | None = None,
 ) -> Flagged:
     """Fit a mixture to the scaled numerics of usable rows and flag the ``n`` least likely.
 
     Ties stay. Adds the most probable ``component`` and ``surprise``, the negative log density.
+    ``save_to`` is a new folder for each component's ``share``, ``mean`` and ``variance``.
     """
     with feature_points(rows, FeatureSpec(numerics)) as (space, points):
         sample = coreset(points, space, START_SAMPLE_SIZE, seed)
         k = n_components * START_CLUSTERS_PER_COMPONENT
         clusters = kmeans.fit_block(sample, space.layout, k, QUICK, seed)
         mixture = fit_mixture(points, fit_mixture(sample, _start(sample, clusters, n_components)))
+    if save_to:
+        components = zip(count(), mixture.shares, mixture.means, mixture.variances)
+        schema = "component INT, share DOUBLE, mean ARRAY<DOUBLE>, variance ARRAY<DOUBLE>"
+        small_frame(rows.sparkSession, components, schema).write.parquet(save_to)
 
     def surprise(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         log_density, memberships = mixture.explain(points)

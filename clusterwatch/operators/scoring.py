@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from clusterwatch.operators.geometry import as_matrix
 from clusterwatch.operators.ranking import nth_largest
-from clusterwatch.workspace import checkpointed
 
 
 class Flagged(NamedTuple):
@@ -41,38 +40,27 @@ class Scorer:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows with the score columns added."""
-        return _unpack(rows.withColumn("_scores", self._scores()))
+        return rows.withColumn("_scores", self._scores()).select("*", "_scores.*").drop("_scores")
 
     def highest(self, rows: DataFrame, n: int) -> Flagged:
         """The rows whose last score column reaches its ``n``-th largest value, ties included.
 
-        The table is scored once. A task lets go of a row as soon as it has seen ``n`` higher
-        scores, and only the rows that are left are stored and ranked.
+        One pass over the scores alone finds the threshold, and the rows are then a plain filter.
+        Nothing is stored, however many rows tie.
         """
         if n < 1:
             raise ValueError("the number of rows to flag must be at least 1")
-        contenders = rows.withColumn("_scores", self._scores(n)).where("_scores IS NOT NULL")
-        kept = checkpointed(_unpack(contenders))
-        [threshold] = nth_largest(kept, kept.columns[-1], [n])
-        return Flagged(kept.where(F.col(kept.columns[-1]) >= F.lit(threshold)), threshold)
+        scored = self.apply(rows)
+        [threshold] = nth_largest(scored, scored.columns[-1], [n])
+        return Flagged(scored.where(F.col(scored.columns[-1]) >= F.lit(threshold)), threshold)
 
-    def _scores(self, n_highest: int | None = None) -> Column:
-        """A struct of the scores, or null for a row that cannot be among the ``n_highest``."""
+    def _scores(self) -> Column:
         score, struct = self.score, StructType.fromDDL(self.schema)
 
         @F.arrow_udf(struct)
         def score_points(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            leaders, beaten = np.empty(0), None
             for points in batches:
-                scores = score(as_matrix(points))
-                if n_highest:
-                    leaders = np.sort(np.append(leaders, scores[-1]))[-n_highest:]
-                    beaten = pa.array(scores[-1] < leaders[0])
-                yield pa.StructArray.from_arrays(scores, struct.names, mask=beaten)
+                yield pa.StructArray.from_arrays(score(as_matrix(points)), struct.names)
 
         # The flag keeps the optimizer from copying the call into filters on its result.
         return score_points.asNondeterministic()(self.point)
-
-
-def _unpack(scored: DataFrame) -> DataFrame:
-    return scored.select("*", "_scores.*").drop("_scores")
