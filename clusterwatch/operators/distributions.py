@@ -1,4 +1,4 @@
-"""Exact comparisons of two distributions, from value counts and their running totals.
+"""Exact quantiles and comparisons of distributions, from value counts and their running totals.
 
 Rows are counted per distinct value first. A flood of equal values is then a single row, and no
 pairs of rows are ever formed.
@@ -6,7 +6,7 @@ pairs of rows are ever formed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,27 @@ from clusterwatch.operators.ranking import running_totals
 from clusterwatch.sources.small import small_frame
 
 
+def quantiles(
+    rows: DataFrame, value: str, shares: Mapping[str, float], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Per group: its rows ``n``, and for each named share q the value at rank ceil(q * n).
+
+    Unlike sketches, which all meet in one task per group, the counts stay spread over ranges of
+    values, and only those that hold a wanted rank are gathered.
+    """
+    counts = rows.groupBy(*groups, value).agg(F.count("*").alias("n"))
+    ranks = {name: F.greatest(F.ceil(q * F.col("n_total")), F.lit(1)) for name, q in shares.items()}
+    first, last = F.col("n_so_far") - F.col("n") + 1, F.col("n_so_far")
+    held = {name: F.when(rank.between(first, last), F.col(value)) for name, rank in ranks.items()}
+    return (
+        running_totals(counts, [value], ["n"], groups)
+        .withColumns(held)
+        .dropna("all", subset=list(shares))
+        .groupBy(*groups)
+        .agg(F.expr("coalesce(max(n_total), 0) AS n"), *(F.max(name).alias(name) for name in held))
+    )
+
+
 def compare_distributions(old: DataFrame, new: DataFrame, numerics: Sequence[str]) -> DataFrame:
     """Per ``feature``: ``old_mean``, ``new_mean``, ``scaled_shift`` and ``ks_distance``.
 

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterwatch.functions.columns import name_at
 from clusterwatch.functions.labels import NORMAL
-from clusterwatch.operators.distributions import auc_by_class
+from clusterwatch.operators.distributions import auc_by_class, quantiles
 from clusterwatch.operators.labels import with_attack_family
 from clusterwatch.operators.ranking import nth_largest
 from clusterwatch.plans.traffic import archive_by_profile
@@ -19,9 +18,6 @@ from clusterwatch.workspace import checkpointed
 ALERT_BUDGETS = (10, 100, 1000, 10_000)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
-# A rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 40_000
-
 
 def threshold_precision_recall(
     spark: SparkSession, data_dir: str, budgets: Sequence[int] = ALERT_BUDGETS
@@ -73,18 +69,9 @@ def detector_auc_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the distance, for a threshold that gives a chosen alert rate."""
-    estimates = F.percentile_approx("sq_dist", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    places = F.explode(F.sequence(F.lit(0), F.lit(len(QUANTILES) - 1)))
-    return (
-        archive_by_profile(spark, data_dir)
-        .agg(F.count("*").alias("n_rows"), estimates.alias("estimates"))
-        .withColumn("place", places)
-        .select(
-            name_at(list(QUANTILES), "place").alias("quantile"),
-            "n_rows",
-            F.get("estimates", "place").alias("threshold"),
-        )
-    )
+    found = quantiles(archive_by_profile(spark, data_dir), "sq_dist", QUANTILES)
+    by_name = found.unpivot("n", list(QUANTILES), "quantile", "threshold")
+    return by_name.select("quantile", F.col("n").alias("n_rows"), "threshold")
 
 
 def _scored_attacks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,21 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterwatch.functions.columns import name_at, quoted
+from clusterwatch.functions.columns import array_of, name_at, quoted
 from clusterwatch.operators.covariance import Covariance
+from clusterwatch.operators.distributions import quantiles
 from clusterwatch.operators.features import FeatureSpace
+from clusterwatch.operators.tasks import max_partial_results
 from clusterwatch.plans.traffic import RAW, archive
 from clusterwatch.sources.schema import FEATURES, NUMERICS
 from clusterwatch.sources.small import small_frame
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
-# A rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 4000
-
 # 2^14 sketch buckets give a standard error of 0.8%.
 SKETCH_BITS = 14
+# The sketches of one label are merged in so many tasks before one task merges their results.
+MERGE_SALTS = 128
 
 
 def numeric_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,23 +69,10 @@ def principal_component_projection(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and both 1% tails of every numeric per label, which huge values do not swamp."""
-    shares = ", ".join(map(str, QUANTILES.values()))
-    sketches = ", ".join(
-        f"percentile_approx(double({quoted(name)}), array({shares}), {QUANTILE_ACCURACY})"
-        for name in NUMERICS
-    )
-    return (
-        archive(spark, data_dir)
-        .groupBy("label")
-        .agg(F.count("*").alias("n"), F.expr(f"array({sketches})").alias("quantiles"))
-        .select("label", "n", F.posexplode("quantiles").alias("position", "values"))
-        .select(
-            "label",
-            name_at(NUMERICS, "position").alias("feature"),
-            "n",
-            *(F.col("values")[place].alias(name) for place, name in enumerate(QUANTILES)),
-        )
-    )
+    exploded = F.posexplode(array_of(map(quoted, NUMERICS))).alias("place", "value")
+    values = archive(spark, data_dir).select("label", exploded)
+    found = quantiles(values, "value", QUANTILES, groups=["label", "place"])
+    return found.select("label", name_at(NUMERICS, "place").alias("feature"), "n", *QUANTILES)
 
 
 def approx_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +80,12 @@ def approx_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     point_hash = F.xxhash64(*map(quoted, FEATURES))
     per_label = (
         archive(spark, data_dir)
-        .groupBy("label")
+        .coalesce(max_partial_results(spark))
+        .withColumn("salt", F.spark_partition_id() % MERGE_SALTS)
+        .groupBy("label", "salt")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg(point_hash, SKETCH_BITS).alias("sketch"))
+        .groupBy("label")
+        .agg(F.sum("n").alias("n"), F.hll_union_agg("sketch").alias("sketch"))
     )
     overall = per_label.agg(
         F.lit("all").alias("level"),

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from clusterwatch.operators.distributions import quantiles
 from clusterwatch.plans import statistics
 from clusterwatch.plans.calibration import approx_distance_quantiles
 from clusterwatch.sources.schema import FEATURES, NUMERICS
+from clusterwatch.workspace import setting
 from tests import brute_force
 from tests.comparing import ordered
 
@@ -41,6 +43,16 @@ def test_distance_quantiles(spark, data_dir, traffic):
         assert_rank_within(distances, row.threshold, quantile, 0.0001)
 
 
+def test_quantiles_are_exact_when_a_group_spans_many_partitions(spark):
+    rows = spark.range(1, 3001, 1, 20).selectExpr("if(id > 2990, 'few', NULL) AS label", "id")
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "23"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        found = quantiles(rows, "id", {"low": 0, "middle": 0.5, "high": 1}, ["label"]).collect()
+    assert set(found) == {(None, 2990, 1, 1495, 2990), ("few", 10, 2991, 2995, 3000)}
+
+
 def test_distinct_points(spark, data_dir, traffic, by_label):
     report = statistics.approx_distinct_points(spark, data_dir).collect()
     assert len(report) == 1 + traffic.archive.label.nunique(dropna=False)
