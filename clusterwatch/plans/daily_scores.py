@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterwatch.operators.detector import Detector
@@ -14,7 +14,7 @@ from clusterwatch.plans.traffic import once_per_connection, pinned_profile_detec
 from clusterwatch.sources.outputs import KeyedTable
 from clusterwatch.sources.small import MAX_DAYS, collect_at_most, small_frame
 from clusterwatch.sources.tables import read_table
-from clusterwatch.workspace import new_folder
+from clusterwatch.workspace import new_folder, stored
 
 SCORE_SCHEMA = (
     "conn_id BIGINT, started_date DATE, profile_id BIGINT, sq_dist DOUBLE, is_anomaly BOOLEAN"
@@ -53,31 +53,27 @@ def score_days(
     A late row joins the partition of its start date, and days may come in any order. A finished
     day is noted with its number of deliveries and is skipped until that changes. A day that was
     cut off is merged again, which adds only the scores that are missing.
+
+    However many days there are, ``live`` is scanned twice: to count them, and to score the pending.
     """
     spark = live.sparkSession
+    dates = {"day": F.to_date("received_at"), "started_date": F.to_date("started_at")}
+    live = live.withColumns(dates)
     if received_dates is not None:
-        live = live.where(_received_on(received_dates))
-    live = live.withColumn("started_date", F.to_date("started_at"))
-    days = live.groupBy(F.to_date("received_at").alias("day")).agg(
+        live = live.where(F.col("day").isin(list(received_dates)))
+    days = live.groupBy("day").agg(
         F.count("*").alias("n_deliveries"), F.min("started_date"), F.max("started_date")
     )
     finished = KeyedTable(f"{output}/finished_days", "day DATE, n_deliveries BIGINT", ("day",))
-    pending = days.join(finished.read(spark), ["day", "n_deliveries"], "left_anti")
-
-    for day, n_deliveries, *start_dates in sorted(collect_at_most(pending, MAX_DAYS, "days")):
-        scores = detector.score(live.where(_received_on([day]))).select(
-            "conn_id", "started_date", "profile_id", "sq_dist", "is_anomaly"
-        )
-        touched = F.col("started_date").between(*start_dates)
-        score_table(output).upsert(once_per_connection(scores), within=touched)
+    unfinished = days.join(finished.read(spark), ["day", "n_deliveries"], "left_anti")
+    if not (pending := sorted(collect_at_most(unfinished, MAX_DAYS, "days"))):
+        return
+
+    scored = detector.score(live.where(F.col("day").isin([row.day for row in pending])))
+    scored = scored.select("conn_id", "started_date", "profile_id", "sq_dist", "is_anomaly", "day")
+    by_day = stored(scored, "scores", "day")
+    for day, n_deliveries, *start_dates in pending:
+        scores = once_per_connection(by_day.where(F.col("day") == day).drop("day"))
+        score_table(output).upsert(scores, within=F.col("started_date").between(*start_dates))
         finished.append(small_frame(spark, [(day, n_deliveries)], finished.schema), n_deliveries)
         log.info("merged the connections received on %s", day)
-
-
-def _received_on(days: Iterable[date]) -> Column:
-    """A range of times per day, which a Parquet scan can use to skip the other days."""
-    condition = F.lit(False)
-    for day in days:
-        start, end = (F.lit(edge).cast("timestamp_ntz") for edge in (day, day + timedelta(days=1)))
-        condition |= (F.col("received_at") >= start) & (F.col("received_at") < end)
-    return condition
