@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clusterwatch.sources.tables import stream_table
@@ -32,21 +31,9 @@ def live_feed(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     return stream_table(spark, data_dir, "live_connections", **options)
 
 
-def first_deliveries(feed: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each connection once.
-
-    The feed promises no limit on lateness, so by default every id is remembered and every late
-    row counts. A ``horizon`` such as ``"3 days"`` bounds that state, at the price of ignoring rows
-    that started longer than that before the newest one.
-    """
-    if horizon is None:
-        return feed.dropDuplicates(["conn_id"])
-    return (
-        feed.withColumn("_event_time", F.col("started_at").cast("timestamp"))
-        .withWatermark("_event_time", horizon)
-        .dropDuplicates(["conn_id", "_event_time"])
-        .drop("_event_time")
-    )
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each connection once. The feed has no limit on lateness, so every id is remembered."""
+    return feed.dropDuplicates(["conn_id"])
 
 
 def append_to(

@@ -6,6 +6,9 @@ connection either is in it already or misses it again, so the stream needs no st
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,7 +49,9 @@ def start(
     def admit(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         listed = leaders(spark, output, n).drop("position").collect()
-        contest = batch.union(small_frame(spark, listed, ddl(ENTRANT_TYPES)))
+        to_beat = min(row.sq_dist for row in listed) if len(listed) == n else 0.0
+        challengers = contenders(batch.where(F.col("sq_dist") >= to_beat), n)
+        contest = challengers.union(small_frame(spark, listed, ddl(ENTRANT_TYPES)))
         if entrants := set(_best(contest, n).drop("position").collect()) - set(listed):
             one_file = small_frame(spark, entrants, ddl(ENTRANT_TYPES)).coalesce(1)
             one_file.write.parquet(f"{output}/entrants", mode="append")
@@ -60,5 +65,18 @@ def leaders(spark: SparkSession, output: str, n: int = DEFAULT_TOP_N) -> DataFra
     return _best(read_if_present(spark, f"{output}/entrants", ddl(ENTRANT_TYPES)), n)
 
 
+def contenders(scored: DataFrame, n: int) -> DataFrame:
+    """Each task's ``n`` farthest distinct connections. No other row needs to be shuffled."""
+
+    def keep_best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = []
+        for frame in frames:
+            distinct = pd.concat([*best, frame]).drop_duplicates("conn_id")
+            best = [distinct.sort_values(["sq_dist", "conn_id"], ascending=[False, True]).head(n)]
+        yield from best
+
+    return scored.mapInPandas(keep_best, scored.schema)
+
+
 def _best(scored: DataFrame, n: int) -> DataFrame:
     return first_rows(once_per_connection(scored), [F.desc("sq_dist"), "conn_id"], n)

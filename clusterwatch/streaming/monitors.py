@@ -1,7 +1,7 @@
 """Running figures on the live feed: attack counts, cluster activity and feature statistics.
 
-Each connection counts once. ``interval`` and ``horizon`` are explained in
-:mod:`clusterwatch.streaming.feed`. The tables can be read while the streams run.
+Each connection counts once. ``interval`` is explained in :mod:`clusterwatch.streaming.feed`. The
+tables can be read while the streams run.
 """
 
 from __future__ import annotations
@@ -34,14 +34,10 @@ def stream_hourly_family_counts(
 
 
 def start_hourly_counts(
-    feed: DataFrame,
-    attack_types: DataFrame,
-    output: str,
-    interval: str | None = None,
-    horizon: str | None = None,
+    feed: DataFrame, attack_types: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count all connections, usable or not, by the hour they started in and their family."""
-    labelled = first_deliveries(feed.select("conn_id", "started_at", "label"), horizon)
+    labelled = first_deliveries(feed.select("conn_id", "started_at", "label"))
     counts = (
         with_attack_family(labelled, attack_types)
         .groupBy(F.window("started_at", "1 hour"), "family")
@@ -68,16 +64,12 @@ def stream_cluster_windows(
 
 
 def start_cluster_windows(
-    feed: DataFrame,
-    model: ClusterModel,
-    output: str,
-    interval: str | None = None,
-    horizon: str | None = None,
+    feed: DataFrame, model: ClusterModel, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Track volume and distance per profile, in windows that start on every full hour."""
     assigned = model.assign(usable_rows(feed, FEATURES))
     windows = (
-        first_deliveries(assigned.select("conn_id", "started_at", "profile_id", "sq_dist"), horizon)
+        first_deliveries(assigned.select("conn_id", "started_at", "profile_id", "sq_dist"))
         .groupBy(F.window("started_at", "2 hours", "1 hour"), "profile_id")
         .agg(
             F.count("*").alias("n"),
@@ -109,14 +101,14 @@ def stream_scaling_statistics(
 
 
 def start_scaling_statistics(
-    feed: DataFrame, output: str, interval: str | None = None, horizon: str | None = None
+    feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep running moments of the usable connections' numerics."""
     values = array_of(map(quoted, NUMERICS)).alias("values")
-    usable = usable_rows(feed, FEATURES).select("conn_id", "started_at", values)
+    usable = usable_rows(feed, FEATURES).select("conn_id", values)
     varies = F.min("value") < F.max("value")
     moments = (
-        first_deliveries(usable, horizon)
+        first_deliveries(usable)
         .select(F.posexplode("values").alias("place", "value"))
         .groupBy("place")
         .agg(

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clusterwatch.operators.detector import Detector
 from clusterwatch.plans import daily_scores, daily_scores_sql
@@ -92,12 +93,11 @@ def test_hourly_counts(spark, data_dir, feed, deliveries):
     assert not any(spark.conf.get(key, None) for key in STATE_STORE_DEFAULTS)
 
 
-def test_a_horizon_gives_up_only_the_rows_behind_it(spark, feed):
-    for minutes in ([0, 600], [600, 590, 5]):
+def test_a_row_counts_however_late_it_comes(spark, feed):
+    for minutes in ([0, 600_000], [600_000, 590, 5]):
         feed.deliver(extreme_connections(*minutes))
-        query = monitors.start_scaling_statistics(feed.stream(), feed.output, horizon="1 hour")
-        query.awaitTermination()
-    assert {row.n for row in monitors.scaling_statistics(spark, feed.output).collect()} == {3}
+        monitors.start_scaling_statistics(feed.stream(), feed.output).awaitTermination()
+    assert {row.n for row in monitors.scaling_statistics(spark, feed.output).collect()} == {4}
 
 
 def test_cluster_windows(spark, data_dir, feed, deliveries, detector):
@@ -208,3 +208,49 @@ def test_days_can_be_scored_in_any_order_and_again(spark, data_dir, traffic, det
     daily_scores.score_days(live, detector, output)
     assert set(tmp_path.rglob("*")) == files
     assert_same_rows(table.read(spark), run_sql(daily_scores_sql.DAILY_SCORE_UPSERT, data_dir))
+
+
+def test_the_rows_read_do_not_grow_with_the_number_of_days(spark, detector, feed):
+    feed.deliver(extreme_connections(*range(0, 5 * 1440, 1440)))
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    live = read_table(spark, feed.data_dir, "live_connections")
+    daily_scores.score_days(live.mapInArrow(counting, live.schema), detector, feed.output)
+    assert (n_read.value, daily_scores.score_table(feed.output).read(spark).count()) == (10, 5)
+
+
+def test_a_stop_between_days_keeps_the_first_and_a_closed_day_is_set_aside(
+    spark, detector, feed, monkeypatch
+):
+    def catch_up():
+        centroids.start(feed.stream(), detector.model, feed.output).awaitTermination()
+
+    def rows_by_day():
+        history = ordered(centroids.daily_centres(spark, feed.output), "received_date")
+        return list(history.groupby("received_date").n.sum())
+
+    def first_day_only(snapshot, day, *others, after=centroids.Snapshot.after):
+        assert day == NOON.date(), "a stop made up for the test"
+        return after(snapshot, day, *others)
+
+    feed.deliver(extreme_connections(0, 1, 1440))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(centroids.Snapshot, "after", first_day_only)
+        catch_up()
+    assert rows_by_day() == [2]
+
+    feed.deliver(extreme_connections(2, 1441))
+    catch_up()
+    assert rows_by_day() == [2, 4]
+    assert centroids.late_connections(spark, feed.output).collect() == [(2000, NOON.date())]
+
+
+def test_a_task_sends_only_its_best_distinct_connections_to_the_leaderboard(spark):
+    scored = spark.range(0, 60_000, 1, 2).selectExpr("id div 3 AS conn_id", "1D * conn_id AS sq_dist")
+    sent = sorted(row.conn_id for row in leaderboard.contenders(scored, 2).collect())
+    assert sent == [9998, 9999, 19_998, 19_999]
