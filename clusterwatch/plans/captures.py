@@ -7,17 +7,19 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clusterwatch.operators.detector import DEFAULT_K, DEFAULT_TOP_N, find_anomalies
-from clusterwatch.operators.kmeans import QUICK
+from clusterwatch.operators.kmeans import DEFAULT_SEED, QUICK
 from clusterwatch.operators.labels import commonest_labels, count_labels
 from clusterwatch.operators.model import ClusterModel
 from clusterwatch.operators.quality import unusable_rows, usable_rows
-from clusterwatch.operators.sweeps import per_row, sweep_cost
+from clusterwatch.operators.sweeps import per_row, sweep_cost, sweep_labels
 from clusterwatch.plans.model_choice import MANY_CLUSTERS
 from clusterwatch.plans.quality import PREVIEW_ROWS
 from clusterwatch.plans.traffic import MIXED, RAW, SCALED
 from clusterwatch.sources.captures import (
+    check_width,
     infer_columns,
     inferred_records,
     lines_of_other_width,
@@ -25,6 +27,7 @@ from clusterwatch.sources.captures import (
     stream_lines,
     well_formed_records,
 )
+from clusterwatch.sources.outputs import write_once
 from clusterwatch.sources.schema import FEATURES, RECORD_COLUMNS, RECORD_TYPES
 from clusterwatch.sources.small import small_frame
 from clusterwatch.streaming import ingest
@@ -38,7 +41,10 @@ def read_declared(spark: SparkSession, captures: str) -> DataFrame:
 
 
 def read_inferred(spark: SparkSession, captures: str) -> DataFrame:
-    """Every line with 42 fields as a record, with the types that the files' own values need."""
+    """Every line with 42 fields as a record, with the types that the files' own values need.
+
+    Files in which most lines have another number of fields are refused.
+    """
     return inferred_records(read_lines(spark, captures), RECORD_COLUMNS, keep_as_text=["label"])
 
 
@@ -72,25 +78,34 @@ def label_census(spark: SparkSession, captures: str, output: str) -> DataFrame:
 
     Lines without 42 fields are written to ``other_width`` under ``output``.
     """
-    records = read_inferred(spark, captures)
-    misfits = lines_of_other_width(read_lines(spark, captures), len(RECORD_COLUMNS))
-    misfits.write.text(f"{output}/other_width")
+    lines, width = read_lines(spark, captures), len(RECORD_COLUMNS)
+    records = inferred_records(lines, RECORD_COLUMNS, keep_as_text=["label"], n_columns=width)
+    write_once(lines_of_other_width(lines, width), f"{output}/other_width", "text")
     _log_preview(records)
     return commonest_labels(records)
 
 
 def detect_in_captures(
-    spark: SparkSession, captures: str, output: str, k: int = DEFAULT_K, top_n: int = DEFAULT_TOP_N
+    spark: SparkSession,
+    captures: str,
+    output: str,
+    k: int = DEFAULT_K,
+    top_n: int = DEFAULT_TOP_N,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """From raw files to their most unusual records.
 
     ``output`` gets the loaded records and the quarantine, and all that ``find_anomalies`` writes.
     """
-    return find_anomalies(load_captures(spark, captures, output), MIXED, output, k, top_n)
+    return find_anomalies(load_captures(spark, captures, output), MIXED, output, k, top_n, seed)
 
 
 def clustering_study(
-    spark: SparkSession, captures: str, output: str, ks: Sequence[int] = MANY_CLUSTERS
+    spark: SparkSession,
+    captures: str,
+    output: str,
+    ks: Sequence[int] = MANY_CLUSTERS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A first study of new files, as one report in three sections.
 
@@ -98,13 +113,11 @@ def clustering_study(
     numerics, and ``costs`` the mean cost for each k on scaled numerics. Malformed lines, unusable
     records and the two centroids are left under ``output``.
     """
-    records = load_captures(spark, captures, output)
-    unusable_rows(records, FEATURES).write.parquet(f"{output}/unusable")
-    rows = usable_rows(records, FEATURES)
+    rows = _usable_records(spark, captures, output)
     _log_preview(rows)
 
-    two_clusters = ClusterModel.fit(rows, RAW, 2, QUICK)
-    two_clusters.centroid_table(spark).write.parquet(f"{output}/two_centroids")
+    two_clusters = ClusterModel.fit(rows, RAW, 2, QUICK, seed)
+    write_once(two_clusters.centroid_table(spark), f"{output}/two_centroids")
     for cluster, centroid in enumerate(two_clusters.centroids):
         log.info("centroid %d: %s", cluster, dict(zip(RAW.numerics, centroid.tolist())))
 
@@ -113,7 +126,7 @@ def clustering_study(
         count_labels(two_clusters.assign(rows), "cluster").selectExpr(
             "'clusters' AS section", "2 AS k", "cluster", "label", "n AS cluster_n"
         ),
-        per_row(sweep_cost(rows, SCALED, ks)).selectExpr(
+        per_row(sweep_cost(rows, SCALED, ks, seed=seed)).selectExpr(
             "'costs' AS section", "k", "mean_cost", "centroids"
         ),
     ]
@@ -123,6 +136,36 @@ def clustering_study(
     )
 
 
+def mixed_study(
+    spark: SparkSession,
+    captures: str,
+    output: str,
+    ks: Sequence[int] = MANY_CLUSTERS,
+    report_k: int = DEFAULT_K,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The study's second half, on scaled numerics and categories, as one report in two sections.
+
+    ``sweep`` has the total cost, label entropy and centres for each k, ``report_k`` included.
+    ``report`` counts the labels in each cluster of that one model, ordered by cluster and label.
+    All models share one encoding and one cache. Files of another width than 42 columns are refused,
+    and malformed lines and unusable records are left under ``output``.
+    """
+    check_width(read_lines(spark, captures), RECORD_COLUMNS)
+    rows = _usable_records(spark, captures, output)
+    curves, counts = sweep_labels(rows, MIXED, [*ks, report_k], seed)
+    report = counts.where(F.col("k") == report_k).selectExpr("'report' AS section", "*")
+    sweep = curves.selectExpr("'sweep' AS section", "*")
+    both = report.unionByName(sweep, allowMissingColumns=True)
+    return both.orderBy(F.desc("section"), "k", "cluster", "label")
+
+
+def _usable_records(spark: SparkSession, captures: str, output: str) -> DataFrame:
+    records = load_captures(spark, captures, output)
+    write_once(unusable_rows(records, FEATURES), f"{output}/unusable")
+    return usable_rows(records, FEATURES)
+
+
 def _log_preview(records: DataFrame) -> None:
     for record in records.head(PREVIEW_ROWS):
         log.info("preview: %s", record)

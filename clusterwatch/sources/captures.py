@@ -3,6 +3,9 @@
 Lines are read as text and split here. Spark's CSV reader is too lenient for a quarantine: it
 takes ``NaN``, ``1d`` and digits of other scripts for numbers, and it checks only the columns that
 a query happens to use.
+
+As everywhere in Spark, a file is taken for unfinished, and is not read, if its name starts with
+``_`` or ``.`` or ends with ``._COPYING_``. A byte order mark at the start of a file is skipped.
 """
 
 from __future__ import annotations
@@ -40,12 +43,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """``file_name`` and ``line`` of the present and future capture files in a folder.
 
-    A capture is a plain file, or a folder of parts called ``file_name=<name>``.
+    A capture is a plain file, or a folder of parts called ``file_name=<name>.parts``. The ending
+    may be left out, unless the name is empty or looks like that of an unfinished file.
     """
     lines = file_stream(spark, **options).text(folder, recursiveFileLookup=True)
     # Any name is escaped as part of a URI, and a folder's name once more as a partition value.
-    parts_of = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]*+)/[^/]*+$", 1)
-    name = F.coalesce(F.nullif(_unescape(parts_of), F.lit("")), "_metadata.file_name")
+    path, in_parts = F.col("_metadata.file_path"), r"/file_name=([^/]*?)(?:\.parts)?/[^/]*+$"
+    parts_of = F.when(path.rlike(in_parts), _unescape(F.regexp_extract(path, in_parts, 1)))
+    name = F.coalesce(parts_of, "_metadata.file_name")
     return lines.select(_unescape(name).alias("file_name"), F.col("value").alias("line"))
 
 
@@ -120,6 +125,14 @@ def commonest_width(lines: DataFrame) -> int | None:
     return commonest and commonest.width
 
 
+def check_width(lines: DataFrame, names: Sequence[str], n_columns: int | None = None) -> int:
+    """The files' number of columns, by default that of most lines. Each must have one name."""
+    n_columns = n_columns or commonest_width(lines) or len(names)
+    if len(names) != n_columns:
+        raise ValueError(f"{len(names)} column names were given for {n_columns} columns")
+    return n_columns
+
+
 def infer_columns(
     lines: DataFrame, names: Sequence[str], n_columns: int | None = None
 ) -> list[InferredColumn]:
@@ -128,9 +141,7 @@ def infer_columns(
     The files have ``n_columns``, or if that is not known as many as most of their lines. Lines of
     another width play no part, and a list of names of another length is refused.
     """
-    n_columns = n_columns or commonest_width(lines) or len(names)
-    if len(names) != n_columns:
-        raise ValueError(f"{len(names)} column names were given for {n_columns} columns")
+    n_columns = check_width(lines, names, n_columns)
     tallies = (
         lines.where(count_fields() == n_columns)
         .select(F.posexplode(F.split("line", ",")).alias("place", "field"))
@@ -154,10 +165,13 @@ def infer_columns(
 
 
 def inferred_records(
-    lines: DataFrame, names: Sequence[str], keep_as_text: Sequence[str] = ()
+    lines: DataFrame,
+    names: Sequence[str],
+    keep_as_text: Sequence[str] = (),
+    n_columns: int | None = None,
 ) -> DataFrame:
     """The lines with a field for each name, typed as :func:`infer_columns` finds them."""
-    columns = infer_columns(lines, names, len(names))
+    columns = infer_columns(lines, names, n_columns)
     types = {column.column_name: column.inferred_type for column in columns}
     fitting = lines.where(count_fields() == len(names)).select("line")
     return with_fields(fitting, types | dict.fromkeys(keep_as_text, "STRING")).drop("line")

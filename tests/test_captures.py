@@ -11,7 +11,7 @@ import pytest
 from clusterwatch.operators.detector import Detector
 from clusterwatch.plans import captures
 from clusterwatch.sources.captures import check_lines, infer_columns, inferred_records
-from clusterwatch.sources.schema import RECORD_COLUMNS
+from clusterwatch.sources.schema import NUMERICS, RECORD_COLUMNS
 from clusterwatch.sources.small import small_frame
 from clusterwatch.streaming import ingest
 from tests import brute_force
@@ -118,6 +118,41 @@ def test_study(spark, captured, tmp_path):
         assert row.mean_cost == close_to(distances.mean())
     assert spark.read.parquet(f"{tmp_path}/unusable").count() == 800 - len(rows)
 
+    two = ordered(spark.read.parquet(f"{tmp_path}/two_centroids"), "cluster").centroid
+    index, _ = assert_good_centres(brute_force.encode(rows, rows, NUMERICS, (), False), two, 2)
+    counted = {(row.cluster, row.label): row.cluster_n for row in clusters}
+    assert counted == Counter(zip(index, rows.label))
+
+
+def test_mixed_study(spark, captured, tmp_path):
+    folder, rows = captured
+
+    def study(seed):
+        return captures.mixed_study(spark, folder, str(tmp_path), [30, 5], 12, seed).collect()
+
+    found, vectors = study(1), brute_force.encode(rows, rows)
+    assert [(row.section, row.k) for row in found[:3]] == [("sweep", k) for k in (5, 12, 30)]
+    for row in found[:3]:
+        index, distances = assert_good_centres(vectors, row.centroids, row.k)
+        mixes = [len(own) * brute_force.entropy(own) for _, own in rows.label.groupby(index)]
+        expected = (len(rows), distances.sum(), sum(mixes) / len(rows))
+        assert (row.n_rows, row.total_cost, row.weighted_entropy) == close_to(expected)
+
+    counts = Counter(zip(brute_force.nearest(vectors, found[1].centroids)[0], rows.label))
+    in_order = sorted(counts, key=lambda cell: (cell[0], cell[1] or ""))
+    assert [row[:5] for row in found[3:]] == [("report", 12, *c, counts[c]) for c in in_order]
+    assert study(2)[2].centroids != found[2].centroids
+
+
+def test_files_of_another_width_are_refused(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(f"{line()},extra\n" * 2 + line())
+    wide, output = f"{tmp_path}/wide.csv", f"{tmp_path}/output"
+    with pytest.raises(ValueError, match="42 column names were given for 43"):
+        captures.read_inferred(spark, wide)
+    with pytest.raises(ValueError, match="42 column names were given for 43"):
+        captures.mixed_study(spark, wide, output)
+    assert captures.label_census(spark, wide, output).collect() == [(1, "normal.", 1)]
+
 
 def test_detection_from_files(spark, captured, tmp_path):
     folder, rows = captured
