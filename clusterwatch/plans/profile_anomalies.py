@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 
 from clusterwatch.operators.detector import DEFAULT_TOP_N
 from clusterwatch.operators.lookup import join_lookup
+from clusterwatch.operators.quality import diagnose_unusable
 from clusterwatch.operators.ranking import first_rows, nth_largest
-from clusterwatch.plans.traffic import archive, archive_by_profile, profile_model
+from clusterwatch.plans.traffic import archive, archive_by_profile, profile_detector, profile_model
+from clusterwatch.sources.schema import FEATURES
+from clusterwatch.sources.tables import read_table
 from clusterwatch.workspace import checkpointed
 
+# A distance summed in another order still ties with the threshold if it is this close.
+ROUNDING = 1e-9
+
 log = logging.getLogger(__name__)
 
 
@@ -56,6 +62,25 @@ def explain_anomalies(spark: SparkSession, data_dir: str, top_n: int = DEFAULT_T
     return explained.select("conn_id", "feature", "profile_id", "contribution", share)
 
 
+def score_incomplete_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connections that other jobs set aside, judged on the features that they do have.
+
+    A missing feature adds nothing to the distance, so it can only make a connection look more
+    ordinary: one that is flagged here would be flagged whatever its missing values were.
+    """
+    detector = profile_detector(spark, data_dir)
+    threshold = F.lit(detector.threshold).cast("double")
+    incomplete = diagnose_unusable(read_table(spark, data_dir, "connections"), FEATURES)
+    return detector.model.assign_incomplete(incomplete.where(threshold.isNotNull())).select(
+        "conn_id",
+        F.col("n_bad").alias("n_missing"),
+        "profile_id",
+        "sq_dist",
+        threshold.alias("threshold"),
+        (F.col("sq_dist") >= threshold * (1 - ROUNDING)).alias("is_anomaly"),
+    )
+
+
 def per_profile_anomalies(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
     """The connections more than three standard deviations above their own profile's mean distance.
 

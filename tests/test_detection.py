@@ -4,14 +4,18 @@ import logging
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from clusterwatch.operators import cells, neighbours
+from clusterwatch.operators import cells, kmeans, neighbours
 from clusterwatch.operators.detector import Detector
 from clusterwatch.operators.features import FeatureSpace
-from clusterwatch.plans import detection
+from clusterwatch.plans import detection, profile_anomalies
+from clusterwatch.plans.backtest import backtest_detector
 from clusterwatch.plans.clusters import kmeans_mixed_assignments
 from clusterwatch.plans.traffic import MIXED, archive, live_features
+from clusterwatch.sources.schema import CATEGORIES, NUMERICS
 from tests import brute_force
 from tests.comparing import (
     assert_close,
@@ -80,8 +84,9 @@ def test_members_of_the_smallest_clusters(spark, data_dir):
     pd.testing.assert_frame_equal(members[expected.columns], expected)
 
 
-def test_mixture_flags_the_extreme_rows_and_not_the_flood(spark, data_dir, traffic):
-    flagged = ordered(detection.mixture_model_anomalies(spark, data_dir), "conn_id")
+def test_mixture_flags_the_extreme_rows_and_not_the_flood(spark, data_dir, traffic, tmp_path):
+    anomalies = detection.mixture_model_anomalies(spark, data_dir, output=str(tmp_path))
+    flagged = ordered(anomalies, "conn_id")
     assert len(flagged) >= 100 > (flagged.surprise > flagged.threshold).sum()
     assert flagged.surprise.min() == flagged.threshold[0]
     is_flagged = traffic.archive.conn_id.isin(flagged.conn_id)
@@ -90,6 +95,76 @@ def test_mixture_flags_the_extreme_rows_and_not_the_flood(spark, data_dir, traff
     _, first, copies = np.unique(traffic.scaled, axis=0, return_index=True, return_counts=True)
     assert not is_flagged[first[copies.argmax()]]
 
+    components = pd.read_parquet(tmp_path / "mixture")
+    logs = [
+        np.log(share) - ((traffic.scaled - mean) ** 2 / var + np.log(2 * np.pi * var)).sum(1) / 2
+        for _, share, mean, var in components.itertuples(index=False)
+    ]
+    surprise = -np.logaddexp.reduce(logs)
+    assert components.share.sum() == close_to(1)
+    assert_close(flagged.surprise, surprise[is_flagged])
+    assert surprise[~is_flagged].max() < flagged.threshold[0]
+
+
+def test_a_run_stopped_in_mid_fit_finishes_in_the_same_folder(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    def run():
+        return detection.detect_anomalies(spark, data_dir, str(tmp_path)).count()
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(kmeans, "fit")
+        run()
+    n_flagged, files = run(), set(tmp_path.rglob("*"))
+    monkeypatch.delattr(kmeans, "fit")
+    assert run() == n_flagged >= 100 and set(tmp_path.rglob("*")) == files
+
+
+def test_the_profile_threshold_is_reported(spark, data_dir, traffic, caplog):
+    with caplog.at_level(logging.INFO, logger="clusterwatch"):
+        profile_anomalies.flag_profile_anomalies(spark, data_dir)
+    _, distances = brute_force.nearest(traffic.mixed, traffic.profile_vectors)
+    assert caplog.records[-1].args[0] == close_to(brute_force.nth_largest(distances, 100))
+
+
+def test_incomplete_connections_are_scored_on_what_they_have(spark, data_dir, traffic):
+    scored = ordered(profile_anomalies.score_incomplete_connections(spark, data_dir), "conn_id")
+    rows = traffic.table("connections").sort_values("conn_id")
+    rows = rows[~rows.conn_id.isin(traffic.archive.conn_id)]
+    present = np.hstack([np.isfinite(rows[list(NUMERICS)]), rows[list(CATEGORIES)].notna()])
+    widths = [1] * len(NUMERICS) + [traffic.archive[name].nunique() - 1 for name in CATEGORIES]
+    squares = (brute_force.encode(rows, traffic.archive)[:, None] - traffic.profile_vectors) ** 2
+    distances = squares.sum(axis=2, where=present.repeat(widths, axis=1)[:, None])
+
+    assert list(scored.conn_id) == list(rows.conn_id)
+    assert list(scored.n_missing) == list((~present).sum(axis=1))
+    assert list(scored.profile_id) == list(traffic.profiles.profile_id.iloc[distances.argmin(1)])
+    assert_close(scored.sq_dist, distances.min(axis=1))
+    _, complete = brute_force.nearest(traffic.mixed, traffic.profile_vectors)
+    assert_close(scored.threshold, brute_force.nth_largest(complete, 100))
+    assert scored.is_anomaly.equals(scored.sq_dist >= scored.threshold * (1 - 1e-9))
+
+
+def test_each_week_is_judged_by_the_weeks_before_it(spark, data_dir, tmp_path):
+    table = pq.read_table(f"{data_dir}/connections.parquet")
+    times = np.array(["2025-02-09T23:59", "2025-02-10", "2025-02-16T23:59", "2025-03-05"], "M8[us]")
+    started_at = pa.array(np.resize(times, len(table)))
+    table = table.drop_columns("started_at").append_column("started_at", started_at)
+    pq.write_table(table, tmp_path / "connections.parquet")
+    rows = brute_force.usable(table.to_pandas())
+
+    report = sorted(backtest_detector(spark, str(tmp_path), k=20).collect())
+    assert [str(week.week_start) for week in report] == ["2025-02-10", "2025-03-03"]
+    for week in report:
+        days = (rows.started_at - pd.Timestamp(week.week_start)).dt.days
+        earlier, own = rows[days < 0], rows[days.between(0, 6)]
+        _, fitted = assert_good_centres(brute_force.encode(earlier, earlier), week.centroids, 20)
+        assert week.threshold == close_to(brute_force.nth_largest(fitted, 100))
+        _, distances = brute_force.nearest(brute_force.encode(own, earlier), week.centroids)
+        flagged, normal = distances >= week.threshold * (1 - 1e-12), own.label == "normal."
+        counts = (len(earlier), len(own), normal.sum(), flagged.sum(), (flagged & normal).sum())
+        assert week[1:6] == counts
+
 
 @pytest.fixture(scope="module")
 def five_nearest(traffic):
@@ -127,3 +202,21 @@ def test_full_reach_finds_the_true_neighbours(
     space = FeatureSpace.fit(stored, MIXED)
     found = neighbours.nearest_neighbours(asking, stored, space, "conn_id", 5, neighbours.EXACT)
     assert_close(ordered(found, "conn_id", "position").sq_dist, five_nearest.ravel())
+
+
+def test_the_reach_is_widened_until_enough_neighbours_are_good(
+    spark, data_dir, five_nearest, monkeypatch
+):
+    monkeypatch.setattr(neighbours, "MIN_ROWS_PER_TOP_PIVOT", 40)
+    monkeypatch.setattr(cells, "MAX_ROWS_PER_CELL", 40)
+    no_reach = neighbours.Effort(0.0, neighbours.SLACK)
+    monkeypatch.setattr(neighbours, "EFFORTS", (no_reach, *neighbours.EFFORTS))
+    stored, asking = archive(spark, data_dir), live_features(spark, data_dir, MIXED)
+    space = FeatureSpace.fit(stored, MIXED)
+
+    def good_share(effort):
+        found = neighbours.nearest_neighbours(asking, stored, space, "conn_id", 5, effort)
+        sq_dists = ordered(found, "conn_id", "position").sq_dist
+        return (sq_dists <= 1.1 * five_nearest[:, -1].repeat(5) + 1e-9).mean()
+
+    assert good_share(no_reach) < 0.9 < good_share(None)
