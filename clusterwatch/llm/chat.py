@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clusterwatch.llm.corpus import per_key, whole_text
+from clusterwatch.llm.corpus import whole_text
 from clusterwatch.workspace import stored
 
 PART_TURNS = 2048
@@ -83,14 +83,17 @@ def maximal_conversations(turn_keys: DataFrame) -> DataFrame:
     prefixes = _rolled(numbered, terms, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
 
     last = [F.max_by(name, "position").alias(name) for name in PREFIX_HASH]
-    # Taking a turn's term out again gives the hash of the prefix that it continues.
-    continued = prefixes.select(*(terms[name].bitwiseXOR(F.col(name)) for name in PREFIX_HASH))
-    maximal = (
-        per_key(prefixes, "conv_id", *last)
+    distinct = (
+        prefixes.groupBy("conv_id")
+        .agg(*last)
         .groupBy(PREFIX_HASH)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(continued.toDF(*PREFIX_HASH).distinct(), PREFIX_HASH, "left_anti")
+        # Spark would otherwise move the anti-join below the grouping, where copies are a hot key.
+        .transform(stored, "conversations")
     )
+    # Taking a turn's term out again gives the hash of the prefix that it continues.
+    continued = prefixes.select(*(terms[name].bitwiseXOR(F.col(name)) for name in PREFIX_HASH))
+    maximal = distinct.join(continued.toDF(*PREFIX_HASH).distinct(), PREFIX_HASH, "left_anti")
     kept = prefixes.join(maximal.select("conv_id", "n_copies"), "conv_id")
     return kept.select(*TURN_KEY, "position", "n_copies")
 
