@@ -68,8 +68,7 @@ def components_in_groups(
     connects any large family of similar nodes at linear cost. Only the nodes that then lie outside
     the group's heaviest component meet all the others, so no link is missed.
     """
-    totals = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
-    shared = stored(members.join(lookup_side(totals.where("n > 1").drop("n")), "group"), "groups")
+    shared = _in_shared_groups(members)
     is_heavy = F.col("total") > first_tile_weight
 
     n_tiles = F.when(is_heavy, F.ceil(2 * F.col("total") / first_tile_weight)).otherwise(1)
@@ -80,20 +79,32 @@ def components_in_groups(
     heavy = shared.where(is_heavy)
     if heavy.isEmpty():
         return components
-    unsettled = stored(_pairs_of_tiles(heavy, components, second_tile_weight), "tiles")
+    labelled = heavy.join(components, "node", "left")
+    labelled = stored(labelled.withColumn("component", F.coalesce("component", "node")), "groups")
+    unsettled = stored(_pairs_of_tiles(labelled, second_tile_weight), "tiles")
     if unsettled.isEmpty():
         return components
     return connected_components(components.union(find_links(unsettled)))
 
 
+def tiles_for_all_pairs(members: DataFrame, tile_weight: int) -> DataFrame:
+    """The ``members`` in tiles of bounded weight, such that any two of a group share a tile."""
+    alone = _in_shared_groups(members).withColumn("component", F.col("node"))
+    return stored(_pairs_of_tiles(alone, tile_weight), "tiles")
+
+
+def _in_shared_groups(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their group, with its ``total`` weight."""
+    totals = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
+    return stored(members.join(lookup_side(totals.where("n > 1").drop("n")), "group"), "groups")
+
+
 def _draw(seed: int, n: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "group", "node"), n)
 
 
-def _pairs_of_tiles(members: DataFrame, components: DataFrame, tile_weight: int) -> DataFrame:
+def _pairs_of_tiles(labelled: DataFrame, tile_weight: int) -> DataFrame:
     """Tiles in which each node outside its group's heaviest component meets every other node."""
-    labelled = members.join(components, "node", "left")
-    labelled = stored(labelled.withColumn("component", F.coalesce("component", "node")), "groups")
     weights = labelled.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
     cores = per_key(weights, "group", F.max(F.struct("weight", "component")).alias("core"))
 

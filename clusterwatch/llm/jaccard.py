@@ -16,8 +16,9 @@ Shingles are compared as 64-bit hashes.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterwatch.llm import arrays
-from clusterwatch.llm.components import components_in_groups
+from clusterwatch.llm.components import components_in_groups, tiles_for_all_pairs
 from clusterwatch.llm.corpus import documents, per_key, texts_of, with_ids, without_ids
 from clusterwatch.llm.rtree import CountVectorTree, similar_enough
 from clusterwatch.llm.words import shingle_sets
@@ -51,26 +52,11 @@ def near_duplicate_groups(
     shingle and no link. Texts of any length count whole. Null and repeated ids are settled by
     ``corpus.documents``. Other columns are ignored, and no rows give no rows.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    texts = texts_of(docs)
-
-    classes = stored(_classes_of_equal_sets(texts, width), "shingle-classes")
-    distinct = without_ids(texts, classes.where("doc_id != node"))
-    linkable = (
-        classes.where("doc_id = node AND n_shingles > 0")
-        .join(_private_shingles(distinct, width, least), "doc_id", "left")
-        .where(F.coalesce("n_private", F.lit(0)) <= _may_lack(least))
-    )
-    sets = stored(_shingles(with_ids(texts, linkable), width).toDF("node", "shingles"), "shingles")
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, least)
+    least = _as_fraction(threshold)
+    classes, sets = _classes_and_linkable_sets(texts_of(docs), width, least)
 
     def find_links(tiled: DataFrame) -> DataFrame:
-        rows = tiled.select("group", "tile", "node", "component").join(sets, "node")
-        return rows.groupBy("group", "tile").applyInArrow(link_tile, "node long, other long")
+        return _per_tile(tiled, sets, partial(_spanning_links, least), "node long, other long")
 
     groups = _prefix_groups(sets, least)
     components = components_in_groups(groups, find_links, tile_shingles, tile_shingles)
@@ -78,12 +64,52 @@ def near_duplicate_groups(
     return classes.join(components, "node", "left").select("doc_id", "n_shingles", component_id)
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and each document's ``representative`` in those links.
+
+    A link has the smaller ``doc_id``, the ``other_id`` and their ``similarity``. Documents with
+    equal sets are represented by the first. A family of n near copies has up to n² / 2 links, so
+    prefer ``near_duplicate_groups`` where the groups are enough. Odd rows are treated as there.
+    """
+    least = _as_fraction(threshold)
+    classes, sets = _classes_and_linkable_sets(texts_of(docs), width, least)
+    tiled = tiles_for_all_pairs(_prefix_groups(sets, least), tile_shingles)
+    schema = "doc_id long, other_id long, similarity double"
+    links = _per_tile(tiled, sets, partial(_all_links, least), schema).distinct()
+    return links, classes.select("doc_id", F.col("node").alias("representative"))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each ``near_duplicate_groups``, with all its columns."""
     groups = near_duplicate_groups(docs, width, threshold)
     return without_ids(documents(docs), groups.where("doc_id != component_id"))
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _classes_and_linkable_sets(
+    texts: DataFrame, width: int, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Steps 1 and 2: each document's ``node``, and the ``shingles`` of the nodes that are left."""
+    if width < 1:
+        raise ValueError("a shingle must have at least one word")
+    classes = stored(_classes_of_equal_sets(texts, width), "shingle-classes")
+    distinct = without_ids(texts, classes.where("doc_id != node"))
+    linkable = (
+        classes.where("doc_id = node AND n_shingles > 0")
+        .join(_private_shingles(distinct, width, threshold), "doc_id", "left")
+        .where(F.coalesce("n_private", F.lit(0)) <= _may_lack(threshold))
+    )
+    sets = _shingles(with_ids(texts, linkable), width).toDF("node", "shingles")
+    return classes, stored(sets, "shingles")
+
+
 def _may_lack(threshold: Fraction) -> Column:
     """How many of a document's ``n_shingles`` a document linked to it can be without."""
     spare = 1 - threshold
@@ -160,13 +186,28 @@ def _prefix_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _links_in_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+def _per_tile(
+    tiled: DataFrame,
+    sets: DataFrame,
+    link: Callable[[pa.Table, Sequence[np.ndarray]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``link`` with each tile's members, in the order of their ids, and with their sets."""
+
+    def apply(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        return link(tile, [shingles.values.to_numpy() for shingles in tile["shingles"]])
+
+    rows = tiled.select("group", "tile", "node", "component").join(sets, "node")
+    return rows.groupBy("group", "tile").applyInArrow(apply, schema)
+
+
+def _spanning_links(threshold: Fraction, tile: pa.Table, sets: Sequence[np.ndarray]) -> pa.Table:
     """Flood each component from its first set, and link what the flood reaches to it.
 
     A set leaves the tree as soon as it is reached, so a family of n near copies takes about n
     verifications and not n².
     """
-    sets = [shingles.values.to_numpy() for shingles in tile["shingles"]]
     components = tile["component"].to_pylist()
     tree = CountVectorTree(sets)
     unreached = defaultdict(list)
@@ -184,12 +225,27 @@ def _links_in_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         while frontier and unreached:
             index = frontier.pop()
             for other in tree.candidates(index, threshold):
-                if components[other] in unreached and _similar(sets[index], sets[other], threshold):
-                    frontier += reach(components[other])
-                    links.append((components[other], origin))
+                component = components[other]
+                if component in unreached and _verified(sets[index], sets[other], threshold):
+                    frontier += reach(component)
+                    links.append((component, origin))
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
 
 
-def _similar(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> bool:
+def _all_links(threshold: Fraction, tile: pa.Table, sets: Sequence[np.ndarray]) -> pa.Table:
+    tree, links = CountVectorTree(sets), []
+    for index, one in enumerate(sets):
+        tree.remove(index)
+        for other in tree.candidates(index, threshold):
+            if similarity := _verified(one, sets[other], threshold):
+                links.append((index, other, similarity))
+    first, second, similarity = np.array(links).reshape(-1, 3).T
+    doc_id, other_id = (tile["node"].take(side.astype(np.int64)) for side in (first, second))
+    return pa.table({"doc_id": doc_id, "other_id": other_id, "similarity": similarity})
+
+
+def _verified(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> float:
+    """The Jaccard similarity of two ascending sets if it reaches the threshold, and else 0."""
     overlap = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
-    return similar_enough(overlap, len(one), len(other), threshold)
+    is_link = similar_enough(overlap, len(one), len(other), threshold)
+    return overlap / (len(one) + len(other) - overlap) if is_link else 0.0

@@ -144,7 +144,7 @@ def balance(
     its rest waits for its turn among the shorter pieces.
     """
     waiting = sorted((-length, piece, 0) for piece, length in enumerate(lengths))
-    # Pieces only get shorter, so a sequence that has moved from `by_fill` to `by_cost` fits them all.
+    # Pieces only get shorter, so a sequence that has moved to `by_cost` has room for any of them.
     by_fill = [(0, sequence, 0.0) for sequence in range(-(-sum(lengths) // capacity))]
     by_cost: list[tuple[float, int, int]] = []
     while waiting:

@@ -4,8 +4,9 @@
    repeat if a document with a smaller id has it too.
 2. Repeats that follow each other form a run. A run covers a shared passage but for the partial
    chunks at its ends, so each end is compared word by word with the first text that has it.
-3. Passages that are then long enough are cut out.
+3. Shared stretches that touch are one passage, and those that are long enough are cut out.
 
+A passage is found through a whole chunk in it. One of 40 words or more all but certainly has one.
 A chunk in any number of documents is counted before the shuffle, and asks once for its source.
 """
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from clusterwatch.llm.jaccard import near_duplicate_groups
+from clusterwatch.llm.jaccard import near_duplicate_groups, similar_pairs
 from clusterwatch.llm.rtree import CountVectorTree
 from clusterwatch.llm.words import shingle_sets
 from tests.llm import corpora
@@ -67,7 +67,8 @@ def test_the_tree_keeps_every_similar_set_and_prunes_nearly_all_others():
         tree.remove(index)
         candidates = set(tree.candidates(index, Fraction(4, 5)))
         later = enumerate(map(set, sets[index + 1 : index + 3]), index + 1)
-        assert {i for i, other in later if 5 * len(one & other) >= 4 * len(one | other)} <= candidates
+        similar = {i for i, other in later if 5 * len(one & other) >= 4 * len(one | other)}
+        assert similar <= candidates
         assert all(candidate > index for candidate in candidates)
         n_candidates += len(candidates)
     assert 100 < n_candidates <= 300
@@ -82,5 +83,19 @@ def test_components_are_those_of_all_pairs(spark, width, percent, tile):
     assert sorted(found.collect()) == all_pairs(rows, width, percent)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rows = family_rows()
+    sets = {doc_id: frozenset(shingles(text, 5)) for doc_id, text in corpora.by_id(rows).items()}
+    firsts = {own: doc_id for doc_id, own in sorted(sets.items(), reverse=True) if own}
+    expected = [
+        (*sorted((firsts[a], firsts[b])), len(a & b) / len(a | b))
+        for a, b in combinations(firsts, 2)
+        if 9 * len(a & b) >= 4 * (len(a) + len(b))
+    ]
+    links, members = similar_pairs(corpora.frame(spark, rows), tile_shingles=5_000)
+    assert sorted(links.collect()) == sorted(expected)
+    assert dict(members.collect()) == {i: firsts.get(own, i) for i, own in sets.items()}
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(corpora.frame(spark, [])).collect() == []
