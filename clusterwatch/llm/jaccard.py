@@ -172,10 +172,11 @@ def _prefix_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     held = sets.select(
         "node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle")
     )
-    counts = per_key(held, "shingle", F.count("*").alias("holders"), F.min("node").alias("group"))
+    counts = held.groupBy("shingle").agg(F.count("*"), F.min("node"))
+    shared = stored(counts.toDF("shingle", "holders", "group").where("holders > 1"), "holders")
     from_last = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("group"))
     return (
-        held.join(counts.where("holders > 1"), "shingle")
+        held.join(shared, "shingle")
         .groupBy("node", "n_shingles", "holders", "group")
         .count()
         .withColumn("n_before", F.col("n_shingles") - F.sum("count").over(from_last))
