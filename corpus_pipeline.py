@@ -11,6 +11,7 @@ called, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from clusterwatch.llm.queries import fit_toxicity
 from clusterwatch.llm.substrings import remove_repeated_passages
 from clusterwatch.llm.toxicity import drop_toxic
 from clusterwatch.llm.vocabulary import Vocabulary
+from clusterwatch.session import build_session
 from clusterwatch.sources.tables import read_table
 from clusterwatch.workspace import stored
 
@@ -85,3 +87,15 @@ def _shortened(
         columns["n_chars"] = F.when(is_changed, length).otherwise(columns["n_chars"])
     kept = edited.where(~is_changed | F.col("text").rlike(r"\S"))
     return kept.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
