@@ -72,7 +72,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         chain_log=6,
         search_log=1,
     )
-    # Filled up on both sides, the two dictionaries have equal hash tables and offsets of equal cost.
+    # Filled up on both sides, the dictionaries have equal hash tables and offsets of equal cost.
     content = content.rjust(DICTIONARY_BYTES, SEPARATOR) + SEPARATOR * (16 << 10)
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)

@@ -50,9 +50,9 @@ def repeated_lines(texts: DataFrame, min_similarity: float, max_bits: int) -> Da
     """The ``doc_id`` and ``line`` number, from 0, of all lines but the first of each group.
 
     Two normalised lines are linked if their fingerprints share a block and differ in at most
-    ``max_bits``, and their edit distance in words is at most ``1 - min_similarity`` times the longer
-    one's words. The first line is the one with the smallest ``doc_id``, which must be unique, and
-    then number. Lines end at a line feed, and those without a letter are never repeats.
+    ``max_bits``, and their edit distance in words is at most ``1 - min_similarity`` times the
+    longer one's words. The first line is the one with the smallest ``doc_id``, which must be
+    unique, and then number. Lines end at a line feed, and those without a letter are never repeats.
     """
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = lines.select("doc_id", "line", _words("content").alias("words"))

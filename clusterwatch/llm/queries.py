@@ -41,10 +41,8 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, and its ids' CRC-32."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), Vocabulary.load())
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "sequence_cost"
-    )
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ("sequence_id", "offset", "sequence_cost")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ NEAR_DUPLICATE_COMPONENTS = r"""
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
     ), links AS (
-        SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        SELECT one, other
+        FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
         WHERE 100 * n >= 85 * (a.n_shingles + b.n_shingles - n)
     ), reached(doc_id, reaches) AS (
         SELECT doc_id, doc_id FROM documents

@@ -14,7 +14,7 @@ from tests.llm.test_toxicity import LABELS, labelled_texts
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
-    """A data folder, its texts, and per stage the texts that change, with None for those that go."""
+    """A data folder, its texts, and per stage the texts that change; None for those that go."""
     rng = random.Random(1)
     labelled = list(labelled_texts(1, 300))
     original, passage, own = corpora.words(rng, 200), corpora.prose(rng, 60), corpora.prose(rng, 90)
