@@ -251,6 +251,7 @@ def test_a_stop_between_days_keeps_the_first_and_a_closed_day_is_set_aside(
 
 
 def test_a_task_sends_only_its_best_distinct_connections_to_the_leaderboard(spark):
-    scored = spark.range(0, 60_000, 1, 2).selectExpr("id div 3 AS conn_id", "1D * conn_id AS sq_dist")
+    thrice = spark.range(0, 60_000, 1, 2).selectExpr("id div 3 AS conn_id")
+    scored = thrice.selectExpr("conn_id", "double(conn_id) AS sq_dist")
     sent = sorted(row.conn_id for row in leaderboard.contenders(scored, 2).collect())
     assert sent == [9998, 9999, 19_998, 19_999]
