@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from clusterwatch.llm.corpus import lookup_side, per_key
 from clusterwatch.workspace import stored
 
+# Tiles of a few nodes each connect a family of up to about e to this power of them.
+CONNECTED_LOG_TILES = 7
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of each ``node``, named after its smallest node, which is not listed.
@@ -71,7 +74,10 @@ def components_in_groups(
     shared = _in_shared_groups(members)
     is_heavy = F.col("total") > first_tile_weight
 
-    n_tiles = F.when(is_heavy, F.ceil(2 * F.col("total") / first_tile_weight)).otherwise(1)
+    # A random graph is only connected if its degree keeps up with the logarithm of its size.
+    n_full = F.col("total") / first_tile_weight
+    growth = F.greatest(F.log(n_full) / CONNECTED_LOG_TILES, F.lit(1))
+    n_tiles = F.when(is_heavy, F.ceil(2 * n_full / growth)).otherwise(1)
     tiles = F.array_distinct(F.array(_draw(1, n_tiles), _draw(2, n_tiles)))
     tiled = shared.select("*", F.col("node").alias("component"), F.explode(tiles).alias("tile"))
     components = connected_components(find_links(tiled))
