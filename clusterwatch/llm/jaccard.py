@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from clusterwatch.llm import arrays
 from clusterwatch.llm.components import components_in_groups, tiles_for_all_pairs
-from clusterwatch.llm.corpus import documents, per_key, texts_of, with_ids, without_ids
+from clusterwatch.llm.corpus import documents, lookup_side, per_key, texts_of, with_ids, without_ids
 from clusterwatch.llm.rtree import CountVectorTree, similar_enough
 from clusterwatch.llm.words import shingle_sets
 from clusterwatch.workspace import stored
@@ -167,7 +167,9 @@ def _prefix_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Memberships such that any two linked sets have a ``group`` in common.
 
     Put all shingles in one order: rarest first, then by their first holder. The first shingle that
-    two linked sets share has at most ``_may_lack`` shingles before it in either of them.
+    two linked sets share has at most ``_may_lack`` shingles before it in either of them. The
+    smaller set can lack only about half as many, so a group is dropped unless it comes that early
+    for some member. That disposes of a template which many documents fill in differently.
     """
     held = sets.select(
         "node", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle")
@@ -175,16 +177,19 @@ def _prefix_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     counts = held.groupBy("shingle").agg(F.count("*"), F.min("node"))
     shared = stored(counts.toDF("shingle", "holders", "group").where("holders > 1"), "holders")
     from_last = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("group"))
-    return (
+    is_early = F.col("n_before") <= _may_lack(2 * threshold / (1 + threshold))
+    members = (
         held.join(shared, "shingle")
         .groupBy("node", "n_shingles", "holders", "group")
         .count()
         .withColumn("n_before", F.col("n_shingles") - F.sum("count").over(from_last))
         .where(F.col("n_before") <= _may_lack(threshold))
-        .select("group", "node", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
-        .distinct()
+        .groupBy("group", "node", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
+        .agg(F.max(is_early).alias("is_early"))
         .transform(stored, "prefix-groups")
     )
+    promising = lookup_side(members.where("is_early").select("group").distinct())
+    return members.join(promising, "group").drop("is_early")
 
 
 def _per_tile(

@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -83,16 +83,27 @@ def test_components_are_those_of_all_pairs(spark, width, percent, tile):
     assert sorted(found.collect()) == all_pairs(rows, width, percent)
 
 
-def test_every_link_between_different_sets_is_listed_once(spark):
-    rows = family_rows()
-    sets = {doc_id: frozenset(shingles(text, 5)) for doc_id, text in corpora.by_id(rows).items()}
+def borderline_rows():
+    """Pairs of word sets with every small number of common and of own words."""
+    texts = []
+    for pair, (n_common, *n_own) in enumerate(product(range(1, 26), range(4), range(7))):
+        common = [f"{pair}-{i}" for i in range(n_common)]
+        own = ([f"{pair}-{side}-{i}" for i in range(n)] for side, n in enumerate(n_own))
+        texts += [" ".join(common + words) for words in own]
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize(("make_rows", "width"), [(family_rows, 5), (borderline_rows, 1)])
+def test_every_link_between_different_sets_is_listed_once(spark, make_rows, width):
+    rows = make_rows()
+    sets = {i: frozenset(shingles(text, width)) for i, text in corpora.by_id(rows).items()}
     firsts = {own: doc_id for doc_id, own in sorted(sets.items(), reverse=True) if own}
     expected = [
         (*sorted((firsts[a], firsts[b])), len(a & b) / len(a | b))
         for a, b in combinations(firsts, 2)
         if 9 * len(a & b) >= 4 * (len(a) + len(b))
     ]
-    links, members = similar_pairs(corpora.frame(spark, rows), tile_shingles=5_000)
+    links, members = similar_pairs(corpora.frame(spark, rows), width, tile_shingles=5_000)
     assert sorted(links.collect()) == sorted(expected)
     assert dict(members.collect()) == {i: firsts.get(own, i) for i, own in sets.items()}
 
