@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from clusterwatch.llm import arrays
 
@@ -23,16 +24,21 @@ MAX_CHUNK_WORDS = 24
 HASH_BITS = 32
 # A fixed random number for each byte value.
 GEAR = arrays.digests(pa.array([bytes([byte]) for byte in range(256)])).astype(np.uint32)
-IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 class Chunks(NamedTuple):
-    """Per chunk: the index of its text, its words' place in that text, and its digest."""
+    """Per chunk: the index of its text, its words' place in that text, and its digest.
+
+    Every text that has the words from ``context_start`` up to ``context_stop`` has the chunk too.
+    Where an end of the text had a say in the cuts, the context reaches beyond that end.
+    """
 
     text: np.ndarray
     first_word: np.ndarray
     n_words: np.ndarray
     digest: np.ndarray
+    context_start: np.ndarray
+    context_stop: np.ndarray
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -47,8 +53,9 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def cut_into_chunks(texts: pa.Array) -> Chunks:
-    """Chunks that together hold every word once. Words lie between ASCII white space."""
-    data, offsets = arrays.flat_bytes(texts)
+    """Chunks that hold every word once. Any run of ASCII white space counts as one space."""
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    data, offsets = arrays.flat_bytes(pc.binary_join(words, pa.scalar(" ", texts.type)))
     starts, stops = _word_spans(data, offsets)
     word_offsets = np.searchsorted(starts, offsets)
     text = np.repeat(np.arange(len(texts)), np.diff(word_offsets))
@@ -68,17 +75,24 @@ def cut_into_chunks(texts: pa.Array) -> Chunks:
 
     begins = np.concatenate([[True], is_peak])
     begins[word_offsets] = True
-    begins[:-1] = arrays.positions_within(np.flatnonzero(begins)) % MAX_CHUNK_WORDS == 0
+    since_peak = arrays.positions_within(np.flatnonzero(begins))
+    begins[:-1] = since_peak % MAX_CHUNK_WORDS == 0
     edges = np.flatnonzero(begins)
     first, last = edges[:-1], edges[1:] - 1
 
     spans = np.append(np.column_stack([starts[first], stops[last]]), len(data))
     digest = arrays.digests(arrays.as_binary(data, spans)[::2])
-    return Chunks(text[first], first - word_offsets[text[first]], np.diff(edges), digest)
+
+    # The context begins with the first byte in the hash of the first word that the peak had to beat.
+    first_rival = np.maximum(first - since_peak[first] - 1 - HORIZON, -1)
+    first_byte = np.append(stops, 0)[first_rival] - HASH_BITS
+    context = np.searchsorted(starts, first_byte, "right") - 1, last + 1 + HORIZON
+    origin = word_offsets[text[first]]
+    return Chunks(text[first], first - origin, np.diff(edges), digest, *(context - origin))
 
 
 def _word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    in_word = ~IS_SPACE[data]
+    in_word = data != ord(" ")
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[1:] & in_word[:-1]
     joined[offsets] = False

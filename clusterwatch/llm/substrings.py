@@ -1,182 +1,212 @@
 """Removal of long passages that an earlier document already has, by content-defined chunking.
 
-1. Texts are cut into chunks (``chunks``), and the chunks are grouped by digest. A chunk is a
-   repeat if a document with a smaller id has it too.
-2. Repeats that follow each other form a run. A run covers a shared passage but for the partial
-   chunks at its ends, so each end is compared word by word with the first text that has it.
-3. Shared stretches that touch are one passage, and those that are long enough are cut out.
-
-A passage is found through a whole chunk in it. One of 40 words or more all but certainly has one.
-A chunk in any number of documents is counted before the shuffle, and asks once for its source.
+1. Texts are cut into chunks (``chunks``), and the chunks are grouped by digest.
+2. Chunks that other documents have too form runs. A repeated passage cannot hold an unshared chunk
+   with its context, so it lies in a *stretch*: a run and the few words up to those contexts' ends.
+3. Stretches are grouped by digest in turn, and the copies in later documents go as a whole.
+4. The first copies are compared in windows as long as the shortest passage. That finds the very
+   word at which a passage ends, and spares runs that only string together short, common phrases.
+
+No step can lose a passage. A chunk in any number of documents is counted before the shuffle.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import starmap, takewhile
-from operator import eq
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from clusterwatch.llm import arrays
-from clusterwatch.llm.chunks import cut_into_chunks
-from clusterwatch.llm.corpus import documents, edited, per_key, whole_text, with_ids
+from clusterwatch.llm.chunks import Chunks, cut_into_chunks
+from clusterwatch.llm.corpus import documents, edited, lookup_side, per_key, whole_text
+from clusterwatch.llm.words import split_words, window_hashes
 from clusterwatch.workspace import stored
 
 MIN_WORDS = 50
 WORD = r"[^ \t-\r]+"
-
-# `origin` is where the same chunk first comes in the same document.
-CHUNKS = "digest long, doc_id long, first_word int, n_words int, origin int"
-CUT = "struct<text: binary, passages: array<struct<first_word: int, n_words: int, source: long>>>"
+BATCH_BYTES = 1 << 20
+# Stands for all places where cuts are so rare that a passage may hold no chunk with its context.
+UNCUT_DIGEST = 0
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All documents, without the passages of ``min_words`` or more that smaller ids have too.
 
-    The document with the smallest id keeps a passage, and repeats within one document stay. Two
-    columns are added: ``removed_words``, and ``removed_passages`` with each one's ``first_word``
-    in the old text, its ``n_words`` and the ``source`` document of its beginning. Of the white
-    space around a removed passage, one side stays to divide what is left.
+    The document with the smallest id keeps a passage, and repeats within one document stay. Case
+    matters, and the kind of white space between words does not. Two columns are added:
+    ``removed_words``, and ``removed_passages`` with each one's ``first_word`` in the old text, its
+    ``n_words`` and the ``source`` document of its beginning. Of the white space around a removed
+    passage, one side stays to divide what is left.
 
     A text with nothing to remove, null and empty ones among them, is unchanged, and texts of any
     length are searched whole. Null and repeated ids are settled by ``corpus.documents``. Other
     columns pass through, unless they have an added column's name. No rows give no rows.
     """
     docs = documents(docs)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    runs = stored(_runs_of_repeats(texts.mapInArrow(_chunk_batches, CHUNKS)), "runs")
-    edits = stored(_with_source_words(runs, texts, min_words), "run-sources")
-    cut_type = to_arrow_type(DataType.fromDDL(CUT))
+    found = repeated_passages(docs.select(F.col("doc_id").cast("long"), whole_text()), min_words)
+    listed = F.sort_array(F.collect_list(F.struct("first_word", "n_words", "source")))
+    edits = found.groupBy("doc_id").agg(listed.alias("passages"))
+    edits = lookup_side(edits, 1 + 3 * F.size("passages"))
 
-    @F.arrow_udf(CUT)
-    def cut_out(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), runs.to_pylist())
-        return pa.array([own and _cut_out(text, own, min_words) for text, own in rows], cut_type)
+    @F.arrow_udf("binary")
+    def cut_out(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), passages.to_pylist())
+        return pa.array([own and _cut_out(text, own) for text, own in rows], pa.binary())
 
+    affected = F.when(edits["passages"].isNotNull(), docs["text"].cast("binary"))
     # The flag keeps the optimizer from copying the call into filters on its result.
-    affected = F.when(edits["runs"].isNotNull(), docs["text"].cast("binary"))
-    cut = cut_out.asNondeterministic()(affected, edits["runs"])
-    passages = F.coalesce("removed_passages.passages", F.array())
-    return edited(docs, edits, {"removed_passages": cut}).withColumns(
+    shortened = cut_out.asNondeterministic()(affected, edits["passages"])
+    passages = F.coalesce(edits["passages"], F.array())
+    results = {
+        "text": F.coalesce(shortened.cast("string"), docs["text"]),
+        "removed_passages": passages,
+        "removed_words": F.aggregate(passages["n_words"], F.lit(0), lambda sum_, n: sum_ + n),
+    }
+    return edited(docs, edits, results)
+
+
+def repeated_passages(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The ``doc_id``, ``first_word``, ``n_words`` and ``source`` of each passage to remove.
+
+    Passages hold exactly the words that lie in a run of ``min_words`` words which a document with a
+    smaller id has too. ``texts`` must have a unique long ``doc_id`` and a ``text`` without nulls.
+    """
+    if min_words < 1:
+        raise ValueError("a passage must have at least one word")
+    spans = _shared_spans(_chunks(texts, min_words), min_words)
+    stretches = _with_source(stored(_stretches(texts, spans), "stretches"))
+    is_copy = F.col("source") < F.col("doc_id")
+    stretches = stored(stretches.withColumn("text", F.when(~is_copy, F.col("text"))), "stretches")
+
+    windows = _with_source(_windows(stretches.where(~is_copy), min_words), only_shared=True)
+    place = ["doc_id", "start", "stop", "source"]
+    return _merged(stretches.select(place).union(windows.select(place)).where(is_copy))
+
+
+def _with_source(rows: DataFrame, only_shared: bool = False) -> DataFrame:
+    """Add the ``source`` of each row's ``digest``: the first document that has it."""
+    holders = F.min("doc_id").alias("source"), F.max("doc_id").alias("last_holder")
+    firsts = per_key(rows, "digest", *holders)
+    firsts = firsts.where("source < last_holder") if only_shared else firsts
+    return rows.join(firsts.drop("last_holder"), "digest")
+
+
+def _chunks(texts: DataFrame, min_words: int) -> DataFrame:
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_batches(batches, BATCH_BYTES):
+            yield _chunk_rows(batch["doc_id"], cut_into_chunks(batch["text"]), min_words)
+
+    return texts.mapInArrow(chunk, "digest long, doc_id long, number int, start int, stop int")
+
+
+def _chunk_rows(doc_ids: pa.Array, chunks: Chunks, min_words: int) -> pa.RecordBatch:
+    """Each chunk, with the ``start`` and ``stop`` of its stretch if neither neighbour is shared."""
+    n_words = np.bincount(chunks.text, chunks.n_words)[chunks.text]
+    number = arrays.positions_within(arrays.run_offsets(chunks.text))
+    is_last = chunks.first_word + chunks.n_words == n_words
+    inner_start = np.maximum(chunks.context_start + 1, 0)
+    inner_stop = np.minimum(chunks.context_stop - 1, n_words)
+    start = np.where(number == 0, 0, np.roll(inner_start, 1))
+    stop = np.where(is_last, n_words, np.roll(inner_stop, -1))
+
+    uncut = np.flatnonzero(stop - inner_start >= min_words)
+    rows = np.append(np.arange(len(number)), uncut)
+    places = {"number": number, "start": start, "stop": stop}
+    return pa.record_batch(
         {
-            "text": F.coalesce(F.col("removed_passages.text").cast("string"), "text"),
-            "removed_words": F.aggregate(passages["n_words"], F.lit(0), lambda sum_, n: sum_ + n),
-            "removed_passages": passages,
+            "digest": np.append(chunks.digest, np.full(len(uncut), UNCUT_DIGEST)),
+            "doc_id": doc_ids.take(chunks.text[rows]),
+            **{name: values[rows].astype(np.int32) for name, values in places.items()},
         }
     )
 
 
-def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_batches(batches, 1 << 20):
-        chunks = cut_into_chunks(batch["text"])
-        _, first, which = np.unique(
-            arrays.chained(chunks.digest, chunks.text), return_index=True, return_inverse=True
-        )
-        yield pa.record_batch(
-            {
-                "digest": chunks.digest,
-                "doc_id": batch["doc_id"].take(chunks.text),
-                "first_word": chunks.first_word.astype(np.int32),
-                "n_words": chunks.n_words.astype(np.int32),
-                "origin": chunks.first_word[first[which]].astype(np.int32),
-            }
-        )
+def _shared_spans(chunks: DataFrame, min_words: int) -> DataFrame:
+    """The ``start`` and ``stop`` of each stretch that is long enough to hold a passage."""
+    # The unshared chunks before a chunk are the same number throughout a run.
+    n_shared = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("number"))
+    return (
+        _with_source(chunks, only_shared=True)
+        .withColumn("run", F.col("number") - n_shared)
+        .groupBy("doc_id", "run")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .where(F.col("stop") - F.col("start") >= min_words)
+    )
 
 
-def _runs_of_repeats(chunks: DataFrame) -> DataFrame:
-    """Per run: its words from ``start`` to ``stop``, and where its ``head`` and ``tail`` were."""
-    firsts = per_key(
-        chunks,
-        "digest",
-        F.min("doc_id").alias("source"),
-        F.max("doc_id").alias("last_holder"),
-        F.min_by("origin", "doc_id").alias("word"),
-    )
-    repeats = chunks.join(firsts.where("source < last_holder"), "digest").where("source < doc_id")
+def _stretches(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The spans with their words as ``text``, and its ``digest``."""
+
+    def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_batches(batches, BATCH_BYTES):
+            yield pa.RecordBatch.from_pylist([*chain(*map(_excerpts, batch.to_pylist()))])
 
-    # The words before a chunk that are no repeats are the same number throughout a run.
-    so_far = F.sum("n_words").over(Window.partitionBy("doc_id").orderBy("first_word"))
-    stop = F.col("first_word") + F.col("n_words")
-    tail = F.struct("source", (F.col("word") + F.col("n_words")).alias("word"))
+    listed = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "stop")).alias("spans"))
     return (
-        repeats.withColumn("run", stop - so_far)
-        .groupBy("doc_id", "run")
-        .agg(
-            F.min("first_word").alias("start"),
-            F.max(stop).alias("stop"),
-            F.min_by(F.struct("source", "word"), "first_word").alias("head"),
-            F.max_by(tail, "first_word").alias("tail"),
-        )
+        texts.withColumn("text", F.col("text").cast("binary"))
+        .join(lookup_side(listed, 1 + 2 * F.size("spans")), "doc_id")
+        .mapInArrow(excerpt, "doc_id long, start long, stop long, text binary")
+        .withColumns({"text": F.col("text").cast("string"), "digest": F.xxhash64("text")})
     )
 
 
-def _with_source_words(runs: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Each document's ``runs``, with the ``reach`` words ``before`` and ``after`` at the source."""
-    places = runs.select(F.inline(F.array("head", "tail"))).toDF("doc_id", "word")
-    wanted = places.groupBy("doc_id").agg(F.collect_set("word").alias("wanted"))
-    words = F.regexp_extract_all("text", F.lit(WORD), 0).alias("words")
-    n_before = F.least("word", F.lit(reach))
-    around = (
-        with_ids(texts, places)
-        .join(wanted, "doc_id")
-        .select("doc_id", words, "wanted")
-        .select("doc_id", "words", F.explode("wanted").alias("word"))
-        .select(
-            F.struct(F.col("doc_id").alias("source"), "word").alias("place"),
-            F.concat_ws(" ", F.slice("words", F.col("word") - n_before + 1, n_before)),
-            F.concat_ws(" ", F.slice("words", F.col("word") + 1, reach)),
-        )
-        .toDF("place", "before", "after")
-        .transform(stored, "source-words")
-    )
-    sides = (F.col(side).cast("binary").alias(side) for side in ("before", "after"))
-    run = F.struct("start", "stop", "head.source", *sides)
+def _excerpts(doc: dict) -> list[dict]:
+    doc_id, words = doc["doc_id"], doc["text"].split()
+    return [
+        {"doc_id": doc_id, "start": start, "stop": stop, "text": b" ".join(words[start:stop])}
+        for start, stop in doc["spans"]
+    ]
+
+
+def _windows(stretches: DataFrame, width: int) -> DataFrame:
+    """The ``digest``, ``start`` and ``stop`` of every run of ``width`` words in the stretches."""
+
+    def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_batches(batches, BATCH_BYTES):
+            digests, offsets = window_hashes(split_words(batch["text"], keep_case=True), width)
+            place = batch.select(["doc_id", "start"])
+            yield place.append_column("digests", arrays.as_lists(digests, offsets))
+
+    start = F.col("start") + F.col("shift")
     return (
-        runs.join(around.select(F.col("place").alias("head"), "before"), "head")
-        .join(around.select(F.col("place").alias("tail"), "after"), "tail")
-        .groupBy("doc_id")
-        .agg(F.collect_list(run).alias("runs"))
+        stretches.select("doc_id", "start", "text")
+        .mapInArrow(slide, "doc_id long, start long, digests array<long>")
+        .select("doc_id", "start", F.posexplode("digests").alias("shift", "digest"))
+        .select("digest", "doc_id", start.alias("start"), (start + width).alias("stop"))
     )
 
 
-def _cut_out(text: bytes, runs: Sequence[dict], min_words: int) -> dict | None:
-    words = text.split()
-    spans = sorted(
-        (
-            run["start"] - _n_equal(words, range(run["start"])[::-1], run["before"].split()[::-1]),
-            run["stop"] + _n_equal(words, range(run["stop"], len(words)), run["after"].split()),
-            run["source"],
+def _merged(spans: DataFrame) -> DataFrame:
+    """Spans of a document that overlap or touch, as one passage."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("begins", F.col("start") > reached)
+        .withColumn("passage", F.count_if("begins").over(in_order))
+        .groupBy("doc_id", "passage")
+        .agg(
+            F.min("start").cast("int").alias("first_word"),
+            (F.max("stop") - F.min("start")).cast("int").alias("n_words"),
+            F.min_by("source", "start").alias("source"),
         )
-        for run in runs
+        .drop("passage")
     )
-    merged: list[list[int]] = []
-    for start, stop, source in spans:
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], stop)
-        else:
-            merged.append([start, stop, source])
-    passages = [(start, stop - start, source) for start, stop, source in merged]
-    passages = [passage for passage in passages if passage[1] >= min_words]
-    if not passages:
-        return None
 
+
+def _cut_out(text: bytes, passages: Sequence[dict]) -> bytes:
     # Word i is part 2i + 1, between the white space before and after it.
     parts = re.split(f"({WORD})".encode(), text)
-    for start, n_words, _ in reversed(passages):
-        before, after = 2 * start, 2 * (start + n_words)
-        at_edge = start == 0 or start + n_words == len(words)
+    kept, resume = [], 0
+    for passage in passages:
+        before = 2 * passage["first_word"]
+        after = before + 2 * passage["n_words"]
+        at_edge = before == 0 or after == len(parts) - 1
         divider = max(parts[before], parts[after], key=lambda space: space.count(b"\n"))
-        parts[before : after + 1] = [b"" if at_edge else divider]
-    return {"text": b"".join(parts), "passages": passages}
-
-
-def _n_equal(words: Sequence[bytes], places: range, others: Sequence[bytes]) -> int:
-    """For how long the words at these places agree with the others."""
-    return sum(takewhile(bool, starmap(eq, zip(map(words.__getitem__, places), others))))
+        kept += [*parts[resume:before], b"" if at_edge else divider]
+        resume = after + 1
+    return b"".join(kept + parts[resume:])

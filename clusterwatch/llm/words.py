@@ -20,8 +20,8 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    fields = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array, keep_case: bool = False) -> Words:
+    fields = pc.ascii_split_whitespace(texts if keep_case else pc.ascii_lower(texts))
     words = fields.values.dictionary_encode()
     # White space at either end of a text leaves an empty field.
     empty = np.flatnonzero(pc.binary_length(fields.values).to_numpy() == 0)
@@ -30,6 +30,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(digests(words.dictionary), codes, offsets - np.searchsorted(empty, offsets))
 
 
+def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's runs of ``width`` words as hashes in the order of the text, and their offsets."""
+    runs, covered = words.hashes[words.codes], 1
+    while covered < width:
+        step = min(covered, width - covered)
+        runs, covered = chained(runs[:-step], runs[step:]), covered + step
+    is_whole = positions_within(words.offsets)[width - 1 :] >= width - 1
+    return runs[is_whole], offsets_of(np.maximum(np.diff(words.offsets) - width + 1, 0))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct runs of ``width`` words as ascending hashes, and their offsets.
 
