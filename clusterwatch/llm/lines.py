@@ -23,11 +23,11 @@ from clusterwatch.workspace import stored
 FIRST_TILE_LINES, SECOND_TILE_LINES = 4, 64
 PIECE_WORDS = 2000
 # What tells a normalised line from all others.
-IDENTITY = ["digest", *simhash.HALVES]
+IDENTITY = ["digest", *simhash.PARTS]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, max_bits: int = 24
+    docs: DataFrame, min_similarity: float = 0.8, max_bits: int = 40
 ) -> DataFrame:
     """All documents, without their ``repeated_lines``, whose number is ``removed_lines``.
 
@@ -57,7 +57,9 @@ def repeated_lines(texts: DataFrame, min_similarity: float, max_bits: int) -> Da
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = lines.select("doc_id", "line", _words("content").alias("words"))
     lines = lines.withColumn("digest", F.xxhash64("words"))
-    prints = stored(simhash.simhashes(lines, ["doc_id", "line", "digest"], "words"), "line-prints")
+    # No more words are silent than may differ, or a template's unlike fillings would share a block.
+    prints = simhash.simhashes(lines, ["doc_id", "line", "digest"], "words", quorum=min_similarity)
+    prints = stored(prints, "line-prints")
 
     place = F.struct("doc_id", "line")
     distinct = prints.groupBy(IDENTITY).agg(F.min(place).alias("node"), F.count("*").alias("n"))
@@ -68,7 +70,7 @@ def repeated_lines(texts: DataFrame, min_similarity: float, max_bits: int) -> Da
         return _similar_pairs(_close_pairs(tiled, max_bits), texts, min_similarity)
 
     block = F.explode(simhash.blocks()).alias("group")
-    members = distinct.select(block, "node", *simhash.HALVES, F.lit(1).alias("weight"))
+    members = distinct.select(block, "node", *simhash.PARTS, F.lit(1).alias("weight"))
     variants = components_in_groups(members, find_links, FIRST_TILE_LINES, SECOND_TILE_LINES)
     later_copies = copies.where(place != F.col("node")).select("doc_id", "line")
     return later_copies.union(variants.select("node.*"))

@@ -1,8 +1,12 @@
-"""SimHash fingerprints of 126 bits and their pigeonhole blocks, in built-in SQL functions.
+"""SimHash fingerprints of 189 bits and their pigeonhole blocks, in built-in SQL functions.
 
-A fingerprint is cut into four blocks, so two that differ in up to three bits always agree on one,
+A fingerprint is cut into six blocks, so two that differ in up to five bits always agree on one,
 and two that differ in a few more often do. A block is wide enough that unrelated texts seldom
 share it. See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007.
+
+In a text as short as a line, one word moves far more than five bits. So the pigeonhole principle
+is applied to the words too: in each block another sixth of them is silent, and replacing words
+within that sixth leaves the block as it is.
 """
 
 from __future__ import annotations
@@ -12,66 +16,89 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HALVES = ("low", "high")
-HALF_BITS = 63
+# A fingerprint is kept in three longs of two blocks each.
+PARTS = ("low", "middle", "high")
+PART_BITS = 63
+BLOCK_MASKS = (2**32 - 1, 2**PART_BITS - 2**32)
+N_BLOCKS = len(PARTS) * len(BLOCK_MASKS)
 # One long counts the votes for seven bits side by side, which saves six additions in seven.
 LANE_BITS = 9
-LANES = sum(1 << bit for bit in range(0, HALF_BITS, LANE_BITS))
+LANES = sum(1 << bit for bit in range(0, PART_BITS, LANE_BITS))
 # So many votes leave a lane's top bit free.
 BATCH_WORDS = 255
 
 
-def simhashes(rows: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
-    """The ``keys``, which must be unique, and fingerprint ``HALVES`` of each row with words.
+def simhashes(rows: DataFrame, keys: Sequence[str], words: str, quorum: float = 1.0) -> DataFrame:
+    """The ``keys``, which must be unique, and fingerprint ``PARTS`` of each row with words.
 
-    A bit is set if it is set in the hashes of more than half of the distinct words. If every
-    occurrence had a vote, all long texts would look like their commonest words.
+    A bit is set if it is set in the hashes of more than half of the distinct words that vote on its
+    block, and at least the share ``quorum`` of them do. If every occurrence had a vote, all long
+    texts would look like their commonest words.
     """
-    listed = rows.select(*keys, F.posexplode(F.array_distinct(words)).alias("place", "word"))
-    hashed = listed.withColumns({half: F.xxhash64(F.lit(half), "word") for half in HALVES})
-    batches = hashed.groupBy(*keys, F.expr(f"place div {BATCH_WORDS}")).agg(
-        F.expr("max(place) + 1 AS n"), *map(_votes, HALVES)
+    n_voters = f"int(greatest(ceil({quorum}BD * n_words), n_words - ceil(n_words / {N_BLOCKS}), 1))"
+    listed = (
+        rows.select(*keys, F.array_distinct(words).alias("words"))
+        .withColumn("n_words", F.size("words"))
+        .withColumn("n_voters", F.expr(n_voters))
+        # For an inner explode, Spark would add a filter that works out the words twice more.
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .where("place IS NOT NULL")
+        .withColumn("hash", F.xxhash64("word"))
     )
+    hashed = listed.withColumns({part: _ballot(number) for number, part in enumerate(PARTS)})
+    totals = F.max("n_voters").alias("n_voters"), F.max("place").alias("place")
+    batch = F.expr(f"place div {BATCH_WORDS}")
+    batches = hashed.groupBy(*keys, batch).agg(*totals, *map(_votes, PARTS))
+
+    is_only_batch = F.col("place") + 1 < BATCH_WORDS
+    long = batches.where(~is_only_batch).groupBy(*keys)
+    long = long.agg(*totals, *(F.collect_list(part).alias(part) for part in PARTS))
+    long = long.select(*keys, *map(_majority_over_batches, PARTS))
+    return batches.where(is_only_batch).select(*keys, *map(_majority, PARTS)).union(long)
+
 
-    short = batches.where(F.col("n") < BATCH_WORDS)
-    long = batches.where(F.col("n") >= BATCH_WORDS).groupBy(*keys)
-    long = long.agg(F.max("n").alias("n"), *(F.collect_list(half).alias(half) for half in HALVES))
-    long = long.select(*keys, *map(_majority_over_batches, HALVES))
-    return short.select(*keys, *map(_majority, HALVES)).union(long)
+def _ballot(part_number: int) -> Column:
+    """A word's bits for one part of the fingerprint, with none in a block where it is silent."""
+    voice = F.lit(0)
+    for block, mask in enumerate(BLOCK_MASKS, part_number * len(BLOCK_MASKS)):
+        past = F.expr(f"place - {block}L * n_voters div {N_BLOCKS - 1}")
+        is_silent = (past >= 0) & (past < F.expr("n_words - n_voters"))
+        voice = voice.bitwiseOR(F.when(is_silent, 0).otherwise(mask))
+    return F.xxhash64(F.col("hash").bitwiseXOR(part_number)).bitwiseAND(voice)
 
 
-def _votes(half: str) -> Column:
-    sums = (F.expr(f"sum({half} >> {shift} & {LANES}L)") for shift in range(LANE_BITS))
-    return F.array(*sums).alias(half)
+def _votes(part: str) -> Column:
+    sums = (F.expr(f"sum({part} >> {shift} & {LANES}L)") for shift in range(LANE_BITS))
+    return F.array(*sums).alias(part)
 
 
-def _majority(half: str) -> Column:
+def _majority(part: str) -> Column:
     """With a head start, a lane's count reaches its top bit just when it is a majority."""
-    head_start = f"({BATCH_WORDS} - (n >> 1)) * {LANES}L"
+    head_start = f"({BATCH_WORDS} - (n_voters >> 1)) * {LANES}L"
     bits = (
-        f"(({half}[{shift}] + {head_start} >> {LANE_BITS - 1} & {LANES}L) << {shift})"
+        f"(({part}[{shift}] + {head_start} >> {LANE_BITS - 1} & {LANES}L) << {shift})"
         for shift in range(LANE_BITS)
     )
-    return F.expr(" | ".join(bits)).alias(half)
+    return F.expr(" | ".join(bits)).alias(part)
 
 
-def _majority_over_batches(half: str) -> Column:
+def _majority_over_batches(part: str) -> Column:
     lane = f"batch[bit % {LANE_BITS}] >> (bit - bit % {LANE_BITS}) & {BATCH_WORDS}"
-    votes = f"aggregate({half}, 0L, (total, batch) -> total + ({lane}))"
-    with_bit = f"(bits, bit) -> bits | bigint(2 * {votes} > n) << bit"
-    return F.expr(f"aggregate(sequence(0, {HALF_BITS - 1}), 0L, {with_bit})").alias(half)
+    votes = f"aggregate({part}, 0L, (total, batch) -> total + ({lane}))"
+    with_bit = f"(bits, bit) -> bits | bigint(2 * {votes} > n_voters) << bit"
+    return F.expr(f"aggregate(sequence(0, {PART_BITS - 1}), 0L, {with_bit})").alias(part)
 
 
 def blocks() -> Column:
     """An array of the blocks of a row's fingerprint, each tagged with its number."""
-    parts = [
-        part
-        for half in HALVES
-        for part in (F.col(half).bitwiseAND(2**32 - 1), F.shiftright(half, 32))
+    values = [
+        block
+        for part in PARTS
+        for block in (F.col(part).bitwiseAND(BLOCK_MASKS[0]), F.shiftright(part, 32))
     ]
-    return F.array(*(part * len(parts) + number for number, part in enumerate(parts)))
+    return F.array(*(block * N_BLOCKS + number for number, block in enumerate(values)))
 
 
 def distance(one: str, other: str) -> Column:
     """The number of bits in which the fingerprints on two named sides of a join differ."""
-    return sum(F.expr(f"bit_count({one}.{half} ^ {other}.{half})") for half in HALVES)
+    return sum(F.expr(f"bit_count({one}.{part} ^ {other}.{part})") for part in PARTS)

@@ -1,9 +1,12 @@
 """Fuzzy line removal against all pairs of lines."""
 
+import math
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pytest
 import regex
 import xxhash
 from pyspark.sql import functions as F
@@ -14,19 +17,24 @@ from clusterwatch.sources.small import small_frame
 from tests.llm import corpora
 
 
-def simhash(words):
-    def half(name):
-        seed = xxhash.xxh64_intdigest(name, 42)
-        hashes = [xxhash.xxh64_intdigest(word.encode(), seed) for word in set(words)]
-        votes = (sum(one >> bit & 1 for one in hashes) for bit in range(63))
-        return sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes))
+def simhash(words, quorum=Fraction(4, 5)):
+    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in dict.fromkeys(words)]
+    n_voters = max(math.ceil(quorum * len(hashes)), len(hashes) * 5 // 6)
 
-    return half(b"low"), half(b"high")
+    def block(number):
+        start = number * n_voters // 5
+        voters = hashes[:start] + hashes[start + len(hashes) - n_voters :]
+        seeds = ((one ^ number // 2).to_bytes(8, "little") for one in voters)
+        ballots = [xxhash.xxh64_intdigest(seed, 42) for seed in seeds]
+        bits = range(32, 63) if number % 2 else range(32)
+        return sum(1 << bit for bit in bits if 2 * sum(b >> bit & 1 for b in ballots) > n_voters)
+
+    return tuple(block(number) | block(number + 1) for number in (0, 2, 4))
 
 
 def is_close(one, other):
     differences = [block for a, b in zip(one, other) for block in divmod(a ^ b, 2**32)]
-    return 0 in differences and sum(map(int.bit_count, differences)) <= 24
+    return 0 in differences and sum(map(int.bit_count, differences)) <= 40
 
 
 def is_similar(one, other):
@@ -59,18 +67,20 @@ def first_of_each_group(texts):
     }
 
 
-def test_fingerprints_are_bitwise_majorities(spark):
+@pytest.mark.parametrize("quorum", ["1", "0.8"])
+def test_fingerprints_are_bitwise_majorities(spark, quorum):
     lists = [[*map(str, range(n))] * 2 for n in (1, 2, 3, 4, 50, 254, 255, 256, 510, 70_000)]
     rows = corpora.frame(spark, enumerate([*lists, []]), "id long, words array<string>")
-    found = sorted(simhashes(rows, ["id"], "words").collect())
-    assert [row[1:] for row in found] == [simhash(words) for words in lists]
+    found = sorted(simhashes(rows, ["id"], "words", float(quorum)).collect())
+    assert [row[1:] for row in found] == [simhash(words, Fraction(quorum)) for words in lists]
 
 
-def test_each_bit_lies_in_one_of_four_blocks(spark):
-    prints = [divmod(bits, 2**63) for bits in (0, *(1 << bit for bit in range(126)))]
-    rows = small_frame(spark, prints, "high long, low long").select(blocks())
+def test_each_bit_lies_in_one_of_six_blocks(spark):
+    numbers = (0, *(1 << bit for bit in range(189)))
+    prints = [tuple((bits >> shift) % 2**63 for shift in (0, 63, 126)) for bits in numbers]
+    rows = small_frame(spark, prints, "low long, middle long, high long").select(blocks())
     [zero], *flipped = rows.collect()
-    assert len(set(zero)) == 4 and all(len({*own} & {*zero}) == 3 for [own] in flipped)
+    assert len(set(zero)) == 6 and all(len({*own} & {*zero}) == 5 for [own] in flipped)
 
 
 def test_one_line_stays_of_each_connected_group(spark):
@@ -96,5 +106,16 @@ def test_one_line_stays_of_each_connected_group(spark):
     assert all(row.lines == "extra" for row in found)
 
 
+def test_a_misspelt_word_is_found_wherever_it_stands(spark):
+    rng, rows = random.Random(3), []
+    for n_words in (10, 12, 15, 20, 29, 64, 300):
+        for place in range(n_words):
+            words = list(dict.fromkeys(corpora.words(rng, 2 * n_words)))[:n_words]
+            misspelt = [*words[:place], words[place] + "x", *words[place + 1 :]]
+            rows.append((len(rows), " ".join(words) + "\n" + " ".join(misspelt)))
+    found = remove_repeated_lines(corpora.frame(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(found) == [(doc_id, text.split("\n")[0]) for doc_id, text in rows]
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(corpora.frame(spark, [])).collect() == []
