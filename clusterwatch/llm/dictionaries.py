@@ -15,25 +15,34 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
+from xxhash import xxh3_64_intdigest
 
 DICTIONARY_BYTES = 112 << 10
-WINDOW_BYTES, WINDOW_OVERLAP = 128, 16
+WINDOW_BYTES, WINDOW_OVERLAP = 192, 24
 # A marker is longer than the shortest match, so it still saves bytes over any of its parts.
 MARKER_BYTES, MATCH_BYTES = 6, 5
 # How much more often than in ordinary texts a marker must occur in toxic ones.
 MIN_RATE_RATIO = 8
 # A toxic text with this many markers is explained, and lends no support to weaker ones.
-MARKERS_PER_TEXT = 4
+MARKERS_PER_TEXT = 24
 
 # Lower case, and a space for every ASCII byte that is no letter or digit. This leaves the control
 # bytes free to pad windows and to separate passages.
 FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # Without something to compress, zstandard stores a short window as it is and hides a small gain.
 PADDING, SEPARATOR = b"\0" * 32, b"\1"
+# Set in every checksum of six bytes, so that none of them is a space or a control byte.
+HIGH_BITS = 0x8080_8080_8080
 
 
 def folded(text: bytes) -> bytes:
-    return b" " + text.translate(FOLDED) + b" "
+    """The words of a text between single spaces, each with a checksum at its end.
+
+    A match on a whole word then saves clearly more than one on a word that is spelt almost alike.
+    """
+    words = text.translate(FOLDED).split()
+    sealed = [w + (xxh3_64_intdigest(w) >> 16 | HIGH_BITS).to_bytes(6, "little") for w in words]
+    return b" ".join([b"", *sealed, b""])
 
 
 @dataclass(frozen=True)

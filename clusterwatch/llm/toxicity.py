@@ -12,7 +12,7 @@ The model is fitted on a sample of bounded size. Scoring covers every text and d
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clusterwatch.llm.arrays import release_memory
 from clusterwatch.llm.corpus import texts_of, whole_text
 from clusterwatch.llm.dictionaries import Dictionaries, folded
 from clusterwatch.sources.small import small_frame
@@ -69,9 +70,11 @@ class ToxicityModel:
         features = np.empty((len(texts), 3))
         for fold in range(CALIBRATION_FOLDS):
             unseen = np.arange(len(texts)) % CALIBRATION_FOLDS == fold
-            features[unseen] = _features(train(~unseen), list(compress(texts, unseen)))
+            features[unseen] = _features(train(~unseen), compress(texts, unseen))
+        dictionaries = train(True)
+        release_memory()
         # Without any label, one text in ten is taken to be toxic.
-        return cls(train(True), _calibrate(features, is_toxic, (n_toxic + 0.1) / (n_labels + 1)))
+        return cls(dictionaries, _calibrate(features, is_toxic, (n_toxic + 0.1) / (n_labels + 1)))
 
     def score(self, text: Column) -> Column:
         """The probability that a text, which must not be null, is toxic."""
@@ -79,7 +82,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                features = _features(self.dictionaries, [folded(text.as_py()) for text in texts])
+                features = _features(self.dictionaries, (folded(text.as_py()) for text in texts))
                 yield pa.array(_logistic((features * self.weights).sum(axis=1)))
 
         return toxicity(text.cast("binary"))
@@ -123,14 +126,14 @@ def _sample(
     return examples.toArrow().sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
 
 
-def _features(dictionaries: Dictionaries, texts: Sequence[bytes]) -> np.ndarray:
+def _features(dictionaries: Dictionaries, texts: Iterable[bytes]) -> np.ndarray:
     """Per text: a constant, and the logarithms of its evidence and of its number of windows."""
     measured = [
         (max(sum(heapq.nlargest(DECISIVE_WINDOWS, margins)), max(margins), 0), len(margins))
         for margins in map(dictionaries.margin_meter(), texts)
     ]
     evidence, n_windows = np.array(measured).reshape(-1, 2).T
-    return np.column_stack([np.ones(len(texts)), np.log1p(evidence), np.log(n_windows)])
+    return np.column_stack([np.ones(len(measured)), np.log1p(evidence), np.log(n_windows)])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -141,6 +144,9 @@ def _calibrate(features: np.ndarray, is_toxic: np.ndarray, prior: float) -> tupl
     """Ridge logistic regression by Newton's method, with the classes weighted to their shares."""
     sample_share = (np.count_nonzero(is_toxic) + 1) / (len(is_toxic) + 2)
     importance = np.where(is_toxic, prior / sample_share, (1 - prior) / (1 - sample_share))
+    # Uncentred, the length would take over part of the intercept and count against long texts.
+    usual_length = features[:, 2].sum() / max(len(features), 1)
+    features = features - [0, 0, usual_length]
     weights = start = np.array([np.log(prior / (1 - prior)), 0.0, 0.0])
     for _ in range(100):
         p = _logistic(features @ weights)
@@ -148,4 +154,4 @@ def _calibrate(features: np.ndarray, is_toxic: np.ndarray, prior: float) -> tupl
         curvature = features.T * (importance * p * (1 - p)) @ features + np.eye(3)
         step = np.linalg.solve(curvature, gradient)
         weights = weights - step / (1 + np.linalg.norm(step))
-    return tuple(weights.tolist())
+    return tuple((weights - [weights[2] * usual_length, 0, 0]).tolist())

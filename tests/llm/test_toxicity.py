@@ -58,6 +58,18 @@ def test_an_insult_is_seen_wherever_a_window_ends(model):
     assert all(max(margins(text)) > 0 for text in texts)
 
 
+def test_a_word_is_told_from_those_that_differ_in_one_letter(spark):
+    def labelled(seed):
+        rng = random.Random(seed)
+        for doc_id in range(300):
+            words = [*corpora.words(rng, 60), "grumpkit", "trumpkin"]
+            words += ["grumpkin"] * (doc_id % 8 == 0)
+            yield doc_id, " ".join(rng.sample(words, len(words))), int(doc_id % 8 == 0)
+
+    _, texts, labels = zip(*labelled(5))
+    assert predictions(spark, fit(spark, list(labelled(4))), texts) == list(labels)
+
+
 def test_a_passage_at_the_end_of_a_long_text_is_not_diluted(spark, model):
     clean = corpora.prose(random.Random(3), 40_000)
     assert predictions(spark, model, [clean, f"{clean} {' '.join(INSULTS)}"]) == [0, 1]
@@ -89,5 +101,5 @@ def test_held_out_labels_of_the_stored_documents(spark, stored_tables):
     judged = scores.join(pq.read_table(folder / "labels.parquet"), "doc_id", join_type="inner")
     judged = judged.to_pandas().query("held_out")
     n_right = (judged.predicted & judged.toxic).sum()
-    assert 2 * n_right / (judged.predicted.sum() + judged.toxic.sum()) > 0.75
+    assert 2 * n_right / (judged.predicted.sum() + judged.toxic.sum()) > 0.85
     assert judged.score.mean() == pytest.approx(judged.toxic.mean(), abs=0.03)
