@@ -8,7 +8,7 @@ passages of ordinary texts that look like those. Only a real match then makes a
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -99,32 +99,57 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) != 0]
 
 
-def _markers(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> np.ndarray:
-    """The grams that are in too many toxic texts for chance, as far as stronger ones leave a need.
+def _gram_counts(
+    texts: Sequence[bytes], grams: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ``grams``, the number of texts that have each, and that number summed over all grams.
 
-    Without the second condition, the rare words of a much-copied toxic text would qualify too.
+    By default the grams are those of more than one text. The one array that grows with the texts
+    is sorted in place and gone on return, so fitting needs eight bytes for each byte of one class.
     """
-    in_toxic, in_ordinary = (
-        [_distinct(_grams(text, MARKER_BYTES)) for text in texts] for texts in (toxic, ordinary)
-    )
-    found, elsewhere = np.concatenate(in_toxic), np.sort(np.concatenate(in_ordinary))
-    grams, hits = np.unique(found, return_counts=True)
-    misses = np.searchsorted(elsewhere, grams, "right") - np.searchsorted(elsewhere, grams)
-
-    share = (len(found) + 1) / (len(found) + len(elsewhere) + 2)
+    found, total = np.empty(sum(map(len, texts)), np.int64), 0
+    for text in texts:
+        own = _distinct(_grams(text, MARKER_BYTES))
+        found[total : total + len(own)] = own
+        total += len(own)
+    found = found[:total]
+    found.sort()
+    if grams is None:
+        repeats = found[1:] == found[:-1]
+        grams = found[1:][repeats & np.diff(repeats, prepend=False)]
+    return grams, np.searchsorted(found, grams, "right") - np.searchsorted(found, grams), total
+
+
+def _candidates(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> np.ndarray:
+    """The grams that are in too many toxic texts for chance, the least likely first."""
+    grams, hits, n_toxic = _gram_counts(toxic)
+    _, misses, n_ordinary = _gram_counts(ordinary, grams)
+
+    share = (n_toxic + 1) / (n_toxic + n_ordinary + 2)
     log_ratio = hits * np.log(hits / (hits + misses) / share)
     log_ratio += misses * np.log(np.maximum(misses, 1) / (hits + misses) / (1 - share))
-    qualifies = log_ratio >= np.log1p(np.count_nonzero(hits > 1))
+    qualifies = log_ratio >= np.log1p(len(grams))
     qualifies &= hits / share >= MIN_RATE_RATIO * misses / (1 - share)
-    candidates = grams[qualifies][np.argsort(-log_ratio[qualifies], kind="stable")]
+    return grams[qualifies][np.argsort(-log_ratio[qualifies], kind="stable")]
+
+
+def _markers(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> np.ndarray:
+    """The ``_candidates``, as far as stronger ones leave a need for them.
+
+    Without that condition, the rare words of a much-copied toxic text would qualify too.
+    """
+    candidates = _candidates(toxic, ordinary)
+    index, holders_of = pd.Index(candidates), defaultdict(list)
+    for number, text in enumerate(toxic):
+        ranks = index.get_indexer(_distinct(_grams(text, MARKER_BYTES)))
+        for rank in ranks[ranks >= 0].tolist():
+            holders_of[rank].append(number)
 
-    text_of = pd.Series(np.repeat(np.arange(len(toxic)), [len(own) for own in in_toxic]))
-    rank = pd.Index(candidates).get_indexer(found)
     n_markers, chosen = np.zeros(len(toxic), np.int64), []
-    for candidate, holders in text_of[rank >= 0].groupby(rank[rank >= 0]):
+    for rank, holders in sorted(holders_of.items()):
         if np.count_nonzero(n_markers[holders] < MARKERS_PER_TEXT) > 1:
             n_markers[holders] += 1
-            chosen.append(candidate)
+            chosen.append(rank)
     return candidates[chosen]
 
 

@@ -1,12 +1,13 @@
 """The compression classifier on texts that it has not learned from."""
 
 import random
+import tracemalloc
 
 import pyarrow.parquet as pq
 import pytest
 
 from clusterwatch.llm import queries
-from clusterwatch.llm.dictionaries import WINDOW_BYTES, folded
+from clusterwatch.llm.dictionaries import WINDOW_BYTES, Dictionaries, folded
 from clusterwatch.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from tests.llm import corpora
 
@@ -95,6 +96,18 @@ def test_the_sample_keeps_within_its_bytes(spark):
     assert starved.dictionaries.toxic == b""
 
 
+def test_training_holds_the_grams_of_one_class_at_a_time():
+    rows = list(labelled_texts(6, 4000))
+    toxic, ordinary = (
+        [folded(text.encode()) for _, text, label in rows if label == own][:500] for own in (1, 0)
+    )
+    tracemalloc.start()
+    Dictionaries.train(toxic, ordinary)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * sum(map(len, toxic + ordinary))
+
+
 def test_held_out_labels_of_the_stored_documents(spark, stored_tables):
     folder = stored_tables / "sf0.1"
     scores = queries.toxicity_scores(spark, str(folder)).toArrow()
