@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from clusterwatch.operators.lookup import join_lookup
 from clusterwatch.operators.tasks import max_partial_results
 from clusterwatch.workspace import checkpointed
 
+# With this many groups for each wanted rank, few of the top values share a group.
+GROUPS_PER_RANK = 2
+
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows in the given order, with their ``position`` from 1."""
@@ -40,6 +45,35 @@ def nth_largest(rows: DataFrame, column: str, ranks: Sequence[int]) -> list[floa
     return [values[min(rank, len(values)) - 1] if values else None for rank in ranks]
 
 
+def deep_nth_largest(rows: DataFrame, column: str, ranks: Sequence[int]) -> list[float | None]:
+    """``nth_largest`` for ranks in the thousands, of rows that are cheap to read twice.
+
+    In one pass, every task would send that many values to a single task. Here that task gets a
+    number of values that depends on the rank alone, however many tasks and ties there are.
+    """
+    n = max(ranks)
+    counts = top_value_counts(rows, column, n).orderBy(F.desc("value")).take(n)
+    if not counts:
+        return [None] * len(ranks)
+    last_ranks = list(accumulate(row.n for row in counts))
+    return [counts[min(bisect_left(last_ranks, rank), len(counts) - 1)].value for rank in ranks]
+
+
+def top_value_counts(rows: DataFrame, column: str, n_values: int) -> DataFrame:
+    """The ``value`` and rows ``n`` of the largest distinct values, and of about 40% more.
+
+    Values are dealt into groups by hash. The groups' maxima are distinct values themselves, so no
+    wanted value lies below the ``n_values``-th largest of them.
+    """
+    values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
+    group = F.pmod(F.xxhash64("value"), F.lit(GROUPS_PER_RANK * n_values))
+    maxima = values.groupBy(group).agg(F.max("value").alias("value"))
+    leaders = maxima.orderBy(F.desc("value")).limit(n_values)
+    n_leaders, floor = leaders.agg(F.count("*"), F.min("value")).first()
+    high = values.where(F.col("value") >= floor) if n_leaders == n_values else values
+    return high.groupBy("value").agg(F.count("*").alias("n"))
+
+
 def running_totals(
     rows: DataFrame,
     order: Sequence[Column | str],

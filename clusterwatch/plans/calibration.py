@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clusterwatch.functions.labels import NORMAL
 from clusterwatch.operators.distributions import auc_by_class, quantiles
 from clusterwatch.operators.labels import with_attack_family
-from clusterwatch.operators.ranking import nth_largest
+from clusterwatch.operators.ranking import deep_nth_largest
 from clusterwatch.plans.traffic import archive_by_profile
 from clusterwatch.sources.tables import read_table
 from clusterwatch.workspace import checkpointed
@@ -45,7 +45,7 @@ def threshold_precision_recall(
             F.count_if(flagged & F.col("is_normal")).alias("n_normal"),
         )
 
-    outcomes = F.array(*map(outcome, budgets, nth_largest(scored, "sq_dist", budgets)))
+    outcomes = F.array(*map(outcome, budgets, deep_nth_largest(scored, "sq_dist", budgets)))
     return (
         scored.agg(outcomes.alias("outcomes"), F.count_if("is_attack").alias("all_attacks"))
         .select(F.inline("outcomes"), "all_attacks")

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from clusterwatch import workspace
 from clusterwatch.functions.labels import attack_name, entropy
 from clusterwatch.operators import lookup
-from clusterwatch.operators.ranking import first_rows_per_group, nth_largest, running_totals
+from clusterwatch.operators.ranking import (
+    deep_nth_largest,
+    first_rows_per_group,
+    nth_largest,
+    running_totals,
+    top_value_counts,
+)
 from clusterwatch.sources.outputs import KeyedTable
 from clusterwatch.sources.small import small_frame
 
@@ -38,10 +44,24 @@ def test_running_totals_carry_across_ranges(spark, groups):
         assert row.n_total == sum(n for _, n in peers)
 
 
-def test_nth_largest_counts_ties_and_ends_at_the_smallest(spark):
-    rows = small_frame(spark, [(value,) for value in (4, 9, 1, 4)], "value DOUBLE")
-    assert nth_largest(rows, "value", [1, 2, 3, 4, 100]) == [9, 4, 4, 1, 1]
-    assert nth_largest(rows.limit(0), "value", [1]) == [None]
+@pytest.mark.parametrize("at_ranks", [nth_largest, deep_nth_largest])
+def test_nth_largest_counts_ties_and_ends_at_the_smallest(spark, at_ranks):
+    rows = small_frame(spark, [(value,) for value in (4, 9, None, 1, 4)], "value DOUBLE")
+    assert at_ranks(rows, "value", [1, 2, 3, 4, 100]) == [9, 4, 4, 1, 1]
+    assert at_ranks(rows.limit(0), "value", [1]) == [None]
+
+
+@pytest.mark.parametrize("n_distinct", [3, 1100, 1_000_003])
+def test_deep_ranks_are_exact_across_many_tasks(spark, n_distinct):
+    rows = spark.range(0, 1500, 1, 20).select((F.col("id") * 7919 % n_distinct).alias("score"))
+    values = sorted((number * 7919 % n_distinct for number in range(1500)), reverse=True)
+    assert deep_nth_largest(rows, "score", range(1, 1001)) == values[:1000]
+
+
+def test_the_values_to_merge_grow_with_neither_tasks_nor_ties(spark):
+    rows = spark.range(0, 90_000, 1, 30).selectExpr("if(id % 3 = 0, 90000, id) AS score")
+    counts = dict(top_value_counts(rows, "score", 1000).collect())
+    assert 1000 <= len(counts) < 1600 and counts[90_000] == 30_000
 
 
 def test_a_hot_group_is_cut_short_before_the_shuffle(spark, capsys):
