@@ -2,33 +2,35 @@
 
 1. A line is normalised to its runs of letters, in lower case. So lines that differ only in case,
    numbers, punctuation or spacing are equal, and one of them stands for all.
-2. Each distinct line gets a SimHash, and lines meet where they share a pigeonhole block
-   (``simhash``). Crowded blocks are cut into tiles without losing a link (``components``).
-3. Lines whose fingerprints are close are fetched and linked if their edit distance is small.
+2. Distinct lines meet where they share a key, and any two similar lines do (``_keys``). Crowded
+   keys are cut into tiles without losing a link (``components``).
+3. Lines of close lengths and word sets are fetched and linked if their edit distance is small.
 4. Of each connected group only the first occurrence stays.
 
-Until the last step only fingerprints are shuffled, and the few lines that have to be compared.
+Until the last step only hashes are shuffled, and the few lines that have to be compared.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clusterwatch.llm import simhash
 from clusterwatch.llm.components import components_in_groups
 from clusterwatch.llm.corpus import documents, edited, lookup_side, with_ids
 from clusterwatch.workspace import stored
 
 FIRST_TILE_LINES, SECOND_TILE_LINES = 4, 64
 PIECE_WORDS = 2000
+GRAM_WORDS = 3
+# A line's set of words, hashed to the 64 bits of each of these columns.
+BITMAP = [f"bits_{number}" for number in range(4)]
 # What tells a normalised line from all others.
-IDENTITY = ["digest", *simhash.PARTS]
+IDENTITY = ["digest", "second_digest"]
 
 
-def remove_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.8, max_bits: int = 40
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """All documents, without their ``repeated_lines``, whose number is ``removed_lines``.
 
     A text with nothing to remove, null and empty ones among them, is unchanged, and lines of any
@@ -36,7 +38,7 @@ def remove_repeated_lines(
     pass through, unless they have the added column's name. No rows give no rows.
     """
     docs = documents(docs)
-    repeats = repeated_lines(docs.select("doc_id", "text"), min_similarity, max_bits)
+    repeats = repeated_lines(docs.select("doc_id", "text"), min_similarity)
     numbers = F.sort_array(F.collect_list("line")).alias("lines")
     edits = lookup_side(repeats.groupBy("doc_id").agg(numbers), 1 + F.size("lines"))
     results = {
@@ -46,40 +48,75 @@ def remove_repeated_lines(
     return edited(docs, edits, results)
 
 
-def repeated_lines(texts: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
+def repeated_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     """The ``doc_id`` and ``line`` number, from 0, of all lines but the first of each group.
 
-    Two normalised lines are linked if their fingerprints share a block and differ in at most
-    ``max_bits``, and their edit distance in words is at most ``1 - min_similarity`` times the
-    longer one's words. The first line is the one with the smallest ``doc_id``, which must be
-    unique, and then number. Lines end at a line feed, and those without a letter are never repeats.
+    Two normalised lines are linked just if their edit distance in words is at most
+    ``1 - min_similarity`` times the longer one's words. The first line is the one with the smallest
+    ``doc_id``, which must be unique, and then number. Lines end at a line feed, and those without
+    a letter are never repeats.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select("doc_id", "line", _words("content").alias("words"))
-    lines = lines.withColumn("digest", F.xxhash64("words"))
-    # No more words are silent than may differ, or a template's unlike fillings would share a block.
-    prints = simhash.simhashes(lines, ["doc_id", "line", "digest"], "words", quorum=min_similarity)
-    prints = stored(prints, "line-prints")
+    lines = lines.select(F.struct("doc_id", "line").alias("node"), _words("content").alias("words"))
+    bits = F.expr(f"array_distinct(transform(words, word -> pmod(hash(word), {64 * len(BITMAP)})))")
+    prints = lines.withColumn("bits", bits).select(
+        "node",
+        F.xxhash64("words").alias("digest"),
+        F.hash("words").alias("second_digest"),
+        F.size("words").alias("n_words"),
+        _keys(min_similarity).alias("keys"),
+        *(_bitmap_part(number).alias(part) for number, part in enumerate(BITMAP)),
+    )
+    prints = stored(prints, "line-prints").where("n_words > 0")
 
-    place = F.struct("doc_id", "line")
-    distinct = prints.groupBy(IDENTITY).agg(F.min(place).alias("node"), F.count("*").alias("n"))
-    distinct = stored(distinct, "distinct-lines")
-    copies = prints.join(lookup_side(distinct.where("n > 1")), IDENTITY)
+    firsts = prints.groupBy(IDENTITY).agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    copies = prints.join(lookup_side(firsts.where("n > 1")), IDENTITY)
+    later_copies = stored(copies.where("node != first").select("node"), "line-copies")
+    distinct = prints.join(lookup_side(later_copies, F.lit(2)), "node", "left_anti")
 
     def find_links(tiled: DataFrame) -> DataFrame:
-        return _similar_pairs(_close_pairs(tiled, max_bits), texts, min_similarity)
+        return _similar_pairs(_close_pairs(tiled, prints, min_similarity), texts, min_similarity)
 
-    block = F.explode(simhash.blocks()).alias("group")
-    members = distinct.select(block, "node", *simhash.PARTS, F.lit(1).alias("weight"))
+    key = F.explode("keys").alias("group")
+    members = distinct.select(key, "node", "n_words", F.lit(1).alias("weight"))
     variants = components_in_groups(members, find_links, FIRST_TILE_LINES, SECOND_TILE_LINES)
-    later_copies = copies.where(place != F.col("node")).select("doc_id", "line")
-    return later_copies.union(variants.select("node.*"))
+    return later_copies.union(variants.select("node")).select("node.*")
 
 
 def _words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
+def _keys(min_similarity: float) -> Column:
+    """Hashes of some n-grams of ``words``, such that any two similar lines have one in common.
+
+    N-grams may hang over a line's ends. An edit spoils at most ``width`` of them, and an insertion
+    one fewer. While ``share`` is at most 1, a line of n words therefore has at most ``share * n``
+    that a similar line lacks, and some that it has. So in any fixed order, the first one that they
+    share is among the first ``share * n + 1`` of both. Long n-grams go first, as they tend to be
+    rare. See Xiao, Wang and Lin, "Ed-Join", 2008.
+    """
+    edits = 1 - Fraction(str(min_similarity))
+    width = max(n for n in range(1, GRAM_WORDS + 1) if n * edits <= 1)
+    share = f"{width} * (1 - {min_similarity}BD)"
+    gram = ", ".join(f"get(words, at - {back})" for back in range(width))
+    grams = f"transform(sequence(0, size(words) + {width} - 2), at -> concat_ws(' ', {gram}))"
+    key = "(xxhash64(gram) >>> 8) - (bigint(least(octet_length(gram), 127)) << 56)"
+    ordered = f"sort_array(array_distinct(transform({grams}, gram -> {key})))"
+    return F.expr(f"slice({ordered}, 1, int({share} * size(words)) + 1)")
+
+
+def _bitmap_part(number: int) -> Column:
+    with_bit = f"if(bit >> 6 = {number}, part | 1L << (bit & 63), part)"
+    return F.expr(f"aggregate(bits, 0L, (part, bit) -> {with_bit})")
+
+
+def _allowed_edits(longer: str, min_similarity: float) -> str:
+    return f"int({longer} - ceil({min_similarity}BD * {longer}))"
+
+
 def _one_letter_each(words: Column) -> Column:
     """Words as a string that ``levenshtein`` can take, each hashed to one of a million letters."""
     points = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(1 << 20)) + (1 << 16))
@@ -87,15 +124,31 @@ def _one_letter_each(words: Column) -> Column:
     return F.decode(F.unhex(F.concat_ws("", digits)), "UTF-32")
 
 
-def _close_pairs(tiled: DataFrame, max_bits: int) -> DataFrame:
-    """The ``node`` and ``other`` of lines in one tile that are close and not yet connected."""
-    one, other = tiled.alias("one"), tiled.alias("other")
-    return (
-        one.join(other, ["group", "tile"])
-        .where("one.component > other.component")
-        .where(simhash.distance("one", "other") <= max_bits)
-        .select("one.node", F.col("other.node").alias("other"))
+def _close_pairs(tiled: DataFrame, prints: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``node`` and ``other`` of lines in one tile that may be similar and are not connected.
+
+    Each word by which a line is longer takes an edit, and so does each bit that only it has.
+    """
+    allowed = _allowed_edits("greatest(one.n_words, two.n_words)", min_similarity)
+    pairs = (
+        tiled.alias("one")
+        .join(tiled.alias("two"), ["group", "tile"])
+        .where("one.component > two.component")
+        .where(f"abs(one.n_words - two.n_words) <= {allowed}")
+        .select("one.node", F.col("two.node").alias("other"))
         .distinct()
+        .transform(stored, "met-lines")
+    )
+    bitmaps = prints.select("node", "n_words", *BITMAP)
+    own_bits = ", ".join(
+        " + ".join(f"bit_count({has}.{part} & ~{lacks}.{part})" for part in BITMAP)
+        for has, lacks in (("one", "two"), ("two", "one"))
+    )
+    return (
+        pairs.join(bitmaps.alias("one"), "node")
+        .join(bitmaps.withColumnRenamed("node", "other").alias("two"), "other")
+        .where(f"greatest({own_bits}) <= {allowed}")
+        .select("node", "other")
         .transform(stored, "close-lines")
     )
 
@@ -124,7 +177,7 @@ def _within_edits(one: str, other: str, min_similarity: float) -> Column:
     and are never smaller, so the whole distance is only needed where they are too large.
     """
     longer = f"greatest(length({one}), length({other}))"
-    allowed = f"int({longer} - ceil({min_similarity}BD * {longer}))"
+    allowed = _allowed_edits(longer, min_similarity)
     pieces = ", ".join(f"substr({side}, at, {PIECE_WORDS})" for side in (one, other))
     starts = f"sequence(1, {longer}, {PIECE_WORDS})"
     by_pieces = f"aggregate({starts}, 0, (total, at) -> total + levenshtein({pieces}))"

@@ -3,7 +3,7 @@
 import math
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -32,33 +32,26 @@ def simhash(words, quorum=Fraction(4, 5)):
     return tuple(block(number) | block(number + 1) for number in (0, 2, 4))
 
 
-def is_close(one, other):
-    differences = [block for a, b in zip(one, other) for block in divmod(a ^ b, 2**32)]
-    return 0 in differences and sum(map(int.bit_count, differences)) <= 40
-
-
-def is_similar(one, other):
+def is_similar(one, other, similarity):
     one, other = one.split(), np.array(other.split())
+    if min(len(one), len(other)) < similarity * max(len(one), len(other)):
+        return False
     steps = distances = np.arange(len(other) + 1)
     for word in one:
         replaced = np.minimum(distances[:-1] + (other != word), distances[1:] + 1)
         distances = np.minimum.accumulate(np.append(distances[0] + 1, replaced) - steps) + steps
-    return 5 * distances[-1] <= max(len(one), len(other))
+    return int(distances[-1]) <= (1 - similarity) * max(len(one), len(other))
 
 
-def first_of_each_group(texts):
+def first_of_each_group(texts, similarity=Fraction(4, 5)):
     lines = {
         (doc_id, number): " ".join(regex.findall(r"[\p{L}\p{M}]+", line.lower()))
         for doc_id, text in texts.items()
         for number, line in enumerate((text or "").split("\n"))
     }
     firsts = {line: place for place, line in sorted(lines.items(), reverse=True) if line}
-    prints = {line: simhash(line.split()) for line in firsts}
-    links = [
-        (firsts[a], firsts[b])
-        for a, b in combinations(firsts, 2)
-        if is_close(prints[a], prints[b]) and is_similar(a, b)
-    ]
+    pairs = combinations(firsts, 2)
+    links = [(firsts[a], firsts[b]) for a, b in pairs if is_similar(a, b, similarity)]
     stays = {*corpora.smallest_reachable(firsts.values(), links).values()}
     stays |= {place for place, line in lines.items() if not line}
     return len(links), {
@@ -117,5 +110,33 @@ def test_a_misspelt_word_is_found_wherever_it_stands(spark):
     assert sorted(found) == [(doc_id, text.split("\n")[0]) for doc_id, text in rows]
 
 
+def test_scattered_edits_are_found_right_up_to_the_threshold(spark):
+    # Made-up lines, corrupted on purpose at evenly spread places.
+    rng, rows, expected = random.Random(4), [], []
+    for n_words, kind, extra in product([*range(3, 32), 64, 300], range(4), (0, 1)):
+        words = corpora.words(rng, n_words)
+        changed, n_edits = list(words), n_words // (4 if kind == 2 else 5) + extra
+        for number in reversed(range(n_edits)):
+            at = (2 * number + 1) * n_words // (2 * n_edits)
+            edits = [[], [words[at] + "x" * 9], ["x" * 12, words[at]]]
+            changed[at : at + 1] = [*edits, rng.choice(edits)][kind]
+        pair = " ".join(words), " ".join(changed)
+        rows.append((len(rows), "\n".join(pair)))
+        expected.append(int(is_similar(*pair, Fraction(4, 5))))
+    found = remove_repeated_lines(corpora.frame(spark, rows)).sort("doc_id").collect()
+    assert [row.removed_lines for row in found] == expected
+    assert len(rows) / 2 <= sum(expected) < 0.7 * len(rows)
+
+
+@pytest.mark.parametrize(("similarity", "n_words"), [("0.8", 2), ("0.6", 5), ("0.4", 20)])
+def test_lines_of_recurring_words_are_linked_by_edit_distance_alone(spark, similarity, n_words):
+    rng = random.Random(5)
+    words = corpora.words(rng, n_words)
+    texts = {i: " ".join(rng.choices(words, k=rng.randint(1, 24))) for i in range(100)}
+    found = remove_repeated_lines(corpora.frame(spark, texts.items()), float(similarity))
+    n_links, expected = first_of_each_group(texts, Fraction(similarity))
+    assert n_links and {row.doc_id: row.text for row in found.collect()} == expected
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(corpora.frame(spark, [])).collect() == []
