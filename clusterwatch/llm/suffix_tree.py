@@ -1,7 +1,7 @@
 """A probabilistic suffix tree over words: a language model with contexts of varying length.
 
-1. *Growth.* A context becomes a node if it precedes at least ``min_share`` of the training tokens.
-   So each length has at most ``1 / min_share`` nodes, and the tree's shape can be broadcast.
+1. *Growth.* A context becomes a node if it precedes at least ``min_count`` training tokens, however
+   large the corpus is. The tree is never gathered: a block only learns of the nodes in its texts.
 2. *Counts.* How often each word follows each node grows with the corpus and stays distributed:
    every block of texts sends its own counts to their owners and gets the totals back.
 3. *Divergence test.* A node's distribution is smoothed by mixing it with its parent's, the context
@@ -16,86 +16,94 @@ See Ron, Singer and Tishby, "The Power of Amnesia", 1996. Words are compared as
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterwatch.llm import arrays
-from clusterwatch.llm.corpus import shared, texts_of
-from clusterwatch.llm.token_blocks import BLOCK_BYTES, Block, TokenBlocks
-from clusterwatch.workspace import stored
+from clusterwatch.llm.corpus import texts_of
+from clusterwatch.llm.token_blocks import BLOCK_BYTES, Block, Contents, Lookup, TokenBlocks
 
-ROOT = 0
+# The hash of the empty context.
+ROOT = 1
 # The mixing weights that a node may give to its own counts.
 WEIGHTS = np.array([0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95, 0.99])
 # While a node is tested, its ancestors are taken to have this weight.
 TRIAL_WEIGHT = 0.5
+# From so many tokens of a node in one block, their gains take less room summed than one by one.
+SUMMED_TOKENS = len(WEIGHTS)
 
 SCORES = "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double"
+EVIDENCE = "n array<int>, sums array<double>, excesses array<double>"
 
 
 class Step(NamedTuple):
-    """The tokens of a block that have a context of some length in the tree, and those contexts."""
+    """The tokens of a block that have a context of some length in the tree.
+
+    For each: its place, its context's hash, the training tokens that this context precedes in the
+    whole corpus, its hash together with the context, and how many of those tokens are this one.
+    """
 
     at: np.ndarray
     nodes: np.ndarray
+    counts: np.ndarray
+    events: np.ndarray
+    followed: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
 class Tree:
-    """Per node: its context's hash, the training tokens after it, and its weight, 0 if pruned."""
+    """What all blocks know of the tree. Its nodes are in the replies that each has had."""
 
-    keys: np.ndarray
-    counts: np.ndarray
-    weights: np.ndarray | None = None
-    vocabulary_size: int = 0
-
-    def walk(self, block: Block) -> list[Step]:
-        """The ``Step`` for contexts of length 0, 1, 2 and so on, as far as any token gets."""
-        nodes_by_key = pd.Index(self.keys)
-        steps = [Step(np.arange(len(block.tokens)), np.full(len(block.tokens), ROOT))]
-        while True:
-            at, keys = self.longer_contexts(block, steps[-1])
-            nodes = nodes_by_key.get_indexer(keys)
-            if not (found := nodes > ROOT).any():
-                return steps
-            steps.append(Step(at[found], nodes[found]))
-
-    def longer_contexts(self, block: Block, step: Step) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens after a step's tokens, and their contexts, which are one word longer.
+    max_length: int
+    min_count: int
+    n_tokens: int
+    vocabulary_size: int
+
+    def walk(self, block: Block, lookup: Lookup, length: int) -> list[Step]:
+        """The ``Step`` for contexts of each length from 0 to ``length``."""
+        steps = []
+        while len(steps) <= length:
+            step = self.next_step(block, steps)
+            steps.append(step._replace(followed=lookup(f"counts-{len(steps)}", step.events)))
+        return steps
+
+    def next_step(self, block: Block, steps: list[Step]) -> Step:
+        """The step after these, as yet without ``followed``.
 
+        A token and its context are the next token's context, so that has been counted already.
         A context is at most as frequent as its beginning, so no other can be a node. A text's
         first token has the end symbol as its context, and nothing before that.
         """
-        tokens = block.tokens[step.at]
-        goes_on = (step.nodes == ROOT) | ~block.is_end[step.at]
-        keys = arrays.chained(self.keys[step.nodes[goes_on]], tokens[goes_on])
-        return (step.at[goes_on] + 1) % len(block.tokens), keys
-
-    def events(self, block: Block, steps: list[Step]) -> tuple[np.ndarray, np.ndarray]:
-        """For all steps in turn: each token's hash with its context, and whether it is counted."""
-        keys = [arrays.chained(self.keys[nodes], block.tokens[at]) for at, nodes in steps]
-        return np.concatenate(keys), np.concatenate([block.trains[at] for at, _ in steps])
+        n = len(block.tokens)
+        if steps:
+            last = steps[-1]
+            goes_on = last.followed >= self.min_count
+            if len(steps) > 1:
+                goes_on &= ~block.is_end[last.at]
+            at = (last.at[goes_on] + 1) % n
+            nodes, counts = last.events[goes_on], last.followed[goes_on]
+        else:
+            at = np.arange(n)
+            nodes, counts = np.broadcast_to(ROOT, n), np.broadcast_to(self.n_tokens, n)
+        return Step(at, nodes, counts, arrays.chained(nodes, block.tokens[at]))
 
     def root_probabilities(self, word_counts: np.ndarray) -> np.ndarray:
-        return (word_counts + 1) / (self.counts[ROOT] + self.vocabulary_size + 1)
+        return (word_counts + 1) / (self.n_tokens + self.vocabulary_size + 1)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree, the corpus that it was fitted in, and the counts that this corpus needs."""
+    """A tree and the corpus that it was fitted in, each block with the nodes that it needs."""
 
     tree: Tree
     blocks: TokenBlocks
-    totals: DataFrame
 
     @classmethod
     def fit(
@@ -103,7 +111,7 @@ class SuffixTreeModel:
         docs: DataFrame,
         trains: Column,
         max_length: int = 3,
-        min_share: float = 2e-5,
+        min_count: int = 2,
         min_divergence: float = 0.01,
         min_evidence: float = 5.0,
         block_bytes: int = BLOCK_BYTES,
@@ -111,21 +119,23 @@ class SuffixTreeModel:
         """Learn from the documents for which ``trains`` is true, in order to score them all.
 
         A node is retained if its divergence is ``min_divergence`` nats or more for each token
-        after it, and ``min_evidence`` nats or more for all of them together.
+        after it, and ``min_evidence`` nats or more for all of them together. A context that
+        occurs once has no token left to be judged by, so ``min_count`` is at least 2.
         """
+        if min_count < 2:
+            raise ValueError("min_count must be at least 2")
         texts = texts_of(docs, F.coalesce(trains, F.lit(False)).alias("trains"))
         blocks = TokenBlocks.of(texts, block_bytes)
-        tree = _grow(blocks, max_length, min_share)
-
-        get_tree = shared(docs.sparkSession, tree)
-        totals = blocks.exchange(lambda block: get_tree().events(block, get_tree().walk(block)))
-        trial = cls(tree, blocks, totals)
+        vocabulary_size = blocks.map(_training_words, "word long").distinct().count()
+        tree = Tree(max_length, min_count, blocks.n_training_tokens, vocabulary_size)
 
-        by_node, by_parent = np.hsplit(trial._summed_gains(), 2)
-        evidence = by_node.max(axis=1) - by_parent.max(axis=1, initial=0)
-        retained = evidence >= np.maximum(min_divergence * tree.counts, min_evidence)
-        weights = np.where(retained, WEIGHTS[by_node.argmax(axis=1)], 0.0)
-        return replace(trial, tree=replace(tree, weights=weights))
+        judge = partial(_chosen_weights, min_divergence=min_divergence, min_evidence=min_evidence)
+        for length in range(max_length + 1):
+            blocks = blocks.count(f"counts-{length}", partial(_events, tree, length))
+            if length:
+                evidence = partial(_evidence, tree, length)
+                blocks = blocks.exchange(f"weights-{length}", evidence, EVIDENCE, judge)
+        return cls(tree, blocks)
 
     def scores(self) -> DataFrame:
         """Each document's log10 probability: ``score`` by the tree, ``base_score`` by its root.
@@ -137,92 +147,116 @@ class SuffixTreeModel:
         ``trains`` is false. Null and repeated ids are settled by ``corpus.documents``. Other
         columns are ignored. No rows give no rows, and no training rows give scores of 0.
         """
-        train_tokens = F.lit(int(self.tree.counts[ROOT])).cast("long")
-        return self._per_block(_score, SCORES).withColumn("train_tokens", train_tokens)
-
-    def _summed_gains(self) -> np.ndarray:
-        """The ``_leave_one_out_gains`` of the whole corpus, with a row for each node."""
-        partial = self._per_block(_leave_one_out_gains, "node long, gains array<double>")
-        sums = [F.sum(F.col("gains")[i]).alias(f"gain_{i}") for i in range(2 * len(WEIGHTS))]
-        nodes, *columns = stored(partial.groupBy("node").agg(*sums), "gains").toArrow().columns
-        gains = np.zeros((len(self.tree.keys), len(sums)))
-        gains[nodes.to_numpy()] = np.column_stack([column.to_numpy() for column in columns])
-        return gains
-
-    def _per_block(self, function, schema: str) -> DataFrame:
-        """Apply ``function`` to the tree, a block, its steps and each step's corpus counts."""
-        get_tree = shared(self.totals.sparkSession, self.tree)
-
-        def apply(block: Block, totals_of) -> pa.Table:
-            steps = get_tree().walk(block)
-            totals = totals_of(get_tree().events(block, steps)[0])
-            counts = np.split(totals, np.cumsum([len(step.at) for step in steps[:-1]], dtype=int))
-            return function(get_tree(), block, steps, counts)
-
-        return self.blocks.with_totals(self.totals, apply, schema)
-
-
-def _grow(blocks: TokenBlocks, max_length: int, min_share: float) -> Tree:
-    """One pass for each length. Every token precedes another, so the first also counts words."""
-    tree = Tree(np.array([1]), np.array([blocks.n_training_tokens]))
-    least = max(math.ceil(min_share * blocks.n_training_tokens), 2)
-    for length in range(1, max(max_length, 1) + 1):
-        counts = _count_contexts(blocks, tree, length)
-        if length == 1:
-            counts = stored(counts, "words")
-            tree = replace(tree, vocabulary_size=counts.count())
-        frequent = counts.where((F.col("n") >= least) & F.lit(length <= max_length))
-        new = stored(frequent, "contexts").toArrow().sort_by("key")
-        if not len(new):
-            break
-        keys, counts = np.append(tree.keys, new["key"]), np.append(tree.counts, new["n"])
-        tree = replace(tree, keys=keys, counts=counts)
-    return tree
-
-
-def _count_contexts(blocks: TokenBlocks, tree: Tree, length: int) -> DataFrame:
-    get_tree = shared(blocks.table.sparkSession, tree)
-
-    def count(block: Block) -> Iterator[pa.RecordBatch]:
-        steps = get_tree().walk(block)
-        if len(steps) == length:
-            counted = block.trains[steps[-1].at]
-            _, keys = get_tree().longer_contexts(block, Step(*(a[counted] for a in steps[-1])))
-            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])
-
-    return blocks.map(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _leave_one_out_gains(
-    tree: Tree, block: Block, steps: list[Step], counts: list[np.ndarray]
-) -> pa.Table:
-    """The log likelihood that each node's tokens gain under each weight, in two ways.
-
-    First the weight is given to the node's own counts, and then to its parent's. Only what the
-    first gains over the second is a divergence; the rest is a reason to trust the parent more.
+        train_tokens = F.lit(self.tree.n_tokens).cast("long")
+        scores = self.blocks.map(partial(_score, self.tree), SCORES)
+        return scores.withColumn("train_tokens", train_tokens)
+
+    def contexts(self) -> DataFrame:
+        """The hash, as ``key``, and the mixing ``weight`` of each retained context."""
+        return self.blocks.map(partial(_retained, self.tree), "key long, weight double").distinct()
+
+
+def _training_words(block: Block, _: Lookup) -> pa.Table:
+    return pa.table({"word": pa.array(block.tokens[block.trains]).unique()})
+
+
+def _events(tree: Tree, length: int, block: Block, lookup: Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's hash with its context of this length, and whether it is counted."""
+    step = tree.next_step(block, tree.walk(block, lookup, length - 1))
+    return step.events, block.trains[step.at]
+
+
+def _excesses(tree: Tree, block: Block, steps: list[Step]) -> np.ndarray:
+    """A row of two excesses for each training token in the last step.
+
+    They tell by what share the node's own counts, and then its parent's, make the token likelier
+    than the probability that it inherits. The token itself is left out of all counts.
     """
-    gains = np.zeros((len(tree.keys), 2 * len(WEIGHTS)))
-    inherited = tree.root_probabilities(counts[ROOT] - 1)
+    inherited = tree.root_probabilities(steps[0].followed - 1)
     by_parent = inherited.copy()
-    for step, followed in zip(steps[1:], counts[1:]):
-        at, nodes, followed = (values[block.trains[step.at]] for values in (*step, followed))
-        by_node = (followed - 1) / (tree.counts[nodes] - 1)
+    for step in steps[1:]:
+        trains = block.trains[step.at]
+        at = step.at[trains]
+        by_node = (step.followed[trains] - 1) / (step.counts[trains] - 1)
         excesses = [estimate / inherited[at] - 1 for estimate in (by_node, by_parent[at])]
-        for column, (excess, weight) in enumerate(product(excesses, WEIGHTS)):
-            gains[:, column] += np.bincount(nodes, np.log1p(weight * excess), len(gains))
         inherited[at] *= 1 + TRIAL_WEIGHT * excesses[0]
         by_parent[at] = by_node
-    nodes = np.flatnonzero(gains.any(axis=1))
-    offsets = np.arange(len(nodes) + 1) * gains.shape[1]
-    return pa.table({"node": nodes, "gains": arrays.as_lists(gains[nodes].ravel(), offsets)})
+    return np.column_stack(excesses)
+
+
+def _evidence(tree: Tree, length: int, block: Block, lookup: Lookup) -> tuple[np.ndarray, Contents]:
+    """A block's nodes of this length, each with its tokens' summed gains or their ``_excesses``."""
+    steps = tree.walk(block, lookup, length)
+    keys, which = np.unique(steps[-1].nodes, return_inverse=True)
+    which, excesses = which[block.trains[steps[-1].at]], _excesses(tree, block, steps)
+    del steps
+    n = np.bincount(which, minlength=len(keys))
+    is_summed = n >= SUMMED_TOKENS
+    order = np.argsort(which)
+    excesses, in_sum = excesses[order], is_summed[which[order]]
+
+    starts = arrays.offsets_of(n[is_summed])[:-1]
+    trials = product(excesses[in_sum].T, WEIGHTS)
+    sums = [np.add.reduceat(np.log1p(weight * excess), starts) for excess, weight in trials]
+    return keys, {
+        "n": (n.astype(np.int32), np.arange(len(keys) + 1)),
+        "sums": (np.column_stack(sums).ravel(), arrays.offsets_of(is_summed * len(sums))),
+        "excesses": (excesses[~in_sum].ravel(), arrays.offsets_of(~is_summed * 2 * n)),
+    }
+
+
+def _chosen_weights(
+    which: np.ndarray,
+    n: np.ndarray,
+    sums: np.ndarray,
+    excesses: np.ndarray,
+    min_divergence: float,
+    min_evidence: float,
+) -> np.ndarray:
+    """From all blocks' ``_evidence``, the number of each node's weight from 1, or 0 if pruned.
+
+    A node's tokens gain log likelihood if a weight is given to its own counts, or to its parent's.
+    Only what the first gains over the second is a divergence; the rest is a reason to trust the
+    parent more.
+    """
+    counts = np.bincount(which, n)
+    is_summed = n >= SUMMED_TOKENS
+    nodes = np.append(which[is_summed], np.repeat(which[~is_summed], n[~is_summed]))
+    sums, excesses = sums.reshape(-1, 2, len(WEIGHTS)), excesses.reshape(-1, 2)
+
+    def gains(side: int, number: int) -> np.ndarray:
+        single = np.log1p(WEIGHTS[number] * excesses[:, side])
+        return np.bincount(nodes, np.append(sums[:, side, number], single), len(counts))
+
+    by_node, by_parent = np.full(len(counts), -np.inf), np.zeros(len(counts))
+    chosen = np.zeros(len(counts), np.int8)
+    for number in range(len(WEIGHTS)):
+        own = gains(0, number)
+        chosen[own > by_node] = number + 1
+        by_node, by_parent = np.maximum(by_node, own), np.maximum(by_parent, gains(1, number))
+    return chosen * (by_node - by_parent >= np.maximum(min_divergence * counts, min_evidence))
+
+
+def _weights(lookup: Lookup, length: int, step: Step) -> np.ndarray:
+    """The weight of each token's node, which is 0 if it was pruned."""
+    return np.append(0.0, WEIGHTS)[lookup(f"weights-{length}", step.nodes)]
+
+
+def _retained(tree: Tree, block: Block, lookup: Lookup) -> pa.Table:
+    keys, weights = np.zeros(0, np.int64), np.zeros(0)
+    for length, step in enumerate(tree.walk(block, lookup, tree.max_length)[1:], 1):
+        own = _weights(lookup, length, step)
+        keys, weights = np.append(keys, step.nodes[own > 0]), np.append(weights, own[own > 0])
+    return pa.table({"key": keys, "weight": weights})
 
 
-def _score(tree: Tree, block: Block, steps: list[Step], counts: list[np.ndarray]) -> pa.Table:
-    base = tree.root_probabilities(counts[ROOT])
+def _score(tree: Tree, block: Block, lookup: Lookup) -> pa.Table:
+    root, *steps = tree.walk(block, lookup, tree.max_length)
+    base = tree.root_probabilities(root.followed)
     probabilities = base.copy()
-    for (at, nodes), followed in zip(steps[1:], counts[1:]):
-        own = followed / tree.counts[nodes]
-        probabilities[at] += tree.weights[nodes] * (own - probabilities[at])
+    for length, step in enumerate(steps, 1):
+        own = step.followed / step.counts
+        probabilities[step.at] += _weights(lookup, length, step) * (own - probabilities[step.at])
 
     firsts = block.offsets[:-1]
     return pa.table(
@@ -230,7 +264,7 @@ def _score(tree: Tree, block: Block, steps: list[Step], counts: list[np.ndarray]
             "doc_id": block.doc_ids,
             "trains": block.trains[firsts],
             "n_tokens": np.diff(block.offsets),
-            "n_known": np.add.reduceat(counts[ROOT] > 0, firsts, dtype=np.int64),
+            "n_known": np.add.reduceat(root.followed > 0, firsts, dtype=np.int64),
             "base_score": np.add.reduceat(np.log10(base), firsts),
             "score": np.add.reduceat(np.log10(probabilities), firsts),
         }

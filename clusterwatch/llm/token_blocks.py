@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ BLOCKS = (
     "block long, doc_ids array<long>, lengths array<long>, trains array<boolean>, "
     "n_tokens long, n_training_tokens long, hashes binary, codes binary"
 )
+REPLIES = "block long, owner long, answers array<long>"
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,18 @@ class Block:
         return cls(rows["block"][row].as_py(), doc_ids, offsets, tokens, trains, tokens == END)
 
 
+# Takes a topic and the keys that a block has sent under it, and gives the answer for each.
+Lookup = Callable[[str, np.ndarray], np.ndarray]
+# For each column of a letter: its values, and the offsets that divide them among the keys.
+Contents = dict[str, tuple[np.ndarray, np.ndarray]]
+
+
 @dataclass(frozen=True)
 class TokenBlocks:
     table: DataFrame
     n_tokens: int
     n_training_tokens: int
+    replies: DataFrame | None = None
 
     @classmethod
     def of(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> TokenBlocks:
@@ -72,56 +80,89 @@ class TokenBlocks:
         n_tokens, n_training = table.agg(F.sum("n_tokens"), F.sum("n_training_tokens")).first()
         return cls(table, n_tokens or 0, n_training or 0)
 
-    def map(self, function: Callable[[Block], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def map(self, function: Callable[[Block, Lookup], pa.Table], schema: str) -> DataFrame:
+        """Apply ``function`` to each block and a lookup in the replies that it has had."""
+
+        def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
-                    yield from function(Block.from_row(batch, row))
+                    yield from function(Block.from_row(batch, row), None).to_batches()
 
-        return self.table.mapInArrow(apply, schema)
+        def with_replies(rows: pa.Table, replies: pa.Table) -> pa.Table:
+            def lookup(topic: str, keys: np.ndarray) -> np.ndarray:
+                own = replies.filter(pc.equal(replies["topic"], topic)).sort_by("owner")
+                by_key = pc.list_flatten(own["answers"]).to_numpy()
+                return by_key[np.unique(keys, return_inverse=True)[1]]
 
-    def exchange(self, events: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """Count keys over the corpus, and store for each block the totals of the keys it has.
+            result = function(Block.from_row(rows, 0), lookup)
+            arrays.release_memory()
+            return result
 
-        ``events`` gives a block's keys, which are hashes, and which of them are to be counted.
+        if self.replies is None:
+            return self.table.mapInArrow(alone, schema)
+        blocks = self.table.groupBy("block")
+        return blocks.cogroup(self.replies.groupBy("block")).applyInArrow(with_replies, schema)
+
+    def exchange(
+        self,
+        topic: str,
+        write: Callable[[Block, Lookup], tuple[np.ndarray, Contents]],
+        schema: str,
+        answer: Callable[..., np.ndarray],
+    ) -> TokenBlocks:
+        """The same blocks, with a stored answer from the owner of each key that they send.
+
+        ``write`` gives a block's keys, which are sorted and distinct hashes, and contents of this
+        ``schema``. ``answer`` gets a number from 0 for each key that an owner was sent, and the
+        contents by name. It returns an integer for each number.
         """
         cores = self.table.sparkSession.sparkContext.defaultParallelism
         span = 2**64 // max(math.ceil(self.n_tokens / OWNER_TOKENS), cores, 2) + 1
 
-        def send(block: Block) -> Iterator[pa.RecordBatch]:
-            keys, counted = events(block)
-            distinct, which = np.unique(keys, return_inverse=True)
-            owners = (distinct.view(np.uint64) ^ np.uint64(1 << 63)) // span
+        def send(block: Block, lookup: Lookup) -> pa.Table:
+            keys, contents = write(block, lookup)
+            owners = (keys.view(np.uint64) ^ np.uint64(1 << 63)) // span
             shares = arrays.run_offsets(owners)
-            counts = np.bincount(which[counted], minlength=len(distinct)).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(shares) - 1, block.name),
-                    "owner": owners[shares[:-1]].astype(np.int64),
-                    "keys": arrays.as_lists(distinct, shares),
-                    "counts": arrays.as_lists(counts, shares),
-                }
-            )
-
-        letters = self.map(send, "block long, owner long, keys array<long>, counts array<int>")
-        replies = "block long, owner long, totals array<long>"
-        return stored(letters.groupBy("owner").applyInArrow(_sum_and_reply, replies), "counts")
-
-    def with_totals(
-        self,
-        totals: DataFrame,
-        function: Callable[[Block, Callable[[np.ndarray], np.ndarray]], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Apply ``function`` to each block and a lookup, which takes the keys that it exchanged."""
+            letters = {
+                "block": np.full(len(shares) - 1, block.name),
+                "owner": owners[shares[:-1]].astype(np.int64),
+                "keys": arrays.as_lists(keys, shares),
+            }
+            for name, (values, offsets) in contents.items():
+                letters[name] = arrays.as_lists(values, offsets[shares])
+            return pa.table(letters)
+
+        def reply(letters: pa.Table) -> pa.Table:
+            names = letters.column_names[2:]
+            contents = {name: pc.list_flatten(letters[name]).to_numpy() for name in names}
+            _, which = np.unique(contents.pop("keys"), return_inverse=True)
+            offsets = arrays.offsets_of(pc.list_value_length(letters["keys"]).to_numpy())
+            answers = arrays.as_lists(answer(which, **contents).astype(np.int64)[which], offsets)
+            arrays.release_memory()
+            return letters.select(["block", "owner"]).append_column("answers", answers)
+
+        letters = self.map(send, f"block long, owner long, keys array<long>, {schema}")
+        replies = stored(letters.groupBy("owner").applyInArrow(reply, REPLIES), topic)
+        replies = replies.withColumn("topic", F.lit(topic))
+        if self.replies is not None:
+            replies = self.replies.union(replies)
+        return replace(self, replies=replies)
+
+    def count(
+        self, topic: str, events: Callable[[Block, Lookup], tuple[np.ndarray, np.ndarray]]
+    ) -> TokenBlocks:
+        """An ``exchange`` that tells each block how often the corpus has each of its keys.
 
-        def apply(rows: pa.Table, replies: pa.Table) -> pa.Table:
-            by_key = pc.list_flatten(replies.sort_by("owner")["totals"]).to_numpy()
-            block = Block.from_row(rows, 0)
-            return function(block, lambda keys: by_key[np.unique(keys, return_inverse=True)[1]])
+        ``events`` gives a block's keys, which are hashes, and which of them are to be counted.
+        """
 
-        blocks = self.table.groupBy("block")
-        return blocks.cogroup(totals.groupBy("block")).applyInArrow(apply, schema)
+        def write(block: Block, lookup: Lookup) -> tuple[np.ndarray, Contents]:
+            keys, counted = events(block, lookup)
+            distinct, which = np.unique(keys, return_inverse=True)
+            counts = np.bincount(which[counted], minlength=len(distinct)).astype(np.int32)
+            return distinct, {"n": (counts, np.arange(len(distinct) + 1))}
+
+        return self.exchange(topic, write, "n array<int>", lambda which, n: np.bincount(which, n))
 
 
 def _block_row(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -138,12 +179,3 @@ def _block_row(batch: pa.RecordBatch) -> pa.RecordBatch:
         "codes": np.insert(words.codes, words.offsets[1:], len(words.hashes)).tobytes(),
     }
     return pa.RecordBatch.from_pylist([row])
-
-
-def _sum_and_reply(letters: pa.Table) -> pa.Table:
-    keys, counts = (pc.list_flatten(letters[name]).to_numpy() for name in ("keys", "counts"))
-    _, which = np.unique(keys, return_inverse=True)
-    totals = np.bincount(which, counts).astype(np.int64)[which]
-    offsets = arrays.offsets_of(pc.list_value_length(letters["keys"]).to_numpy())
-    replies = letters.select(["block", "owner"])
-    return replies.append_column("totals", arrays.as_lists(totals, offsets))

@@ -23,15 +23,14 @@ def events(text, max_length):
 
 
 class TreeInDictionaries:
-    def __init__(self, texts, max_length, min_share):
+    def __init__(self, texts, max_length, min_count):
         self.max_length, self.followers = max_length, defaultdict(Counter)
         seen = [event for text in texts for event in events(text, max_length)]
         for token, contexts in seen:
             for context in contexts:
                 self.followers[context][token] += 1
-        least = max(min_share * len(seen), 2)
         counts = {context: own.total() for context, own in self.followers.items()}
-        self.counts = {context: n for context, n in counts.items() if context and n >= least}
+        self.counts = {context: n for context, n in counts.items() if context and n >= min_count}
         self.n_tokens, self.words = len(seen), self.followers[()]
 
         gains, parent_gains = defaultdict(float), defaultdict(float)
@@ -76,13 +75,14 @@ def made_up_rows():
     return [*enumerate(texts), *corpora.odd_rows()]
 
 
-def test_scores_are_those_of_the_plain_model(spark):
+@pytest.mark.parametrize("least", [2, 12])
+def test_scores_are_those_of_the_plain_model(spark, least):
     rows = made_up_rows()
     texts = corpora.by_id(rows)
     trains = F.when(F.col("doc_id") != 1, F.col("doc_id") % 4 != 0)
-    model = SuffixTreeModel.fit(corpora.frame(spark, rows), trains, 3, 0.002, block_bytes=5000)
+    model = SuffixTreeModel.fit(corpora.frame(spark, rows), trains, 3, least, block_bytes=5000)
     learned = {doc_id for doc_id in texts if doc_id != 1 and doc_id % 4}
-    plain = TreeInDictionaries([texts[doc_id] for doc_id in learned], 3, 0.002)
+    plain = TreeInDictionaries([texts[doc_id] for doc_id in learned], 3, least)
 
     found = model.scores().collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
@@ -91,12 +91,19 @@ def test_scores_are_those_of_the_plain_model(spark):
         assert row[2:] == pytest.approx(plain.scores(texts[row.doc_id]), rel=1e-10)
 
     assert (b"red", b"big", b"old") in plain.weights and len(plain.weights) < len(plain.counts) / 2
-    assert (model.tree.weights > 0).sum() == len(plain.weights)
+    assert model.contexts().count() == len(plain.weights)
     *_, (_, contexts) = events("red big old", 3)
     symbols = [*plain.words, b"any unknown word"]
     assert sum(plain.probability(token, contexts) for token in symbols) == pytest.approx(1)
 
 
+def test_a_rare_telling_context_is_learned_however_much_other_text_there_is(spark):
+    rows = [*enumerate(["amber gate opens"] * 4), (4, "filler " * 300_000)]
+    model = SuffixTreeModel.fit(corpora.frame(spark, rows), F.col("doc_id") > 0)
+    [held_out] = model.scores().where("NOT trains").collect()
+    assert held_out.score > held_out.base_score + 10
+
+
 def test_nothing_to_learn_from(spark):
     docs = corpora.frame(spark, [(1, "a b")])
     assert SuffixTreeModel.fit(docs, F.lit(False)).scores().collect() == [(1, False, 3, 0, 0, 0, 0)]
