@@ -99,6 +99,14 @@ def tiles_for_all_pairs(members: DataFrame, tile_weight: int) -> DataFrame:
     return stored(_pairs_of_tiles(alone, tile_weight), "tiles")
 
 
+def tiles_across_components(members: DataFrame, tile_weight: int) -> DataFrame:
+    """As ``tiles_for_all_pairs``, but two members of one ``component`` need not share a tile."""
+    shared = _in_shared_groups(members)
+    is_heavy = F.col("total") > tile_weight
+    light = shared.where(~is_heavy).withColumn("tile", F.lit(0))
+    return light.union(_pairs_of_tiles(shared.where(is_heavy), tile_weight))
+
+
 def _in_shared_groups(members: DataFrame) -> DataFrame:
     """The members that are not alone in their group, with its ``total`` weight."""
     totals = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))

@@ -2,27 +2,40 @@
 
 1. A line is normalised to its runs of letters, in lower case. So lines that differ only in case,
    numbers, punctuation or spacing are equal, and one of them stands for all.
-2. Distinct lines meet where they share a key, and any two similar lines do (``_keys``). Crowded
-   keys are cut into tiles without losing a link (``components``).
-3. Lines of close lengths and word sets are fetched and linked if their edit distance is small.
-4. Of each connected group only the first occurrence stays.
+2. Distinct lines get keys, and any two similar lines share some (``_keys``). Keys that only one
+   line has are dropped, a slice of all keys at a time.
+3. Each line is compared with two leaders of each of its keys. That connects a family of similar
+   lines at linear cost.
+4. Each line gives up as many of its most crowded keys as it can spare. Where a key's lines are
+   still not all connected, they meet in tiles, so no link is lost. Lines of close lengths and word
+   sets are linked if their edit distance is small.
+5. Of each connected group only the first occurrence stays.
 
 Until the last step only hashes are shuffled, and the few lines that have to be compared.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clusterwatch.llm.components import components_in_groups
-from clusterwatch.llm.corpus import documents, edited, lookup_side, with_ids
+from clusterwatch.llm.components import connected_components, tiles_across_components
+from clusterwatch.llm.corpus import documents, edited, lookup_side, per_key
 from clusterwatch.workspace import stored
 
-FIRST_TILE_LINES, SECOND_TILE_LINES = 4, 64
-PIECE_WORDS = 2000
+TILE_LINES = 1024
+KEYS_PER_TASK = 500_000
+# A line's keys are dealt over these columns, and only one of them is in a shuffle at a time.
+KEY_SLICES = [f"keys_{number}" for number in range(4)]
+# A line has up to so many keys more than it needs, and one more for every so many words.
+SPARE_KEYS, WORDS_PER_SPARE_KEY = 7, 20
+# A key holds a hash of this many bits, and above it the lengths of its words up to a limit.
+HASH_BITS, LONG_WORD_LETTERS = 40, 9
+PIECE_WORDS = (24, 2000)
 GRAM_WORDS = 3
 # A line's set of words, hashed to the 64 bits of each of these columns.
 BITMAP = [f"bits_{number}" for number in range(4)]
@@ -59,53 +72,182 @@ def repeated_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select(F.struct("doc_id", "line").alias("node"), _words("content").alias("words"))
-    bits = F.expr(f"array_distinct(transform(words, word -> pmod(hash(word), {64 * len(BITMAP)})))")
-    prints = lines.withColumn("bits", bits).select(
-        "node",
-        F.xxhash64("words").alias("digest"),
-        F.hash("words").alias("second_digest"),
-        F.size("words").alias("n_words"),
-        _keys(min_similarity).alias("keys"),
-        *(_bitmap_part(number).alias(part) for number, part in enumerate(BITMAP)),
-    )
-    prints = stored(prints, "line-prints").where("n_words > 0")
+    prints = stored(_prints(lines, min_similarity), "line-prints").where("n_words > 0")
 
-    firsts = prints.groupBy(IDENTITY).agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    firsts = prints.groupBy(IDENTITY).agg(F.min("place").alias("first"), F.count("*").alias("n"))
     copies = prints.join(lookup_side(firsts.where("n > 1")), IDENTITY)
-    later_copies = stored(copies.where("node != first").select("node"), "line-copies")
-    distinct = prints.join(lookup_side(later_copies, F.lit(2)), "node", "left_anti")
+    later_copies = stored(copies.where("place != first").select("node", "place"), "line-copies")
+    distinct = prints.join(lookup_side(later_copies.select("node")), "node", "left_anti")
 
-    def find_links(tiled: DataFrame) -> DataFrame:
-        return _similar_pairs(_close_pairs(tiled, prints, min_similarity), texts, min_similarity)
+    [n_keys] = prints.agg(F.sum("n_keys")).first()
+    members = _under_shared_keys(distinct, n_keys or 0)
+    families = connected_components(_links_to_leaders(members, prints, texts, min_similarity))
+    links = _links_between(families, members, prints, texts, min_similarity)
+    components = families if links.isEmpty() else connected_components(families.union(links))
+    return later_copies.select("place.*").union(_later_variants(components, prints))
 
-    key = F.explode("keys").alias("group")
-    members = distinct.select(key, "node", "n_words", F.lit(1).alias("weight"))
-    variants = components_in_groups(members, find_links, FIRST_TILE_LINES, SECOND_TILE_LINES)
-    return later_copies.union(variants.select("node")).select("node.*")
+
+def _prints(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line's unique ``node``, ``place``, identity and keys.
+
+    A line shares at least ``n_needed`` keys with each similar line.
+    """
+    width, n_spoilt = _grams(min_similarity)
+    length = f"bigint(least(length(word), {LONG_WORD_LETTERS}))"
+    code = f"crc32(binary(word)) * {2 ** (HASH_BITS - 32) - 1}L - ({length} << {HASH_BITS + 2})"
+    ends = f"array_repeat(0L, {width - 1})"
+    described = lines.select("doc_id", "line", _words("content").alias("words")).select(
+        F.struct("doc_id", "line").alias("place"),
+        F.xxhash64("words").alias("digest"),
+        F.hash("words").alias("second_digest"),
+        F.size("words").alias("n_words"),
+        F.expr(f"concat({ends}, transform(words, word -> {code}), {ends})").alias("codes"),
+    )
+    slices = (
+        F.expr(f"filter(keys, key -> key & {len(KEY_SLICES) - 1}L = {number}L)").alias(name)
+        for number, name in enumerate(KEY_SLICES)
+    )
+    n_spare = _spare_keys("n_words", min_similarity)
+    return described.withColumn("keys", _keys(min_similarity)).select(
+        F.monotonically_increasing_id().alias("node"),
+        "place",
+        *IDENTITY,
+        "n_words",
+        F.size("keys").alias("n_keys"),
+        F.expr(f"greatest(least(size(keys) - {n_spoilt}, {n_spare} + 1), 1)").alias("n_needed"),
+        *slices,
+    )
 
 
 def _words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
-def _keys(min_similarity: float) -> Column:
-    """Hashes of some n-grams of ``words``, such that any two similar lines have one in common.
+def _grams(min_similarity: float) -> tuple[int, str]:
+    """The words in an n-gram, and how many of a line's n-grams a similar line can lack.
 
     N-grams may hang over a line's ends. An edit spoils at most ``width`` of them, and an insertion
-    one fewer. While ``share`` is at most 1, a line of n words therefore has at most ``share * n``
-    that a similar line lacks, and some that it has. So in any fixed order, the first one that they
-    share is among the first ``share * n + 1`` of both. Long n-grams go first, as they tend to be
-    rare. See Xiao, Wang and Lin, "Ed-Join", 2008.
+    one fewer. The width is small enough for some to remain.
     """
     edits = 1 - Fraction(str(min_similarity))
     width = max(n for n in range(1, GRAM_WORDS + 1) if n * edits <= 1)
-    share = f"{width} * (1 - {min_similarity}BD)"
-    gram = ", ".join(f"get(words, at - {back})" for back in range(width))
-    grams = f"transform(sequence(0, size(words) + {width} - 2), at -> concat_ws(' ', {gram}))"
-    key = "(xxhash64(gram) >>> 8) - (bigint(least(octet_length(gram), 127)) << 56)"
-    ordered = f"sort_array(array_distinct(transform({grams}, gram -> {key})))"
-    return F.expr(f"slice({ordered}, 1, int({share} * size(words)) + 1)")
+    return width, f"int({width} * (1 - {min_similarity}BD) * n_words)"
+
+
+def _spare_keys(n_words: str, min_similarity: float) -> str:
+    """Never falls as lines get longer, and mostly leaves out the n-grams at a line's ends."""
+    width, _ = _grams(min_similarity)
+    room = f"int((1 - {width} * (1 - {min_similarity}BD)) * {n_words}) - {width}"
+    return f"greatest(least({room}, {SPARE_KEYS} + int({n_words} div {WORDS_PER_SPARE_KEY})), 0)"
+
+
+def _keys(min_similarity: float) -> Column:
+    """Hashes of some n-grams of the words' ``codes``, such that any two similar lines share some.
+
+    In any fixed order, the first k n-grams that two similar lines share are among the first
+    ``n_spoilt + k`` of both. Long n-grams go first, as they tend to be rare. See Xiao, Wang and
+    Lin, "Ed-Join", 2008. Spare keys tell similar lines from those that share a phrase by chance.
+    """
+    width, n_spoilt = _grams(min_similarity)
+    scramble = 0x9E3779B97F4A7C15 >> 64 - HASH_BITS
+    key = "codes[at]"
+    for step in range(1, width):
+        key = f"(({key} ^ {scramble}L) + codes[at + {step}])"
+    grams = f"transform(sequence(0, size(codes) - {width}), at -> coalesce({key}, 0L))"
+    longest_partner = f"int(least(n_words div {min_similarity}BD, {2**30}))"
+    n_keys = f"{n_spoilt} + 1 + {_spare_keys(longest_partner, min_similarity)}"
+    may_vary = f"n_words > 0 AND {_allowed_edits('(n_words + 1)', min_similarity)} > 0"
+    ordered = f"sort_array(array_distinct({grams}))"
+    return F.expr(f"if({may_vary}, slice({ordered}, 1, {n_keys}), array())")
+
+
+def _under_shared_keys(lines: DataFrame, n_keys: int) -> DataFrame:
+    """Each key that ``n`` > 1 lines have, as ``group``, with each ``node`` and two ``leaders``.
+
+    The leaders are the line that was read first, which is often the original, and a random one.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(n_keys / len(KEY_SLICES) / KEYS_PER_TASK))
+    group = Window.partitionBy("group")
+    first, drawn = F.min("node").over(group), F.min_by("node", F.xxhash64("node")).over(group)
+    totals = {"n": F.count("*").over(group), "leaders": F.array_distinct(F.array(first, drawn))}
+
+    def members(column: str) -> DataFrame:
+        # Both sides of the join read the same shuffle, and the window finds its rows in order.
+        keys = lines.select("node", F.explode(column).alias("group")).repartition(n_tasks, "group")
+        is_shared = F.expr("one.group = two.group AND one.node != two.node")
+        shared = keys.alias("one").join(keys.alias("two").hint("merge"), is_shared, "left_semi")
+        return stored(shared.withColumns(totals), "line-groups")
+
+    return reduce(DataFrame.union, map(members, KEY_SLICES))
+
+
+def _links_to_leaders(
+    members: DataFrame, prints: DataFrame, texts: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Links between lines and those leaders that they follow under enough keys."""
+    met = members.select("node", F.explode("leaders").alias("other")).where("node != other")
+    met = met.select(F.greatest(*met.columns), F.least(*met.columns)).toDF(*met.columns)
+    sizes = prints.select("node", "n_words", "n_needed")
+    pairs = (
+        met.groupBy("node", "other")
+        .count()
+        .join(sizes.alias("one"), "node")
+        .where("count >= one.n_needed")
+        .join(sizes.withColumnRenamed("node", "other").alias("two"), "other")
+        .where(f"abs(one.n_words - two.n_words) <= {_allowed_between(min_similarity)}")
+        .select("node", "other")
+        .transform(stored, "led-lines")
+    )
+    wanted = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+    contents = _fetched(wanted, prints, texts).select("node", "content")
+    return _similar_pairs(pairs, stored(contents, "compared-lines"), min_similarity)
+
+
+def _links_between(
+    families: DataFrame,
+    members: DataFrame,
+    prints: DataFrame,
+    texts: DataFrame,
+    min_similarity: float,
+) -> DataFrame:
+    """Every link between two lines that ``families`` does not connect.
+
+    The least crowded key that two similar lines share comes before ``n_needed - 1`` others in both,
+    so both keep it. Lines that only share a stock phrase never meet.
+    """
+    labelled = members.join(lookup_side(families), "node", "left").select(
+        "group", "n", "node", F.coalesce("component", "node").alias("component")
+    )
+    kept = F.expr("slice(keys.group, 1, greatest(size(keys) - n_needed + 1, 0))")
+    thinned = (
+        _in_unsettled_groups(labelled)
+        .groupBy("node", "component")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "group"))).alias("keys"))
+        .join(prints.select("node", "n_words", "n_needed"), "node")
+        .select(F.explode(kept).alias("group"), "node", "component", "n_words")
+        .transform(stored, "thinned-groups")
+    )
+    unsettled = stored(_in_unsettled_groups(thinned), "unsettled-groups")
+    contents = stored(_fetched(unsettled, prints, texts), "compared-lines")
+    described = unsettled.join(contents.drop("content"), "node").withColumn("weight", F.lit(1))
+    tiled = tiles_across_components(described, TILE_LINES)
+    return _similar_pairs(_close_pairs(tiled, min_similarity), contents, min_similarity)
+
+
+def _in_unsettled_groups(members: DataFrame) -> DataFrame:
+    """The members of each ``group`` that holds more than one ``component``."""
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    mixed = members.groupBy("group").agg(is_mixed).where("is_mixed").select("group")
+    return members.join(lookup_side(mixed), "group")
+
+
+def _later_variants(components: DataFrame, prints: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``line`` of all but the first line of each component."""
+    roots = components.select(F.col("component").alias("node"), "component").distinct()
+    placed = components.union(roots).join(prints.select("node", "place"), "node")
+    firsts = per_key(placed, "component", F.min("place").alias("first"))
+    return placed.join(firsts, "component").where("place != first").select("place.*")
 
 
 def _bitmap_part(number: int) -> Column:
@@ -117,6 +259,10 @@ def _allowed_edits(longer: str, min_similarity: float) -> str:
     return f"int({longer} - ceil({min_similarity}BD * {longer}))"
 
 
+def _allowed_between(min_similarity: float) -> str:
+    return _allowed_edits("greatest(one.n_words, two.n_words)", min_similarity)
+
+
 def _one_letter_each(words: Column) -> Column:
     """Words as a string that ``levenshtein`` can take, each hashed to one of a million letters."""
     points = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(1 << 20)) + (1 << 16))
@@ -124,50 +270,55 @@ def _one_letter_each(words: Column) -> Column:
     return F.decode(F.unhex(F.concat_ws("", digits)), "UTF-32")
 
 
-def _close_pairs(tiled: DataFrame, prints: DataFrame, min_similarity: float) -> DataFrame:
+def _fetched(nodes: DataFrame, prints: DataFrame, texts: DataFrame) -> DataFrame:
+    """Once for each ``node``: the ``content`` to compare, and the bitmap."""
+    lines = prints.join(nodes.select("node").distinct(), "node")
+    entries = F.collect_list(F.struct("place.line", "node")).alias("wanted")
+    wanted = lookup_side(lines.groupBy("place.doc_id").agg(entries), 1 + 2 * F.size("wanted"))
+    bits = F.expr(f"array_distinct(transform(words, word -> pmod(hash(word), {64 * len(BITMAP)})))")
+    return (
+        texts.join(wanted, "doc_id")
+        .select("wanted", F.split("text", "\n").alias("lines"))
+        .select("lines", F.inline("wanted"))
+        .select("node", _words(F.get("lines", "line")).alias("words"))
+        .withColumn("bits", bits)
+        .select(
+            "node",
+            _one_letter_each(F.col("words")).alias("content"),
+            *(_bitmap_part(number).alias(part) for number, part in enumerate(BITMAP)),
+        )
+    )
+
+
+def _close_pairs(tiled: DataFrame, min_similarity: float) -> DataFrame:
     """The ``node`` and ``other`` of lines in one tile that may be similar and are not connected.
 
-    Each word by which a line is longer takes an edit, and so does each bit that only it has.
+    Each word by which a line is longer takes an edit, and so does each bit that only it has. Both
+    are tested where the lines meet, so no other pair is shuffled.
     """
-    allowed = _allowed_edits("greatest(one.n_words, two.n_words)", min_similarity)
-    pairs = (
-        tiled.alias("one")
-        .join(tiled.alias("two"), ["group", "tile"])
-        .where("one.component > two.component")
-        .where(f"abs(one.n_words - two.n_words) <= {allowed}")
-        .select("one.node", F.col("two.node").alias("other"))
-        .distinct()
-        .transform(stored, "met-lines")
-    )
-    bitmaps = prints.select("node", "n_words", *BITMAP)
     own_bits = ", ".join(
         " + ".join(f"bit_count({has}.{part} & ~{lacks}.{part})" for part in BITMAP)
         for has, lacks in (("one", "two"), ("two", "one"))
     )
+    tiled = tiled.withColumn("allowed", F.expr(_allowed_edits("n_words", min_similarity)))
+    allowed = "greatest(one.allowed, two.allowed)"
     return (
-        pairs.join(bitmaps.alias("one"), "node")
-        .join(bitmaps.withColumnRenamed("node", "other").alias("two"), "other")
+        tiled.alias("one")
+        .join(tiled.alias("two"), ["group", "tile"])
+        .where("one.component > two.component")
+        .where(f"abs(one.n_words - two.n_words) <= {allowed}")
         .where(f"greatest({own_bits}) <= {allowed}")
-        .select("node", "other")
+        .select("one.node", F.col("two.node").alias("other"))
+        .distinct()
         .transform(stored, "close-lines")
     )
 
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    places = pairs.select(F.inline(F.array("node", "other")))
-    wanted = places.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    contents = (
-        with_ids(texts, places)
-        .join(wanted, "doc_id")
-        .select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
-        .select("doc_id", "lines", F.explode("wanted").alias("line"))
-        .select(F.struct("doc_id", "line"), _one_letter_each(_words(F.get("lines", "line"))))
-        .toDF("node", "content")
-        .transform(stored, "compared-lines")
-    )
+def _similar_pairs(pairs: DataFrame, contents: DataFrame, min_similarity: float) -> DataFrame:
+    contents = contents.select("node", "content")
     compared = pairs.join(contents, "node").join(contents.toDF("other", "other_content"), "other")
     is_similar = _within_edits("content", "other_content", min_similarity)
-    return compared.where(is_similar).select("node", "other")
+    return stored(compared.where(is_similar).select("node", "other"), "similar-lines")
 
 
 def _within_edits(one: str, other: str, min_similarity: float) -> Column:
@@ -178,15 +329,15 @@ def _within_edits(one: str, other: str, min_similarity: float) -> Column:
     """
     longer = f"greatest(length({one}), length({other}))"
     allowed = _allowed_edits(longer, min_similarity)
-    pieces = ", ".join(f"substr({side}, at, {PIECE_WORDS})" for side in (one, other))
-    starts = f"sequence(1, {longer}, {PIECE_WORDS})"
-    by_pieces = f"aggregate({starts}, 0, (total, at) -> total + levenshtein({pieces}))"
-    return F.expr(
-        f"""CASE
-            WHEN {longer} > {PIECE_WORDS} AND {by_pieces} <= {allowed} THEN true
-            ELSE levenshtein({one}, {other}, {allowed}) >= 0
-        END"""
-    )
+
+    def by_pieces(size: int) -> str:
+        pieces = ", ".join(f"substr({side}, at, {size})" for side in (one, other))
+        starts = f"sequence(1, {longer}, {size})"
+        total = f"aggregate({starts}, 0, (total, at) -> total + levenshtein({pieces}))"
+        return f"WHEN {longer} > {size} AND {total} <= {allowed} THEN true"
+
+    shortcuts = " ".join(map(by_pieces, PIECE_WORDS))
+    return F.expr(f"CASE {shortcuts} ELSE levenshtein({one}, {other}, {allowed}) >= 0 END")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -11,6 +11,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from clusterwatch.llm import lines as lines_module
 from clusterwatch.llm.lines import remove_repeated_lines
 from clusterwatch.llm.simhash import blocks, simhashes
 from clusterwatch.sources.small import small_frame
@@ -138,5 +139,22 @@ def test_lines_of_recurring_words_are_linked_by_edit_distance_alone(spark, simil
     assert n_links and {row.doc_id: row.text for row in found.collect()} == expected
 
 
+def test_lines_that_only_share_a_stock_phrase_are_never_paired(spark, monkeypatch):
+    # Made-up lines. The last is the first with one word more.
+    rng, phrase = random.Random(6), " ".join(letter * 12 for letter in "vwxyz")
+    texts = [f"{corpora.prose(rng, 20)} {phrase} {corpora.prose(rng, 20)}" for _ in range(300)]
+    texts.append(f"{texts[0]} more")
+    close_pairs, n_tiled = lines_module._close_pairs, []
+
+    def counting(tiled, *arguments):
+        n_tiled.append(tiled.count())
+        return close_pairs(tiled, *arguments)
+
+    monkeypatch.setattr(lines_module, "_close_pairs", counting)
+    repeats = lines_module.repeated_lines(corpora.frame(spark, enumerate(texts)), 0.8)
+    assert repeats.collect() == [(300, 0)]
+    assert n_tiled == [0]
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(corpora.frame(spark, [])).collect() == []
