@@ -81,6 +81,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._pair_keys = pd.Index(_pair_key(*vocabulary.pairs.T))
+        self._byte_ranks = self._ranks(*np.meshgrid(*[vocabulary.byte_ids] * 2, indexing="ij"))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, and their offsets."""
@@ -94,9 +95,9 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word's ids overwrite the first of its bytes' ids, and the rest become ``NO_PART``."""
         data, offsets = arrays.flat_bytes(words)
-        parts, starts, lengths = self.vocabulary.byte_ids[data], offsets[:-1], np.diff(offsets)
+        parts, starts, lengths = self.vocabulary.byte_ids.take(data), offsets[:-1], np.diff(offsets)
         is_short = lengths <= SHORT_WORD_BYTES
-        self._merge_short(parts, starts[is_short], lengths[is_short])
+        self._merge_short(data, parts, starts[is_short], lengths[is_short])
         if not is_short.all():
             self._merge_long(parts, starts[~is_short], lengths[~is_short])
         for special, id_ in self.vocabulary.specials.items():
@@ -110,36 +111,46 @@ class Encoder:
         found = self._pair_keys.get_indexer(_pair_key(left, right).ravel())
         return found.astype(np.uint32).reshape(left.shape)
 
-    def _merge_short(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
-        """Merge words in place, as rows of a matrix that loses one boundary per row and step.
+    def _merge_short(
+        self, data: np.ndarray, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> None:
+        """Merge words in place, as columns of a matrix that loses one boundary per word and step.
 
-        A row of ``parts`` is a word between two ``NO_PART``, and the same row of ``ranks`` holds
-        the rank at each boundary. A word enters when the matrix has shrunk to its length, and
-        leaves when none of its boundaries has a rank.
+        A column of ``parts`` is a word between two ``NO_PART``, and the same column of ``ranks``
+        holds the rank at each boundary. A word enters when the matrix has shrunk to its length, and
+        leaves when none of its boundaries has a rank. Every step runs along whole rows.
         """
         longest = lengths.max(initial=0)
         homes = starts[:0]
-        parts, ranks = np.empty((0, longest + 2), np.int32), np.empty((0, longest + 1), np.uint32)
+        parts, ranks = np.empty((longest + 2, 0), np.int32), np.empty((longest + 1, 0), np.uint32)
         for width in range(longest, 0, -1):
-            entering = starts[lengths == width]
-            places = entering[:, None] + np.arange(width)
-            fresh = np.pad(ids[places], ((0, 0), (1, 1)), constant_values=NO_PART)
-            ids[places] = NO_PART
-            homes, parts = np.concatenate([homes, entering]), np.vstack([parts, fresh])
-            ranks = np.vstack([ranks, self._ranks(fresh[:, :-1], fresh[:, 1:])])
-
-            boundary = ranks.argmin(axis=1)
-            lowest = ranks[np.arange(len(ranks)), boundary]
-            merges = lowest != NO_MERGE
-            ids[homes[~merges, None] + np.arange(width)] = parts[~merges, 1:-1]
-
-            stays = merges[:, None] & (np.arange(width + 2) != boundary[:, None])
-            homes, at, rows = homes[merges], boundary[merges], np.arange(merges.sum())
-            parts = parts[stays].reshape(-1, width + 1)
-            ranks = ranks[stays[:, :-1]].reshape(-1, width)
-            parts[rows, at] = merged = self.vocabulary.merged[lowest[merges]]
-            ranks[rows, at - 1] = self._ranks(parts[rows, at - 1], merged)
-            ranks[rows, at] = self._ranks(merged, parts[rows, at + 1])
+            steps, entering = np.arange(width)[:, None], starts[lengths == width]
+            if len(entering):
+                places = entering + steps
+                letters = data.take(places).astype(np.uint16)
+                byte_ranks = self._byte_ranks.take(letters[:-1] << 8 | letters[1:])
+                parts = _with_columns(parts, ids.take(places), NO_PART)
+                ranks = _with_columns(ranks, byte_ranks, NO_MERGE)
+                homes, ids[places] = np.concatenate([homes, entering]), NO_PART
+
+            lowest = ranks.min(axis=0)
+            if len(done := np.flatnonzero(lowest == NO_MERGE)):
+                ids[homes[done] + steps] = parts[1:-1].take(done, axis=1)
+                going = np.flatnonzero(lowest != NO_MERGE)
+                homes, lowest = homes[going], lowest[going]
+                parts, ranks = parts.take(going, axis=1), ranks.take(going, axis=1)
+            if not len(homes):
+                continue
+
+            rows = np.arange(width + 1, dtype=np.int16)[:, None]
+            boundary = rows[-1] - ((ranks == lowest) * rows[::-1]).max(axis=0)
+            moves_up = rows >= boundary
+            parts, ranks = _closed_up(parts, moves_up), _closed_up(ranks, moves_up[:-1])
+            n, flat_parts, flat_ranks = len(homes), parts.reshape(-1), ranks.reshape(-1)
+            at = boundary.astype(np.intp) * n + np.arange(n)
+            flat_parts[at] = merged = self.vocabulary.merged.take(lowest)
+            flat_ranks[at - n] = self._ranks(flat_parts[at - n], merged)
+            flat_ranks[at] = self._ranks(merged, flat_parts[at + n])
 
     def _merge_long(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         """Merge words in place, as linked lists with a heap of their boundaries' ranks."""
@@ -163,5 +174,20 @@ class Encoder:
             ids[start : start + length] = parts[1:-1]
 
 
+def _with_columns(matrix: np.ndarray, columns: np.ndarray, border: int) -> np.ndarray:
+    """The matrix and more columns, each of which gets ``border`` above and below."""
+    joined = np.full((len(matrix), matrix.shape[1] + columns.shape[1]), border, matrix.dtype)
+    joined[:, : matrix.shape[1]], joined[1:-1, matrix.shape[1] :] = matrix, columns
+    return joined
+
+
+def _closed_up(matrix: np.ndarray, moves_up: np.ndarray) -> np.ndarray:
+    """One row fewer: each value, or where ``moves_up`` the one below it."""
+    closed = matrix[1:] - matrix[:-1]
+    closed *= moves_up
+    closed += matrix[:-1]
+    return closed
+
+
 def _pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right

@@ -90,11 +90,12 @@ class Vocabulary:
         return np.flatnonzero(starts)
 
     def _classes_of_bytes(self, data: np.ndarray) -> np.ndarray:
-        classes = self.character_classes[data]
-        is_wide = data >= 0x80
-        points = np.frombuffer(data[is_wide].tobytes().decode().encode("utf-32-le"), "<u4")
+        table = self.character_classes[:256].tobytes()
+        classes = np.frombuffer(bytearray(data).translate(table), np.uint8)
+        wide = np.flatnonzero(data >= 0x80)
+        points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
         n_bytes = 2 + (points > 0x7FF) + (points > 0xFFFF)
-        classes[is_wide] = np.repeat(self.character_classes.take(points, mode="clip"), n_bytes)
+        classes[wide] = np.repeat(self.character_classes.take(points, mode="clip"), n_bytes)
         return classes
 
     def _special_spans(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

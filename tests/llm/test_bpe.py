@@ -52,6 +52,20 @@ def test_words_on_both_sides_of_the_short_limit(vocabulary, tokenizer):
     assert_same_ids(vocabulary, tokenizer, texts)
 
 
+def test_only_merged_parts_are_searched_for_among_the_merges(vocabulary, tokenizer, monkeypatch):
+    encoder, text = bpe.Encoder(vocabulary), "".join(corpora.words(random.Random(3), 9))
+    ranks, searched = encoder._ranks, []
+
+    def counting(left, right):
+        searched.append(left.size)
+        return ranks(left, right)
+
+    monkeypatch.setattr(encoder, "_ranks", counting)
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == library_ids(tokenizer, text)
+    assert sum(searched) == 2 * (len(text.encode()) - len(ids))
+
+
 def test_round_trip_of_odd_rows(spark, vocabulary, tokenizer):
     rows = corpora.odd_rows()
     decoded = bpe.decode(bpe.encode(corpora.frame(spark, rows), vocabulary), vocabulary)
