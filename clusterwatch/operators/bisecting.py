@@ -19,6 +19,7 @@ from clusterwatch.operators.features import FeatureSpace, FeatureSpec
 from clusterwatch.operators.geometry import Centres
 from clusterwatch.operators.kmeans import DEFAULT_SEED, THOROUGH
 from clusterwatch.operators.model import feature_points
+from clusterwatch.operators.patches import Patch
 from clusterwatch.operators.points import Block, PointSet
 from clusterwatch.operators.sampling import coresets
 from clusterwatch.operators.scoring import Scorer
@@ -29,6 +30,9 @@ START_SAMPLE_SIZE = 512
 # the rows' typical distance to them. Reassigning rows can then gain about 4% at the very most.
 SETTLED_MOVE = 0.01
 
+# From this share of a block on, placing all of its points is quicker than copying those needed.
+MIN_PATCH_SHARE = 0.1
+
 
 @dataclass
 class Node:
@@ -53,9 +57,12 @@ class Tree:
         return [number for number, node in enumerate(self.nodes) if not node.children]
 
     def descend(
-        self, points: np.ndarray, leaves: Iterable[int]
+        self, points: np.ndarray, leaves: Iterable[int], patch: Patch | None = None
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each of the given leaves that some of the points reach, with their indexes."""
+        """Each of the given leaves that some of the points reach, with their indexes.
+
+        The points' ``patch`` takes them past most splits without looking at a single one.
+        """
         paths = [self.nodes[leaf].path for leaf in leaves]
         on_the_way = {path[:length] for path in paths for length in range(len(path) + 1)}
         pending = [(0, np.arange(len(points)))]
@@ -65,13 +72,15 @@ class Tree:
             if not len(index) or node.path not in on_the_way:
                 continue
             if node.children:
-                side = node.sides.nearest(points[index])
+                side = _nearer(node.sides, points, index, patch)
                 pending += [(child, index[side == bit]) for bit, child in enumerate(node.children)]
             else:
                 yield number, index
 
     def split(self, leaves: Iterable[int], block: Block) -> Iterator[tuple[int, Block]]:
-        return ((leaf, block[index]) for leaf, index in self.descend(block.points, leaves))
+        patch = block.patch(self.nodes[0].mean.layout)
+        for leaf, index in self.descend(block.points, leaves, patch):
+            yield leaf, block if len(index) == len(block) else block[index]
 
 
 def bisect(
@@ -83,11 +92,13 @@ def bisect(
     """
     with feature_points(rows, spec) as (space, points):
         tree = _grow(points, space, n_leaves, seed)
-    paths = [node.path for node in tree.nodes]
+    paths, layout = [node.path for node in tree.nodes], space.layout
 
     def locate(points: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         leaves, sq_dist = np.empty(len(points), int), np.empty(len(points))
-        for leaf, index in tree.descend(points, tree.leaves()):
+        suits = Patch.suits(layout, len(points))
+        patch = Patch(layout, np.asfortranarray(points), np.ones(len(points))) if suits else None
+        for leaf, index in tree.descend(points, tree.leaves(), patch):
             leaves[index] = leaf
             sq_dist[index] = tree.nodes[leaf].mean.sq_dist(points[index], np.zeros_like(index))
         return pa.array(paths).take(leaves), sq_dist
@@ -95,6 +106,15 @@ def bisect(
     return Scorer(space.point(), "path STRING, sq_dist DOUBLE", locate).apply(rows)
 
 
+def _nearer(
+    sides: Centres, points: np.ndarray, index: np.ndarray, patch: Patch | None
+) -> np.ndarray:
+    """The nearer side for the points at ``index``."""
+    if patch and len(index) >= MIN_PATCH_SHARE * len(points):
+        return patch.nearest(sides)[index]
+    return sides.nearest(points[index])
+
+
 def _grow(points: PointSet, space: FeatureSpace, n_leaves: int, seed: int) -> Tree:
     """Split the costlier half of the leaves, all in the same passes, until there are enough."""
     mean, cost = Centres(space.layout, space.mean_vector[None]), space.total_scatter
@@ -120,12 +140,21 @@ def _settle(points: PointSet, tree: Tree, unsettled: dict[int, Centres]) -> None
     """Run 2-means in each of the given leaves, and give them their children."""
 
     def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-        for leaf, part in tree.split(unsettled, block):
+        # All sides that the block reaches are summed at once, and other points under a spare one.
+        layout = tree.nodes[0].mean.layout
+        patch, vectors, spans = block.patch(layout), np.zeros((1, layout.width)), {}
+        side = np.zeros(len(block), np.intp)
+        for leaf, index in tree.descend(block.points, unsettled, patch):
             sides = unsettled[leaf]
-            side, sq_dist = sides.assign(part.points)
+            side[index] = len(vectors) + _nearer(sides, block.points, index, patch)
+            spans[leaf] = slice(len(vectors), len(vectors) + len(sides))
+            vectors = np.vstack([vectors, sides.vectors])
+        if spans:
+            sides = Centres(layout, vectors)
             n_points = np.bincount(side, minlength=len(sides))
-            costs = np.bincount(side, part.weights * sq_dist, len(sides))
-            yield leaf, np.column_stack([n_points, costs, kmeans.block_totals(part, sides, side)])
+            costs = np.bincount(side, block.weights * sides.sq_dist(block.points, side), len(sides))
+            summed = np.column_stack([n_points, costs, kmeans.block_totals(block, sides, side)])
+            yield from ((leaf, summed[span]) for leaf, span in spans.items())
 
     for remaining in reversed(range(THOROUGH.max_iterations)):
         for leaf, summed in points.sum(summarise).items():
