@@ -139,8 +139,6 @@ class Encoder:
                 going = np.flatnonzero(lowest != NO_MERGE)
                 homes, lowest = homes[going], lowest[going]
                 parts, ranks = parts.take(going, axis=1), ranks.take(going, axis=1)
-            if not len(homes):
-                continue
 
             rows = np.arange(width + 1, dtype=np.int16)[:, None]
             boundary = rows[-1] - ((ranks == lowest) * rows[::-1]).max(axis=0)
