@@ -173,7 +173,7 @@ def _under_shared_keys(lines: DataFrame, n_keys: int) -> DataFrame:
     totals = {"n": F.count("*").over(group), "leaders": F.array_distinct(F.array(first, drawn))}
 
     def members(column: str) -> DataFrame:
-        # Both sides of the join read the same shuffle, and the window finds its rows in order.
+        # A semi-join stops at a key's first other line, however many lines have that key.
         keys = lines.select("node", F.explode(column).alias("group")).repartition(n_tasks, "group")
         is_shared = F.expr("one.group = two.group AND one.node != two.node")
         shared = keys.alias("one").join(keys.alias("two").hint("merge"), is_shared, "left_semi")
