@@ -8,7 +8,7 @@
    lines at linear cost.
 4. Each line gives up as many of its most crowded keys as it can spare. Where a key's lines are
    still not all connected, they meet in tiles, so no link is lost. Lines of close lengths and word
-   sets are linked if their edit distance is small.
+   counts are linked if their edit distance is small.
 5. Of each connected group only the first occurrence stays.
 
 Until the last step only hashes are shuffled, and the few lines that have to be compared.
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from clusterwatch.llm.components import connected_components, tiles_across_components
 from clusterwatch.llm.corpus import documents, edited, lookup_side, per_key
-from clusterwatch.workspace import stored
+from clusterwatch.operators.tasks import shuffle_partitions
+from clusterwatch.workspace import setting, stored
 
 TILE_LINES = 1024
 KEYS_PER_TASK = 500_000
@@ -37,8 +38,10 @@ SPARE_KEYS, WORDS_PER_SPARE_KEY = 7, 20
 HASH_BITS, LONG_WORD_LETTERS = 40, 9
 PIECE_WORDS = (24, 2000)
 GRAM_WORDS = 3
-# A line's set of words, hashed to the 64 bits of each of these columns.
-BITMAP = [f"bits_{number}" for number in range(4)]
+# Each of a word's first few occurrences in a line sets one of the 64 bits of one of these columns.
+BITMAP, MARKED_OCCURRENCES = [f"bits_{number}" for number in range(12)], 8
+# So many of its keys travel with a line, to tell whether it has met another under an earlier key.
+RECALLED_KEYS = 6
 # What tells a normalised line from all others.
 IDENTITY = ["digest", "second_digest"]
 
@@ -120,7 +123,8 @@ def _prints(lines: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _words(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}]+"), 0)
+    # Naming a-z first spares most letters the lookup of their Unicode category.
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[a-z\p{L}\p{M}]++"), 0)
 
 
 def _grams(min_similarity: float) -> tuple[int, str]:
@@ -166,20 +170,26 @@ def _under_shared_keys(lines: DataFrame, n_keys: int) -> DataFrame:
 
     The leaders are the line that was read first, which is often the original, and a random one.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil(n_keys / len(KEY_SLICES) / KEYS_PER_TASK))
+    spark = lines.sparkSession
+    n_tasks = max(shuffle_partitions(spark), math.ceil(n_keys / len(KEY_SLICES) / KEYS_PER_TASK))
     group = Window.partitionBy("group")
     first, drawn = F.min("node").over(group), F.min_by("node", F.xxhash64("node")).over(group)
     totals = {"n": F.count("*").over(group), "leaders": F.array_distinct(F.array(first, drawn))}
 
     def members(column: str) -> DataFrame:
         # A semi-join stops at a key's first other line, however many lines have that key.
-        keys = lines.select("node", F.explode(column).alias("group")).repartition(n_tasks, "group")
+        keys = lines.select("node", F.explode(column).alias("group"))
         is_shared = F.expr("one.group = two.group AND one.node != two.node")
         shared = keys.alias("one").join(keys.alias("two").hint("merge"), is_shared, "left_semi")
         return stored(shared.withColumns(totals), "line-groups")
 
-    return reduce(DataFrame.union, map(members, KEY_SLICES))
+    # Both sides of the join and the window share one shuffle, which ``repartition`` would prevent.
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(n_tasks)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        return reduce(DataFrame.union, map(members, KEY_SLICES))
 
 
 def _links_to_leaders(
@@ -200,8 +210,7 @@ def _links_to_leaders(
         .transform(stored, "led-lines")
     )
     wanted = pairs.select(F.explode(F.array("node", "other")).alias("node"))
-    contents = _fetched(wanted, prints, texts).select("node", "content")
-    return _similar_pairs(pairs, stored(contents, "compared-lines"), min_similarity)
+    return _similar_pairs(pairs, _fetched(wanted, prints, texts), min_similarity)
 
 
 def _links_between(
@@ -219,27 +228,42 @@ def _links_between(
     labelled = members.join(lookup_side(families), "node", "left").select(
         "group", "n", "node", F.coalesce("component", "node").alias("component")
     )
-    kept = F.expr("slice(keys.group, 1, greatest(size(keys) - n_needed + 1, 0))")
+    by_crowd = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("group"))
+    earlier = F.expr(f"slice(kept, 1, least(at, {RECALLED_KEYS})) AS earlier")
     thinned = (
         _in_unsettled_groups(labelled)
+        .join(prints.select("node", "n_needed"), "node")
+        .withColumn("rank", F.row_number().over(by_crowd))
+        .where("rank >= n_needed")
         .groupBy("node", "component")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "group"))).alias("keys"))
-        .join(prints.select("node", "n_words", "n_needed"), "node")
-        .select(F.explode(kept).alias("group"), "node", "component", "n_words")
+        .agg(F.sort_array(F.collect_list("group")).alias("kept"))
+        .select("*", F.posexplode("kept").alias("at", "group"))
+        .select("group", "node", "component", earlier)
         .transform(stored, "thinned-groups")
     )
-    unsettled = stored(_in_unsettled_groups(thinned), "unsettled-groups")
-    contents = stored(_fetched(unsettled, prints, texts), "compared-lines")
-    described = unsettled.join(contents.drop("content"), "node").withColumn("weight", F.lit(1))
+    unsettled = stored(_in_distinct_unsettled_groups(thinned), "unsettled-groups")
+    contents = _fetched(unsettled, prints, texts)
+    sketches = stored(_sketches(contents, min_similarity), "line-sketches")
+    described = unsettled.join(sketches, "node").withColumn("weight", F.lit(1))
     tiled = tiles_across_components(described, TILE_LINES)
-    return _similar_pairs(_close_pairs(tiled, min_similarity), contents, min_similarity)
+    return _similar_pairs(_close_pairs(tiled), contents, min_similarity)
 
 
 def _in_unsettled_groups(members: DataFrame) -> DataFrame:
     """The members of each ``group`` that holds more than one ``component``."""
+    return members.join(lookup_side(_unsettled_groups(members)), "group")
+
+
+def _in_distinct_unsettled_groups(members: DataFrame) -> DataFrame:
+    """As ``_in_unsettled_groups``, but of groups with the same members only the earliest."""
+    groups = _unsettled_groups(members, F.bit_xor(F.xxhash64("node")).alias("digest"))
+    earliest = groups.groupBy("digest").agg(F.min("group").alias("group")).drop("digest")
+    return members.join(lookup_side(earliest), "group")
+
+
+def _unsettled_groups(members: DataFrame, *aggregates: Column) -> DataFrame:
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    mixed = members.groupBy("group").agg(is_mixed).where("is_mixed").select("group")
-    return members.join(lookup_side(mixed), "group")
+    return members.groupBy("group").agg(is_mixed, *aggregates).where("is_mixed").drop("is_mixed")
 
 
 def _later_variants(components: DataFrame, prints: DataFrame) -> DataFrame:
@@ -250,11 +274,6 @@ def _later_variants(components: DataFrame, prints: DataFrame) -> DataFrame:
     return placed.join(firsts, "component").where("place != first").select("place.*")
 
 
-def _bitmap_part(number: int) -> Column:
-    with_bit = f"if(bit >> 6 = {number}, part | 1L << (bit & 63), part)"
-    return F.expr(f"aggregate(bits, 0L, (part, bit) -> {with_bit})")
-
-
 def _allowed_edits(longer: str, min_similarity: float) -> str:
     return f"int({longer} - ceil({min_similarity}BD * {longer}))"
 
@@ -271,43 +290,76 @@ def _one_letter_each(words: Column) -> Column:
 
 
 def _fetched(nodes: DataFrame, prints: DataFrame, texts: DataFrame) -> DataFrame:
-    """Once for each ``node``: the ``content`` to compare, and the bitmap."""
+    """Once for each ``node``, the ``content`` to compare."""
     lines = prints.join(nodes.select("node").distinct(), "node")
     entries = F.collect_list(F.struct("place.line", "node")).alias("wanted")
     wanted = lookup_side(lines.groupBy("place.doc_id").agg(entries), 1 + 2 * F.size("wanted"))
-    bits = F.expr(f"array_distinct(transform(words, word -> pmod(hash(word), {64 * len(BITMAP)})))")
     return (
         texts.join(wanted, "doc_id")
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select("node", _words(F.get("lines", "line")).alias("words"))
-        .withColumn("bits", bits)
-        .select(
-            "node",
-            _one_letter_each(F.col("words")).alias("content"),
-            *(_bitmap_part(number).alias(part) for number, part in enumerate(BITMAP)),
+        .select("node", _one_letter_each(_words(F.get("lines", "line"))).alias("content"))
+        .transform(stored, "compared-lines")
+    )
+
+
+def _sketches(contents: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``node``'s ``n_words``, the ``n_matched`` that a similar line keeps, and its bitmap.
+
+    A similar line lacks at most ``n_losable`` of the bits. Those of a word that occurs very often
+    each stand for their share of its occurrences, so a line of a few repeated words can lose few.
+    """
+    n_words = "sum(if(occurrence = 1, n, 0))"
+    allowed = _allowed_edits(n_words, min_similarity)
+    of_rare = f"count_if(n <= {MARKED_OCCURRENCES})"
+    least_frequent = f"min(n) FILTER (WHERE n > {MARKED_OCCURRENCES})"
+    of_frequent = f"coalesce({allowed} * {MARKED_OCCURRENCES}L div {least_frequent}, 0)"
+    occurrences = F.expr(f"explode(sequence(1, least(n, {MARKED_OCCURRENCES}))) AS occurrence")
+    parts = (
+        F.expr(f"bit_or(if(bit >> 6 = {number}, 1L << (bit & 63), 0L)) AS {part}")
+        for number, part in enumerate(BITMAP)
+    )
+    return (
+        contents.repartition(shuffle_partitions(contents.sparkSession), "node")
+        .select("node", F.explode(F.regexp_extract_all("content", F.lit("."), 0)).alias("word"))
+        .groupBy("node", "word")
+        .agg(F.count("*").alias("n"))
+        .select("*", occurrences)
+        .withColumn("bit", F.pmod(F.hash("word", "occurrence"), F.lit(64 * len(BITMAP))))
+        .groupBy("node")
+        .agg(
+            F.expr(f"{n_words} AS n_words"),
+            F.expr(f"{n_words} - {allowed} AS n_matched"),
+            F.expr(f"{of_rare} + {of_frequent} AS n_losable"),
+            *parts,
         )
     )
 
 
-def _close_pairs(tiled: DataFrame, min_similarity: float) -> DataFrame:
+def _close_pairs(tiled: DataFrame) -> DataFrame:
     """The ``node`` and ``other`` of lines in one tile that may be similar and are not connected.
 
-    Each word by which a line is longer takes an edit, and so does each bit that only it has. Both
-    are tested where the lines meet, so no other pair is shuffled.
+    Similar lines match in at least the longer one's ``n_matched`` words, and each bit that only one
+    has is a word without a match. That is tested where the lines meet, so no other pair is
+    shuffled. A pair that also shares an ``earlier`` key is left to that key.
     """
-    own_bits = ", ".join(
-        " + ".join(f"bit_count({has}.{part} & ~{lacks}.{part})" for part in BITMAP)
-        for has, lacks in (("one", "two"), ("two", "one"))
-    )
-    tiled = tiled.withColumn("allowed", F.expr(_allowed_edits("n_words", min_similarity)))
-    allowed = "greatest(one.allowed, two.allowed)"
+
+    def may_match(has: str, lacks: str) -> str:
+        own_bits = " + ".join(f"bit_count({has}.{part} & ~{lacks}.{part})" for part in BITMAP)
+        unmatched = f"{has}.n_words - greatest(one.n_matched, two.n_matched)"
+        return f"{own_bits} <= least({unmatched}, {has}.n_losable)"
+
+    cheapest_first = [
+        "one.component > two.component",
+        "least(one.n_words, two.n_words) >= greatest(one.n_matched, two.n_matched)",
+        may_match("one", "two"),
+        may_match("two", "one"),
+        "NOT arrays_overlap(one.earlier, two.earlier)",
+    ]
     return (
         tiled.alias("one")
-        .join(tiled.alias("two"), ["group", "tile"])
-        .where("one.component > two.component")
-        .where(f"abs(one.n_words - two.n_words) <= {allowed}")
-        .where(f"greatest({own_bits}) <= {allowed}")
+        .join(tiled.alias("two").hint("merge"), ["group", "tile"])
+        .where(" AND ".join(cheapest_first))
         .select("one.node", F.col("two.node").alias("other"))
         .distinct()
         .transform(stored, "close-lines")
@@ -315,7 +367,6 @@ def _close_pairs(tiled: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _similar_pairs(pairs: DataFrame, contents: DataFrame, min_similarity: float) -> DataFrame:
-    contents = contents.select("node", "content")
     compared = pairs.join(contents, "node").join(contents.toDF("other", "other_content"), "other")
     is_similar = _within_edits("content", "other_content", min_similarity)
     return stored(compared.where(is_similar).select("node", "other"), "similar-lines")

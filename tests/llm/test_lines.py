@@ -156,5 +156,49 @@ def test_lines_that_only_share_a_stock_phrase_are_never_paired(spark, monkeypatc
     assert n_tiled == [0]
 
 
+@pytest.fixture
+def close_pair_counts(monkeypatch):
+    """How many pairs each search has passed on from its tiles to the edit distance."""
+    close_pairs, counts = lines_module._close_pairs, []
+
+    def counting(*arguments):
+        pairs = close_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(lines_module, "_close_pairs", counting)
+    return counts
+
+
+def test_lines_that_only_share_a_repeated_word_or_a_passage_are_not_compared(
+    spark, close_pair_counts
+):
+    # Made-up lines: runs of four words, and a shared passage after a few words that it also has.
+    rng = random.Random(7)
+    passage = corpora.words(rng, 60)
+    runs = [sorted(["somethingcommon", *corpora.words(rng, 3)] * 20) for _ in range(40)]
+    openings = [sorted(passage[at : at + 4] * 7) + passage for at in range(0, 60, 4)]
+    texts = dict(enumerate(map(" ".join, runs + openings)))
+    assert lines_module.repeated_lines(corpora.frame(spark, texts.items()), 0.8).collect() == []
+    assert first_of_each_group(texts)[0] == 0 and close_pair_counts == [0]
+
+
+def test_tiles_alone_find_every_link_near_the_threshold(spark, monkeypatch):
+    # Made-up lines on both sides of the threshold, in groups that take several tiles.
+    rng = random.Random(8)
+    passage, common = corpora.words(rng, 40), corpora.words(rng, 12)
+    lines = [rng.choices(common, k=rng.randint(9, 18)) + passage for _ in range(50)]
+    for n_repeats, n_lost in product((3, 9, 20), (0, 1)):
+        words = [word for word in corpora.words(rng, 5) for _ in range(n_repeats)]
+        lines += [words, ["other"] * (n_repeats + n_lost) + words[n_repeats + n_lost :]]
+    texts = dict(enumerate(map(" ".join, lines)))
+    no_links = small_frame(spark, [], "node long, other long")
+    monkeypatch.setattr(lines_module, "_links_to_leaders", lambda *_: no_links)
+    monkeypatch.setattr(lines_module, "TILE_LINES", 16)
+    found = remove_repeated_lines(corpora.frame(spark, texts.items())).collect()
+    n_links, expected = first_of_each_group(texts)
+    assert n_links > 10 and {row.doc_id: row.text for row in found} == expected
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(corpora.frame(spark, [])).collect() == []
