@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding with contiguous rank arrays.
 
 Neither direction shuffles. The vocabulary, whose size is that of its file, is broadcast. A task
-merges each distinct word of a batch once, and all words of one length in the same array steps.
+merges each distinct word of a batch once, and all words of one length in the same array steps. It
+remembers the ids of the first words that it meets, which include the common ones.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from clusterwatch.llm.vocabulary import Vocabulary
 
 # Scanning for the minimum is quadratic in a word's length, so longer words get a heap.
 SHORT_WORD_BYTES = 256
+REMEMBERED_BYTES = 5 << 20
 DECODE_BATCH_IDS = 1 << 20
 NO_PART = -1
 NO_MERGE = np.iinfo(np.uint32).max
@@ -82,16 +84,32 @@ class Encoder:
         self.vocabulary = vocabulary
         self._pair_keys = pd.Index(_pair_key(*vocabulary.pairs.T))
         self._byte_ranks = self._ranks(*np.meshgrid(*[vocabulary.byte_ids] * 2, indexing="ij"))
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, and their offsets."""
         data, text_offsets = arrays.flat_bytes(texts)
         word_offsets = self.vocabulary.word_offsets(data, text_offsets)
         words = arrays.as_binary(data, word_offsets).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._recall_or_encode(words.dictionary).take(words.indices)
         offsets = ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
         return ids.values.to_numpy(), offsets.astype(np.int64)
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Only those that are not remembered are merged."""
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        recalled, rows = np.flatnonzero(places >= 0), np.full(len(words), -1)
+        rows[places[recalled]] = recalled
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(places) + np.arange(len(new))
+        new_words = words.take(new)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        if self._known_words.nbytes + new_words.nbytes <= REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(rows)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word's ids overwrite the first of its bytes' ids, and the rest become ``NO_PART``."""
         data, offsets = arrays.flat_bytes(words)

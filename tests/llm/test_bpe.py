@@ -105,3 +105,22 @@ def test_digests_of_the_stored_documents(spark, corpus_dir, tokenizer):
         digests = (sha256(spelling.encode()).hexdigest() for spelling in spellings)
         expected.append((doc["doc_id"], len(ids), *digests))
     assert sorted(queries.token_round_trip(spark, corpus_dir).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize(("room", "n_merged"), [(1000, [3, 1, 0, 0, 2]), (0, [3, 3, 3, 0, 3])])
+def test_a_word_is_merged_once_while_there_is_room_to_remember_it(
+    vocabulary, tokenizer, monkeypatch, room, n_merged
+):
+    encoder, counts = bpe.Encoder(vocabulary), []
+    encode_words = encoder._encode_words
+
+    def counting(words):
+        counts.append(len(words))
+        return encode_words(words)
+
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", room, raising=False)
+    monkeypatch.setattr(encoder, "_encode_words", counting)
+    for text in ["baño gahé zeze", "baño zeze kilo", "baño kilo gahé", "", "zeze zeze wawa"]:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert counts == n_merged
