@@ -80,6 +80,26 @@ def digests(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values)).view(np.int64)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and for each hash the number of its distinct one.
+
+    Sorting is much quicker than ranking, so each hash carries its place in its lowest bits. The
+    few that differ only in those bits are put in order afterwards.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits | np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = ordered.argsort(kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    is_first, which = np.ones(len(order), bool), np.empty_like(order)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    which[order] = is_first.cumsum() - 1
+    return ordered.compress(is_first), which
+
+
 def chained(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     """The hashes of sequences, from the hashes of their beginnings and of their last elements."""
     return (earlier ^ (earlier >> 29 & 0x7FFFFFFFF)) * 0x2545F4914F6CDD1D + later

@@ -187,7 +187,7 @@ def _excesses(tree: Tree, block: Block, steps: list[Step]) -> np.ndarray:
 def _evidence(tree: Tree, length: int, block: Block, lookup: Lookup) -> tuple[np.ndarray, Contents]:
     """A block's nodes of this length, each with its tokens' summed gains or their ``_excesses``."""
     steps = tree.walk(block, lookup, length)
-    keys, which = np.unique(steps[-1].nodes, return_inverse=True)
+    keys, which = arrays.distinct_hashes(steps[-1].nodes)
     which, excesses = which[block.trains[steps[-1].at]], _excesses(tree, block, steps)
     del steps
     n = np.bincount(which, minlength=len(keys))

@@ -1,7 +1,8 @@
 """A corpus that is split into words once, for a model that passes over it several times.
 
 A block is a few megabytes of documents. It is the unit in which counts are summed before a
-shuffle, so even the commonest word costs one entry per block, both to count and to look up.
+shuffle, so even the commonest word costs one entry per block, both to count and to look up. The
+blocks themselves are never shuffled: replies go to the bucket that their block is stored in.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clusterwatch.llm import arrays
 from clusterwatch.llm.words import split_words
-from clusterwatch.workspace import stored
+from clusterwatch.workspace import stored, stored_in_buckets
 
 BLOCK_BYTES = 6 << 20
 OWNER_TOKENS = 2_000_000
@@ -30,7 +31,9 @@ BLOCKS = (
     "block long, doc_ids array<long>, lengths array<long>, trains array<boolean>, "
     "n_tokens long, n_training_tokens long, hashes binary, codes binary"
 )
-REPLIES = "block long, owner long, answers array<long>"
+# An answer takes one byte, unless it is so large that it is listed apart.
+REPLIES = "block long, owner long, answers binary, large_answers array<long>"
+LARGE_ANSWER = 255
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,7 @@ class TokenBlocks:
         def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(_block_row, arrays.text_batches(batches, block_bytes))
 
-        table = stored(texts.mapInArrow(tokenise, BLOCKS), "tokens")
+        table = stored_in_buckets(texts.mapInArrow(tokenise, BLOCKS), "tokens", "block")
         n_tokens, n_training = table.agg(F.sum("n_tokens"), F.sum("n_training_tokens")).first()
         return cls(table, n_tokens or 0, n_training or 0)
 
@@ -91,8 +94,9 @@ class TokenBlocks:
         def with_replies(rows: pa.Table, replies: pa.Table) -> pa.Table:
             def lookup(topic: str, keys: np.ndarray) -> np.ndarray:
                 own = replies.filter(pc.equal(replies["topic"], topic)).sort_by("owner")
-                by_key = pc.list_flatten(own["answers"]).to_numpy()
-                return by_key[np.unique(keys, return_inverse=True)[1]]
+                by_key = np.frombuffer(b"".join(own["answers"].to_pylist()), np.uint8).astype(int)
+                by_key[by_key == LARGE_ANSWER] = pc.list_flatten(own["large_answers"]).to_numpy()
+                return by_key.take(arrays.distinct_hashes(keys)[1])
 
             result = function(Block.from_row(rows, 0), lookup)
             arrays.release_memory()
@@ -114,7 +118,7 @@ class TokenBlocks:
 
         ``write`` gives a block's keys, which are sorted and distinct hashes, and contents of this
         ``schema``. ``answer`` gets a number from 0 for each key that an owner was sent, and the
-        contents by name. It returns an integer for each number.
+        contents by name. It returns an integer from 0 up for each number.
         """
         cores = self.table.sparkSession.sparkContext.defaultParallelism
         span = 2**64 // max(math.ceil(self.n_tokens / OWNER_TOKENS), cores, 2) + 1
@@ -135,11 +139,11 @@ class TokenBlocks:
         def reply(letters: pa.Table) -> pa.Table:
             names = letters.column_names[2:]
             contents = {name: pc.list_flatten(letters[name]).to_numpy() for name in names}
-            _, which = np.unique(contents.pop("keys"), return_inverse=True)
+            _, which = arrays.distinct_hashes(contents.pop("keys"))
             offsets = arrays.offsets_of(pc.list_value_length(letters["keys"]).to_numpy())
-            answers = arrays.as_lists(answer(which, **contents).astype(np.int64)[which], offsets)
+            replies = _replies(letters, answer(which, **contents).astype(np.int64)[which], offsets)
             arrays.release_memory()
-            return letters.select(["block", "owner"]).append_column("answers", answers)
+            return replies
 
         letters = self.map(send, f"block long, owner long, keys array<long>, {schema}")
         replies = stored(letters.groupBy("owner").applyInArrow(reply, REPLIES), topic)
@@ -158,13 +162,26 @@ class TokenBlocks:
 
         def write(block: Block, lookup: Lookup) -> tuple[np.ndarray, Contents]:
             keys, counted = events(block, lookup)
-            distinct, which = np.unique(keys, return_inverse=True)
+            distinct, which = arrays.distinct_hashes(keys)
             counts = np.bincount(which[counted], minlength=len(distinct)).astype(np.int32)
             return distinct, {"n": (counts, np.arange(len(distinct) + 1))}
 
         return self.exchange(topic, write, "n array<int>", lambda which, n: np.bincount(which, n))
 
 
+def _replies(letters: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    large = np.flatnonzero(answers >= LARGE_ANSWER)
+    narrow = arrays.as_binary(np.minimum(answers, LARGE_ANSWER).astype(np.uint8), offsets)
+    return pa.table(
+        {
+            "block": letters["block"],
+            "owner": letters["owner"],
+            "answers": narrow.cast(pa.binary()),
+            "large_answers": arrays.as_lists(answers[large], np.searchsorted(large, offsets)),
+        }
+    )
+
+
 def _block_row(batch: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(batch["text"])
     lengths, trains = np.diff(words.offsets) + 1, batch["trains"].to_numpy(zero_copy_only=False)
