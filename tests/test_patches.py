@@ -1,11 +1,12 @@
 """Passes over nearby points leave far centres out, and give the answers of the full search."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 
 from clusterwatch.operators import kmeans
 from clusterwatch.operators.features import FeatureSpec
-from clusterwatch.operators.geometry import Centres
+from clusterwatch.operators.geometry import Centres, Layout
 from clusterwatch.operators.model import feature_points
 from clusterwatch.operators.patches import Patch
 from clusterwatch.sources.small import small_frame
@@ -44,3 +45,22 @@ def test_cached_points_meet_few_of_the_centres(spark):
     assert totals[:, 0].tolist() == np.bincount(index).tolist()
     np.testing.assert_allclose(totals[:, 1:], sums, rtol=1e-12)
     assert n_pairs < 0.2 * len(rows) * len(centres)
+
+
+@pytest.mark.parametrize("n_groups", [1, 2, 16, 17, 300])
+def test_few_groups_are_summed_without_sorting_the_points(n_groups):
+    sorted_sizes = []
+
+    class Groups(np.ndarray):
+        def argsort(self, *arguments, **options):
+            sorted_sizes.append(len(self))
+            return np.asarray(self).argsort(*arguments, **options)
+
+    random, layout = np.random.default_rng(1), Layout(3)
+    rows, weights = random.uniform(0, 1, (900, 3)) * [1, 0, 5] + 2, random.uniform(1, 9, 900)
+    groups = 299 - np.arange(900) % n_groups
+    totals = Patch(layout, rows, weights).totals(groups.view(Groups), 310)
+    np.testing.assert_allclose(totals[:, 0], np.bincount(groups, weights, 310), rtol=1e-12)
+    sums = layout.sum_vectors(rows, weights, groups, 310)
+    np.testing.assert_allclose(totals[:, 1:], sums, rtol=1e-12)
+    assert sorted_sizes == ([900] if n_groups > 16 else [])
