@@ -134,7 +134,9 @@ class SuffixTreeModel:
             blocks = blocks.count(f"counts-{length}", partial(_events, tree, length))
             if length:
                 evidence = partial(_evidence, tree, length)
-                blocks = blocks.exchange(f"weights-{length}", evidence, EVIDENCE, judge)
+                # Longer contexts are mostly too rare for their evidence to be summed.
+                n_slices = 2 if length > 1 else 1
+                blocks = blocks.exchange(f"weights-{length}", evidence, EVIDENCE, judge, n_slices)
         return cls(tree, blocks)
 
     def scores(self) -> DataFrame:

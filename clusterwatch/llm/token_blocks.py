@@ -113,12 +113,14 @@ class TokenBlocks:
         write: Callable[[Block, Lookup], tuple[np.ndarray, Contents]],
         schema: str,
         answer: Callable[..., np.ndarray],
+        n_slices: int = 1,
     ) -> TokenBlocks:
         """The same blocks, with a stored answer from the owner of each key that they send.
 
         ``write`` gives a block's keys, which are sorted and distinct hashes, and contents of this
         ``schema``. ``answer`` gets a number from 0 for each key that an owner was sent, and the
-        contents by name. It returns an integer from 0 up for each number.
+        contents by name. It returns an integer from 0 up for each number. Only one of
+        ``n_slices`` of the letters is on disk at a time, and each slice takes a pass.
         """
         cores = self.table.sparkSession.sparkContext.defaultParallelism
         span = 2**64 // max(math.ceil(self.n_tokens / OWNER_TOKENS), cores, 2) + 1
@@ -146,10 +148,12 @@ class TokenBlocks:
             return replies
 
         letters = self.map(send, f"block long, owner long, keys array<long>, {schema}")
-        replies = stored(letters.groupBy("owner").applyInArrow(reply, REPLIES), topic)
-        replies = replies.withColumn("topic", F.lit(topic))
-        if self.replies is not None:
-            replies = self.replies.union(replies)
+        replies = self.replies
+        for number in range(n_slices):
+            sent = letters.where(F.col("owner") % n_slices == number)
+            new = stored(sent.groupBy("owner").applyInArrow(reply, REPLIES), topic)
+            new = new.withColumn("topic", F.lit(topic))
+            replies = new if replies is None else replies.union(new)
         return replace(self, replies=replies)
 
     def count(

@@ -26,6 +26,24 @@ def test_counts_of_any_size_reach_blocks_that_are_not_shuffled(spark):
     assert spark.catalog.listTables() == tables_before
 
 
+def test_every_key_is_answered_when_letters_go_in_slices(spark):
+    rows = [(i, " ".join(f"w{n}" for n in range(i, 200))) for i in range(5)]
+    texts = corpora.frame(spark, rows).select("doc_id", "text", F.lit(True).alias("trains"))
+
+    def write(block, _):
+        keys = np.unique(block.tokens)
+        return keys, {"echo": (keys % 1000, np.arange(len(keys) + 1))}
+
+    def answer(which, echo):
+        return np.bincount(which, echo) / np.bincount(which)
+
+    def judge(block, lookup):
+        return pa.table({"is_right": lookup("echo", block.tokens) == block.tokens % 1000})
+
+    blocks = TokenBlocks.of(texts).exchange("echo", write, "echo array<long>", answer, n_slices=2)
+    assert blocks.map(judge, "is_right boolean").where("is_right").count() == blocks.n_tokens
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 1024, 5000])
 @pytest.mark.parametrize("bound", [50, 2**63])
 def test_hashes_are_numbered_in_order_however_close_they_are(n, bound):
