@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 
 from clusterwatch.operators import kmeans
+from clusterwatch.operators import points as points_module
 from clusterwatch.operators.features import FeatureSpec
 from clusterwatch.operators.geometry import Centres, Layout
 from clusterwatch.operators.model import feature_points
@@ -64,3 +65,16 @@ def test_few_groups_are_summed_without_sorting_the_points(n_groups):
     sums = layout.sum_vectors(rows, weights, groups, 310)
     np.testing.assert_allclose(totals[:, 1:], sums, rtol=1e-12)
     assert sorted_sizes == ([900] if n_groups > 16 else [])
+
+
+def test_large_caches_keep_like_points_together(spark, monkeypatch):
+    n_rows = 1000
+    monkeypatch.setattr(points_module, "MIN_ORDERED_ROWS", 10)
+    rows = spark.range(n_rows).selectExpr("id + 1 AS x", "id % 2 AS y", "string(id % 3) AS kind")
+
+    def summarise(block):
+        kinds = 2 * block.points[:, 2] + (block.points[:, 1] != 0)
+        yield 0, np.array([[block.weights.sum(), np.count_nonzero(np.diff(kinds) < 0)]])
+
+    with feature_points(rows, FeatureSpec(("x", "y"), ("kind",))) as (_, cached):
+        assert cached.sum(summarise)[0].tolist() == [[n_rows, 0]]
