@@ -3,7 +3,7 @@
 1. A line is normalised to its runs of letters, in lower case. So lines that differ only in case,
    numbers, punctuation or spacing are equal, and one of them stands for all.
 2. Distinct lines get keys, and any two similar lines share some (``_keys``). Keys that only one
-   line has are dropped, a slice of all keys at a time.
+   line has are dropped, a slice of all keys at a time. The others return to their lines once.
 3. Each line is compared with two leaders of each of its keys. That connects a family of similar
    lines at linear cost.
 4. Each line gives up as many of its most crowded keys as it can spare. Where a key's lines are
@@ -83,11 +83,11 @@ def repeated_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     distinct = prints.join(lookup_side(later_copies.select("node")), "node", "left_anti")
 
     [n_keys] = prints.agg(F.sum("n_keys")).first()
-    members = _under_shared_keys(distinct, n_keys or 0)
-    families = connected_components(_links_to_leaders(members, prints, texts, min_similarity))
-    links = _links_between(families, members, prints, texts, min_similarity)
+    suspects = _suspects(_under_shared_keys(distinct, n_keys or 0), prints)
+    families = connected_components(_links_to_leaders(suspects, texts, min_similarity))
+    links = _links_between(families, suspects, texts, min_similarity)
     components = families if links.isEmpty() else connected_components(families.union(links))
-    return later_copies.select("place.*").union(_later_variants(components, prints))
+    return later_copies.select("place.*").union(_later_variants(components, suspects))
 
 
 def _prints(lines: DataFrame, min_similarity: float) -> DataFrame:
@@ -166,22 +166,25 @@ def _keys(min_similarity: float) -> Column:
 
 
 def _under_shared_keys(lines: DataFrame, n_keys: int) -> DataFrame:
-    """Each key that ``n`` > 1 lines have, as ``group``, with each ``node`` and two ``leaders``.
+    """Each key that ``n`` > 1 lines have, as ``group``, with each ``node`` and two leaders.
 
-    The leaders are the line that was read first, which is often the original, and a random one.
+    The leaders are the line that was read ``first``, which is often the original, and one ``drawn``
+    at random. A leader is null if it is the line itself or is named already.
     """
     spark = lines.sparkSession
     n_tasks = max(shuffle_partitions(spark), math.ceil(n_keys / len(KEY_SLICES) / KEYS_PER_TASK))
     group = Window.partitionBy("group")
     first, drawn = F.min("node").over(group), F.min_by("node", F.xxhash64("node")).over(group)
-    totals = {"n": F.count("*").over(group), "leaders": F.array_distinct(F.array(first, drawn))}
+    totals = {"n": F.count("*").over(group), "first": first, "drawn": drawn}
+    leaders = ["nullif(first, node) AS first", "if(drawn IN (node, first), null, drawn) AS drawn"]
 
     def members(column: str) -> DataFrame:
         # A semi-join stops at a key's first other line, however many lines have that key.
         keys = lines.select("node", F.explode(column).alias("group"))
         is_shared = F.expr("one.group = two.group AND one.node != two.node")
         shared = keys.alias("one").join(keys.alias("two").hint("merge"), is_shared, "left_semi")
-        return stored(shared.withColumns(totals), "line-groups")
+        led = shared.withColumns(totals).selectExpr("node", "group", "n", *leaders)
+        return stored(led, "line-groups")
 
     # Both sides of the join and the window share one shuffle, which ``repartition`` would prevent.
     with (
@@ -192,84 +195,105 @@ def _under_shared_keys(lines: DataFrame, n_keys: int) -> DataFrame:
         return reduce(DataFrame.union, map(members, KEY_SLICES))
 
 
-def _links_to_leaders(
-    members: DataFrame, prints: DataFrame, texts: DataFrame, min_similarity: float
-) -> DataFrame:
-    """Links between lines and those leaders that they follow under enough keys."""
-    met = members.select("node", F.explode("leaders").alias("other")).where("node != other")
-    met = met.select(F.greatest(*met.columns), F.least(*met.columns)).toDF(*met.columns)
-    sizes = prints.select("node", "n_words", "n_needed")
+def _suspects(members: DataFrame, prints: DataFrame) -> DataFrame:
+    """The lines that share enough keys to have a similar one, with ``leaders`` and ``groups``.
+
+    The leaders are those that a line follows under enough keys. The groups are its keys but for the
+    ``n_needed - 1`` most crowded. The least crowded key that two similar lines share comes before
+    so many others in both, so both keep it. Lines that only share a stock phrase never meet.
+    """
+    followed = F.concat(F.collect_list("first"), F.collect_list("drawn"))
+    by_crowd = F.sort_array(F.collect_list(F.struct("n", "group")))["group"]
+    often = "filter(followed, (leader, at) -> leader = get(followed, at + n_needed - 1))"
+    return (
+        # A task has next to no two keys of one line, so nothing is gained by gathering them early.
+        members.repartition("node")
+        .groupBy("node")
+        .agg(F.sort_array(followed).alias("followed"), by_crowd.alias("keys"))
+        .join(prints.select("node", "place", "n_words", "n_needed"), "node")
+        .where("size(keys) >= n_needed")
+        .selectExpr(
+            "node",
+            "place",
+            "n_words",
+            f"array_distinct({often}) AS leaders",
+            "slice(keys, 1, size(keys) - n_needed + 1) AS groups",
+        )
+        .transform(stored, "suspect-lines")
+    )
+
+
+def _links_to_leaders(suspects: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Links between lines and those of their leaders that are similar to them."""
+    followers = suspects.select("node", "n_words", F.explode("leaders").alias("other"))
     pairs = (
-        met.groupBy("node", "other")
-        .count()
-        .join(sizes.alias("one"), "node")
-        .where("count >= one.n_needed")
-        .join(sizes.withColumnRenamed("node", "other").alias("two"), "other")
+        followers.alias("one")
+        .join(suspects.selectExpr("node AS other", "n_words").alias("two"), "other")
         .where(f"abs(one.n_words - two.n_words) <= {_allowed_between(min_similarity)}")
-        .select("node", "other")
+        .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        .distinct()
         .transform(stored, "led-lines")
     )
     wanted = pairs.select(F.explode(F.array("node", "other")).alias("node"))
-    return _similar_pairs(pairs, _fetched(wanted, prints, texts), min_similarity)
+    return _similar_pairs(pairs, _fetched(wanted, suspects, texts), min_similarity)
 
 
 def _links_between(
-    families: DataFrame,
-    members: DataFrame,
-    prints: DataFrame,
-    texts: DataFrame,
-    min_similarity: float,
+    families: DataFrame, suspects: DataFrame, texts: DataFrame, min_similarity: float
 ) -> DataFrame:
-    """Every link between two lines that ``families`` does not connect.
-
-    The least crowded key that two similar lines share comes before ``n_needed - 1`` others in both,
-    so both keep it. Lines that only share a stock phrase never meet.
-    """
-    labelled = members.join(lookup_side(families), "node", "left").select(
-        "group", "n", "node", F.coalesce("component", "node").alias("component")
+    """A link between any two ``families``, or lines outside them, that have similar lines."""
+    labelled = suspects.join(lookup_side(families), "node", "left").select(
+        F.explode("groups").alias("group"),
+        "node",
+        F.coalesce("component", "node").alias("component"),
     )
-    by_crowd = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("group"))
-    earlier = F.expr(f"slice(kept, 1, least(at, {RECALLED_KEYS})) AS earlier")
-    thinned = (
-        _in_unsettled_groups(labelled)
-        .join(prints.select("node", "n_needed"), "node")
-        .withColumn("rank", F.row_number().over(by_crowd))
-        .where("rank >= n_needed")
+    unsettled = stored(_in_distinct_unsettled_groups(labelled), "unsettled-groups")
+    contents = _fetched(unsettled, suspects, texts)
+    described = (
+        unsettled.repartition("node")
         .groupBy("node", "component")
-        .agg(F.sort_array(F.collect_list("group")).alias("kept"))
-        .select("*", F.posexplode("kept").alias("at", "group"))
-        .select("group", "node", "component", earlier)
-        .transform(stored, "thinned-groups")
+        .agg(F.sort_array(F.collect_list("group")).alias("groups"))
+        .join(_sketches(contents, min_similarity), "node")
+        .transform(stored, "line-sketches")
+        .select("*", F.posexplode("groups").alias("at", "group"), F.lit(1).alias("weight"))
+        .withColumn("earlier", F.expr(f"slice(groups, 1, least(at, {RECALLED_KEYS}))"))
+        .drop("groups", "at")
     )
-    unsettled = stored(_in_distinct_unsettled_groups(thinned), "unsettled-groups")
-    contents = _fetched(unsettled, prints, texts)
-    sketches = stored(_sketches(contents, min_similarity), "line-sketches")
-    described = unsettled.join(sketches, "node").withColumn("weight", F.lit(1))
     tiled = tiles_across_components(described, TILE_LINES)
-    return _similar_pairs(_close_pairs(tiled), contents, min_similarity)
+    return _bridges(_close_pairs(tiled), contents, min_similarity)
 
 
-def _in_unsettled_groups(members: DataFrame) -> DataFrame:
-    """The members of each ``group`` that holds more than one ``component``."""
-    return members.join(lookup_side(_unsettled_groups(members)), "group")
+def _in_distinct_unsettled_groups(members: DataFrame) -> DataFrame:
+    """The members of each ``group`` that holds more than one ``component``.
 
+    Of groups with the same members, only the earliest counts.
+    """
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    groups = members.groupBy("group").agg(is_mixed, F.bit_xor(F.xxhash64("node")).alias("digest"))
+    earliest = groups.where("is_mixed").groupBy("digest").agg(F.min("group").alias("group"))
+    return members.join(lookup_side(earliest.drop("digest")), "group")
 
-def _in_distinct_unsettled_groups(members: DataFrame) -> DataFrame:
-    """As ``_in_unsettled_groups``, but of groups with the same members only the earliest."""
-    groups = _unsettled_groups(members, F.bit_xor(F.xxhash64("node")).alias("digest"))
-    earliest = groups.groupBy("digest").agg(F.min("group").alias("group")).drop("digest")
-    return members.join(lookup_side(earliest), "group")
 
+def _bridges(pairs: DataFrame, contents: DataFrame, min_similarity: float) -> DataFrame:
+    """Similar ones of the ``pairs``: at least one for each ``gap`` that has any.
 
-def _unsettled_groups(members: DataFrame, *aggregates: Column) -> DataFrame:
-    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    return members.groupBy("group").agg(is_mixed, *aggregates).where("is_mixed").drop("is_mixed")
+    Two families can have as many pairs as the product of their sizes, and one link joins them. So
+    one pair of each gap is tried first, and the others only if that one is not similar.
+    """
+    firsts = pairs.groupBy("gap").agg(F.min(F.struct("node", "other")).alias("pair"))
+    trials = stored(firsts.select("gap", "pair.*"), "tried-lines")
+    found = _similar_pairs(trials, contents, min_similarity)
+    failed = trials.join(found, ["node", "other"], "left_anti")
+    failed = failed.selectExpr("gap", "node AS one", "other AS two")
+    rest = pairs.join(failed, "gap").where("node != one OR other != two").select("node", "other")
+    rest = stored(rest, "untried-lines")
+    return found if rest.isEmpty() else found.union(_similar_pairs(rest, contents, min_similarity))
 
 
-def _later_variants(components: DataFrame, prints: DataFrame) -> DataFrame:
+def _later_variants(components: DataFrame, suspects: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``line`` of all but the first line of each component."""
     roots = components.select(F.col("component").alias("node"), "component").distinct()
-    placed = components.union(roots).join(prints.select("node", "place"), "node")
+    placed = components.union(roots).join(suspects.select("node", "place"), "node")
     firsts = per_key(placed, "component", F.min("place").alias("first"))
     return placed.join(firsts, "component").where("place != first").select("place.*")
 
@@ -289,9 +313,9 @@ def _one_letter_each(words: Column) -> Column:
     return F.decode(F.unhex(F.concat_ws("", digits)), "UTF-32")
 
 
-def _fetched(nodes: DataFrame, prints: DataFrame, texts: DataFrame) -> DataFrame:
+def _fetched(nodes: DataFrame, suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Once for each ``node``, the ``content`` to compare."""
-    lines = prints.join(nodes.select("node").distinct(), "node")
+    lines = suspects.join(nodes.select("node").distinct(), "node")
     entries = F.collect_list(F.struct("place.line", "node")).alias("wanted")
     wanted = lookup_side(lines.groupBy("place.doc_id").agg(entries), 1 + 2 * F.size("wanted"))
     return (
@@ -341,7 +365,8 @@ def _close_pairs(tiled: DataFrame) -> DataFrame:
 
     Similar lines match in at least the longer one's ``n_matched`` words, and each bit that only one
     has is a word without a match. That is tested where the lines meet, so no other pair is
-    shuffled. A pair that also shares an ``earlier`` key is left to that key.
+    shuffled. A pair that also shares an ``earlier`` key is left to that key. Its ``gap`` holds
+    the two components that it would join.
     """
 
     def may_match(has: str, lacks: str) -> str:
@@ -360,7 +385,7 @@ def _close_pairs(tiled: DataFrame) -> DataFrame:
         tiled.alias("one")
         .join(tiled.alias("two").hint("merge"), ["group", "tile"])
         .where(" AND ".join(cheapest_first))
-        .select("one.node", F.col("two.node").alias("other"))
+        .selectExpr("one.node", "two.node AS other", "array(one.component, two.component) AS gap")
         .distinct()
         .transform(stored, "close-lines")
     )

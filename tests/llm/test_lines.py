@@ -200,5 +200,35 @@ def test_tiles_alone_find_every_link_near_the_threshold(spark, monkeypatch):
     assert n_links > 10 and {row.doc_id: row.text for row in found} == expected
 
 
+def test_two_families_are_joined_without_comparing_all_their_lines(spark, monkeypatch):
+    # Made-up lines, all similar, which the leaders are said to have left in two families.
+    rng = random.Random(9)
+    line = corpora.prose(rng, 40)
+    texts = [(0, "\n".join(f"{line} {'x' * n}" for n in range(1, 21)))]
+    similar_pairs, counts = lines_module._similar_pairs, []
+
+    def two_families(lines, *_):
+        nodes = sorted({row.node for row in lines.collect()})
+        return small_frame(spark, zip(nodes[2:], nodes), "node long, other long")
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return similar_pairs(pairs, *arguments)
+
+    monkeypatch.setattr(lines_module, "_links_to_leaders", two_families)
+    monkeypatch.setattr(lines_module, "_similar_pairs", counting)
+    repeats = lines_module.repeated_lines(corpora.frame(spark, texts), 0.8)
+    assert sorted(repeats.collect()) == [(0, number) for number in range(1, 20)]
+    assert counts == [1]
+
+
+def test_families_are_joined_even_if_their_first_pair_is_not_similar(spark):
+    letters = enumerate(["aaaaa", "bbbbb", "ccccc", "bbbbc"])
+    contents = small_frame(spark, letters, "node long, content string")
+    rows = [(node, other, [2, 0]) for node in (2, 3) for other in (0, 1)]
+    pairs = corpora.frame(spark, rows, "node long, other long, gap array<long>")
+    assert lines_module._bridges(pairs, contents, 0.8).collect() == [(3, 1)]
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(corpora.frame(spark, [])).collect() == []
