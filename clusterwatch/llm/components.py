@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(edges.where("node != component").distinct(), "links")
         if _only_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        # The small-star step reads its edges twice.
+        edges = _small_star(stored(_large_star(edges), "stars"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -104,7 +105,10 @@ def tiles_across_components(members: DataFrame, tile_weight: int) -> DataFrame:
     shared = _in_shared_groups(members)
     is_heavy = F.col("total") > tile_weight
     light = shared.where(~is_heavy).withColumn("tile", F.lit(0))
-    return light.union(_pairs_of_tiles(shared.where(is_heavy), tile_weight))
+    heavy = shared.where(is_heavy)
+    if heavy.isEmpty():
+        return light
+    return light.union(stored(_pairs_of_tiles(heavy, tile_weight), "tiles"))
 
 
 def _in_shared_groups(members: DataFrame) -> DataFrame:

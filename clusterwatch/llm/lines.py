@@ -78,7 +78,9 @@ def repeated_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     prints = stored(_prints(lines, min_similarity), "line-prints").where("n_words > 0")
 
     firsts = prints.groupBy(IDENTITY).agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    copies = prints.join(lookup_side(firsts.where("n > 1")), IDENTITY)
+    repeated = lookup_side(firsts.where("n > 1").drop("n").toDF("digest", "expected", "first"))
+    # A broadcast by two keys takes a page of up to 64 MB, however few its rows are.
+    copies = prints.join(repeated, "digest").where("second_digest ^ expected = 0")
     later_copies = stored(copies.where("place != first").select("node", "place"), "line-copies")
     distinct = prints.join(lookup_side(later_copies.select("node")), "node", "left_anti")
 
@@ -294,6 +296,7 @@ def _later_variants(components: DataFrame, suspects: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``line`` of all but the first line of each component."""
     roots = components.select(F.col("component").alias("node"), "component").distinct()
     placed = components.union(roots).join(suspects.select("node", "place"), "node")
+    placed = stored(placed, "placed-lines")
     firsts = per_key(placed, "component", F.min("place").alias("first"))
     return placed.join(firsts, "component").where("place != first").select("place.*")
 
