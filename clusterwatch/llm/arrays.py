@@ -80,8 +80,8 @@ def digests(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values)).view(np.int64)
 
 
-def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes in ascending order, and for each hash the number of its distinct one.
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the place that each came from.
 
     Sorting is much quicker than ranking, so each hash carries its place in its lowest bits. The
     few that differ only in those bits are put in order afterwards.
@@ -94,6 +94,12 @@ def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if (ordered[1:] < ordered[:-1]).any():
         mended = ordered.argsort(kind="stable")
         order, ordered = order.take(mended), ordered.take(mended)
+    return ordered, order
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and for each hash the number of its distinct one."""
+    ordered, order = sorted_hashes(hashes)
     is_first, which = np.ones(len(order), bool), np.empty_like(order)
     is_first[1:] = ordered[1:] != ordered[:-1]
     which[order] = is_first.cumsum() - 1

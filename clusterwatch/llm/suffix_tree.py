@@ -68,7 +68,10 @@ class Tree:
 
     def walk(self, block: Block, lookup: Lookup, length: int) -> list[Step]:
         """The ``Step`` for contexts of each length from 0 to ``length``."""
-        steps = []
+        n, words = len(block.codes), _root_events(block)
+        nodes, counts = np.broadcast_to(ROOT, n), np.broadcast_to(self.n_tokens, n)
+        events, followed = words.take(block.codes), lookup("counts-0", words).take(block.codes)
+        steps = [Step(np.arange(n), nodes, counts, events, followed)]
         while len(steps) <= length:
             step = self.next_step(block, steps)
             steps.append(step._replace(followed=lookup(f"counts-{len(steps)}", step.events)))
@@ -81,18 +84,15 @@ class Tree:
         A context is at most as frequent as its beginning, so no other can be a node. A text's
         first token has the end symbol as its context, and nothing before that.
         """
-        n = len(block.tokens)
-        if steps:
-            last = steps[-1]
-            goes_on = last.followed >= self.min_count
-            if len(steps) > 1:
-                goes_on &= ~block.is_end[last.at]
-            at = (last.at[goes_on] + 1) % n
-            nodes, counts = last.events[goes_on], last.followed[goes_on]
-        else:
-            at = np.arange(n)
-            nodes, counts = np.broadcast_to(ROOT, n), np.broadcast_to(self.n_tokens, n)
-        return Step(at, nodes, counts, arrays.chained(nodes, block.tokens[at]))
+        last = steps[-1]
+        goes_on = last.followed >= self.min_count
+        if len(steps) > 1:
+            goes_on &= ~block.is_end.take(last.at)
+        going = np.flatnonzero(goes_on)
+        at = last.at.take(going) + 1
+        at[at == len(block.codes)] = 0
+        nodes, counts = last.events.take(going), last.followed.take(going)
+        return Step(at, nodes, counts, arrays.chained(nodes, block.tokens.take(at)))
 
     def root_probabilities(self, word_counts: np.ndarray) -> np.ndarray:
         return (word_counts + 1) / (self.n_tokens + self.vocabulary_size + 1)
@@ -159,51 +159,63 @@ class SuffixTreeModel:
 
 
 def _training_words(block: Block, _: Lookup) -> pa.Table:
-    return pa.table({"word": pa.array(block.tokens[block.trains]).unique()})
+    return pa.table({"word": block.words[block.training_counts > 0]})
+
+
+def _root_events(block: Block) -> np.ndarray:
+    """The hash of each of the block's distinct words with the empty context."""
+    return arrays.chained(np.array([ROOT]), block.words)
 
 
 def _events(tree: Tree, length: int, block: Block, lookup: Lookup) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's hash with its context of this length, and whether it is counted."""
+    """The tokens' hashes with their contexts of this length, and how often each is counted."""
+    if not length:
+        return _root_events(block), block.training_counts
     step = tree.next_step(block, tree.walk(block, lookup, length - 1))
     return step.events, block.trains[step.at]
 
 
-def _excesses(tree: Tree, block: Block, steps: list[Step]) -> np.ndarray:
-    """A row of two excesses for each training token in the last step.
+def _excesses(tree: Tree, steps: list[Step], at: np.ndarray) -> np.ndarray:
+    """A row of two excesses for each of some training tokens in the last step.
 
     They tell by what share the node's own counts, and then its parent's, make the token likelier
     than the probability that it inherits. The token itself is left out of all counts.
     """
-    inherited = tree.root_probabilities(steps[0].followed - 1)
-    by_parent = inherited.copy()
+    inherited = by_parent = tree.root_probabilities(steps[0].followed.take(at) - 1)
+    places = np.empty_like(steps[0].at)
     for step in steps[1:]:
-        trains = block.trains[step.at]
-        at = step.at[trains]
-        by_node = (step.followed[trains] - 1) / (step.counts[trains] - 1)
-        excesses = [estimate / inherited[at] - 1 for estimate in (by_node, by_parent[at])]
-        inherited[at] *= 1 + TRIAL_WEIGHT * excesses[0]
-        by_parent[at] = by_node
+        # A parent is at least as frequent as its child, so these tokens are in every step.
+        places[step.at] = np.arange(len(step.at))
+        own = places.take(at)
+        by_node = (step.followed.take(own) - 1) / (step.counts.take(own) - 1)
+        excesses = [estimate / inherited - 1 for estimate in (by_node, by_parent)]
+        inherited, by_parent = inherited * (1 + TRIAL_WEIGHT * excesses[0]), by_node
     return np.column_stack(excesses)
 
 
 def _evidence(tree: Tree, length: int, block: Block, lookup: Lookup) -> tuple[np.ndarray, Contents]:
-    """A block's nodes of this length, each with its tokens' summed gains or their ``_excesses``."""
+    """A slice's nodes of this length, each with its tokens' summed gains or their ``_excesses``."""
     steps = tree.walk(block, lookup, length)
-    keys, which = arrays.distinct_hashes(steps[-1].nodes)
-    which, excesses = which[block.trains[steps[-1].at]], _excesses(tree, block, steps)
+    sent = np.flatnonzero(block.is_sent(steps[-1].nodes))
+    nodes, order = arrays.sorted_hashes(steps[-1].nodes.take(sent))
+    at = steps[-1].at.take(sent)
+    trains = block.trains.take(at)
+    excesses = _excesses(tree, steps, at[trains])
     del steps
-    n = np.bincount(which, minlength=len(keys))
+    runs, is_judged = arrays.run_offsets(nodes), trains.take(order)
+    keys, n = nodes.take(runs[:-1]), np.diff(arrays.offsets_of(is_judged).take(runs))
+    excesses = excesses.take(arrays.offsets_of(trains).take(order.compress(is_judged)), axis=0)
     is_summed = n >= SUMMED_TOKENS
-    order = np.argsort(which)
-    excesses, in_sum = excesses[order], is_summed[which[order]]
+    in_sum = np.repeat(is_summed, n)
+    summed, single = excesses.compress(in_sum, axis=0), excesses.compress(~in_sum, axis=0)
 
     starts = arrays.offsets_of(n[is_summed])[:-1]
-    trials = product(excesses[in_sum].T, WEIGHTS)
+    trials = product(summed.T.copy(), WEIGHTS)
     sums = [np.add.reduceat(np.log1p(weight * excess), starts) for excess, weight in trials]
     return keys, {
         "n": (n.astype(np.int32), np.arange(len(keys) + 1)),
         "sums": (np.column_stack(sums).ravel(), arrays.offsets_of(is_summed * len(sums))),
-        "excesses": (excesses[~in_sum].ravel(), arrays.offsets_of(~is_summed * 2 * n)),
+        "excesses": (single.ravel(), arrays.offsets_of(~is_summed * 2 * n)),
     }
 
 

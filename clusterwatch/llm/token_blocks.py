@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +39,20 @@ LARGE_ANSWER = 255
 
 @dataclass(frozen=True)
 class Block:
-    """Documents, named after the first. ``tokens``, ``trains`` and ``is_end`` go by token."""
+    """Documents, named after the first. ``codes``, ``trains`` and ``is_end`` go by token.
+
+    The codes point into the hashes of the block's ``words``. While the block writes letters,
+    ``is_sent`` tells which of any keys go out in the present slice.
+    """
 
     name: int
     doc_ids: np.ndarray
     offsets: np.ndarray
-    tokens: np.ndarray
+    words: np.ndarray
+    codes: np.ndarray
     trains: np.ndarray
     is_end: np.ndarray
+    is_sent: Callable[[np.ndarray], np.ndarray] | None = None
 
     @classmethod
     def from_row(cls, rows: pa.RecordBatch | pa.Table, row: int) -> Block:
@@ -53,10 +60,20 @@ class Block:
             rows[name][row].values.to_numpy(zero_copy_only=False)
             for name in ("doc_ids", "lengths", "trains")
         )
-        hashes = np.frombuffer(rows["hashes"][row].as_py(), np.int64)
-        tokens = hashes[np.frombuffer(rows["codes"][row].as_py(), np.int32)]
+        words = np.frombuffer(rows["hashes"][row].as_py(), np.int64)
+        codes = np.frombuffer(rows["codes"][row].as_py(), np.int32)
         offsets, trains = arrays.offsets_of(lengths), np.repeat(trains, lengths)
-        return cls(rows["block"][row].as_py(), doc_ids, offsets, tokens, trains, tokens == END)
+        is_end = codes == len(words) - 1
+        return cls(rows["block"][row].as_py(), doc_ids, offsets, words, codes, trains, is_end)
+
+    @cached_property
+    def tokens(self) -> np.ndarray:
+        return self.words.take(self.codes)
+
+    @property
+    def training_counts(self) -> np.ndarray:
+        """How many training tokens are each of the ``words``."""
+        return np.bincount(self.codes[self.trains], minlength=len(self.words))
 
 
 # Takes a topic and the keys that a block has sent under it, and gives the answer for each.
@@ -120,18 +137,25 @@ class TokenBlocks:
         ``write`` gives a block's keys, which are sorted and distinct hashes, and contents of this
         ``schema``. ``answer`` gets a number from 0 for each key that an owner was sent, and the
         contents by name. It returns an integer from 0 up for each number. Only one of
-        ``n_slices`` of the letters is on disk at a time, and each slice takes a pass.
+        ``n_slices`` of the letters is on disk at a time, and each slice takes a pass, in which
+        ``write`` may leave out the keys of the other slices.
         """
         cores = self.table.sparkSession.sparkContext.defaultParallelism
-        span = 2**64 // max(math.ceil(self.n_tokens / OWNER_TOKENS), cores, 2) + 1
+        n_owners = max(math.ceil(self.n_tokens / OWNER_TOKENS), cores, 2)
+        span = 2**64 // n_owners + 1
+
+        def owners_of(keys: np.ndarray) -> np.ndarray:
+            return ((keys.view(np.uint64) ^ np.uint64(1 << 63)) // span).view(np.int64)
 
-        def send(block: Block, lookup: Lookup) -> pa.Table:
+        def send(number: int, block: Block, lookup: Lookup) -> pa.Table:
+            is_served = np.arange(n_owners) % n_slices == number
+            block = replace(block, is_sent=lambda keys: is_served.take(owners_of(keys)))
             keys, contents = write(block, lookup)
-            owners = (keys.view(np.uint64) ^ np.uint64(1 << 63)) // span
+            owners = owners_of(keys)
             shares = arrays.run_offsets(owners)
             letters = {
                 "block": np.full(len(shares) - 1, block.name),
-                "owner": owners[shares[:-1]].astype(np.int64),
+                "owner": owners[shares[:-1]],
                 "keys": arrays.as_lists(keys, shares),
             }
             for name, (values, offsets) in contents.items():
@@ -147,9 +171,10 @@ class TokenBlocks:
             arrays.release_memory()
             return replies
 
-        letters = self.map(send, f"block long, owner long, keys array<long>, {schema}")
+        letter_schema = f"block long, owner long, keys array<long>, {schema}"
         replies = self.replies
         for number in range(n_slices):
+            letters = self.map(partial(send, number), letter_schema)
             sent = letters.where(F.col("owner") % n_slices == number)
             new = stored(sent.groupBy("owner").applyInArrow(reply, REPLIES), topic)
             new = new.withColumn("topic", F.lit(topic))
@@ -161,14 +186,15 @@ class TokenBlocks:
     ) -> TokenBlocks:
         """An ``exchange`` that tells each block how often the corpus has each of its keys.
 
-        ``events`` gives a block's keys, which are hashes, and which of them are to be counted.
+        ``events`` gives a block's keys, which are hashes, and how many times each is counted.
         """
 
         def write(block: Block, lookup: Lookup) -> tuple[np.ndarray, Contents]:
             keys, counted = events(block, lookup)
-            distinct, which = arrays.distinct_hashes(keys)
-            counts = np.bincount(which[counted], minlength=len(distinct)).astype(np.int32)
-            return distinct, {"n": (counts, np.arange(len(distinct) + 1))}
+            ordered, order = arrays.sorted_hashes(keys)
+            runs = arrays.run_offsets(ordered)
+            counts = np.diff(arrays.offsets_of(counted.take(order)).take(runs)).astype(np.int32)
+            return ordered.take(runs[:-1]), {"n": (counts, np.arange(len(runs)))}
 
         return self.exchange(topic, write, "n array<int>", lambda which, n: np.bincount(which, n))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clusterwatch.llm import queries
+from clusterwatch.llm import queries, suffix_tree
 from clusterwatch.llm.suffix_tree import TRIAL_WEIGHT, WEIGHTS, SuffixTreeModel
 from tests.llm import corpora
 
@@ -113,3 +113,19 @@ def test_nothing_to_learn_from(spark):
 def test_contexts_help_on_the_held_out_stored_documents(spark, corpus_dir):
     held_out = queries.language_model_scores(spark, corpus_dir).where("held_out").collect()
     assert sum(row.score for row in held_out) > 0.98 * sum(row.base_score for row in held_out)
+
+
+def test_each_token_is_judged_once_for_each_length_of_context(spark, monkeypatch):
+    text = " ".join(f"w{n}" for n in range(99))
+    evidence, n_judged = suffix_tree._evidence, spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        keys, contents = evidence(*arguments)
+        n_judged.add(int(contents["n"][0].sum()))
+        return keys, contents
+
+    monkeypatch.setattr(suffix_tree, "_evidence", counting)
+    docs = corpora.frame(spark, enumerate([text] * 3))
+    SuffixTreeModel.fit(docs, F.lit(True), max_length=2)
+    # A text's first token has no context of two words.
+    assert n_judged.value == 3 * (100 + 99)
