@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 
@@ -12,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from clusterwatch.llm import lines as lines_module
+from clusterwatch.llm import shared_keys
 from clusterwatch.llm.lines import remove_repeated_lines
 from clusterwatch.llm.simhash import blocks, simhashes
 from clusterwatch.sources.small import small_frame
@@ -230,5 +232,53 @@ def test_families_are_joined_even_if_their_first_pair_is_not_similar(spark):
     assert lines_module._bridges(pairs, contents, 0.8).collect() == [(3, 1)]
 
 
+def test_only_unclear_pairs_get_an_edit_distance(spark, monkeypatch):
+    # Made-up lines, each with a copy in which words are replaced. Only the last copy is shifted.
+    rng = random.Random(10)
+    lines = [corpora.prose(rng, 40) for _ in range(20)]
+    copies = [*(corpora.with_replacements(rng, line, 3) for line in lines[:-1]), f"so {lines[-1]}"]
+    similar_pairs, counts = lines_module._similar_pairs, []
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return similar_pairs(pairs, *arguments)
+
+    monkeypatch.setattr(lines_module, "_similar_pairs", counting)
+    texts = corpora.frame(spark, enumerate(map("\n".join, zip(lines, copies))))
+    assert sorted(lines_module.repeated_lines(texts, 0.8).collect()) == [(i, 1) for i in range(20)]
+    assert sum(counts) == 1
+
+
+def test_long_lines_of_a_few_words_are_judged_right_at_the_threshold(spark):
+    rng, letters = random.Random(11), [chr(0x10000 + number) for number in range(4)]
+    a, b, c, _ = letters
+    similarity = Fraction(4, 5)
+    changes = product((b, c), (100, 101))
+    pairs = [(a * 300 + b * 200, a * (300 - n) + new * n + b * 200) for new, n in changes]
+    pairs += [(a * n, a * 500) for n in (400, 399)] + [(a * 250 + b * 250, b * 250 + a * 250)]
+    pairs += [tuple("".join(rng.choices(letters, k=n)) for n in (450, 500)) for _ in range(5)]
+    found = small_frame(spark, pairs, "one string, two string").select(
+        "*",
+        F.expr(lines_module._common_letters("one", "two")),
+        lines_module._within_edits("one", "two", 0.8),
+    )
+    assert sorted(found.collect()) == sorted(
+        (x, y, (Counter(x) & Counter(y)).total(), is_similar(" ".join(x), " ".join(y), similarity))
+        for x, y in pairs
+    )
+
+
+def test_lines_under_crowded_keys_lose_no_link(spark, monkeypatch):
+    # Made-up variants of one line, on both sides of the threshold.
+    rng = random.Random(12)
+    line = corpora.prose(rng, 30)
+    texts = {i: corpora.with_replacements(rng, line, 1 + i % 9) for i in range(60)}
+    monkeypatch.setattr(shared_keys, "CROWDED_NODES", 30)
+    monkeypatch.setattr(shared_keys, "PROBED_EVERY", 1)
+    found = remove_repeated_lines(corpora.frame(spark, texts.items())).collect()
+    n_links, expected = first_of_each_group(texts)
+    assert n_links > 10 and {row.doc_id: row.text for row in found} == expected
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(corpora.frame(spark, [])).collect() == []
